@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from footfall.functions.audit import with_audit_columns
 from footfall.functions.text import lower_clean, upper_clean
 from footfall.functions.time import parse_wall_date, parse_wall_time
-from footfall.operators.common import month_start, start_date
+from footfall.operators.common import PARSED_LOG_SQL, month_start, start_date
 
 
 def daily_active_users(
@@ -287,3 +287,122 @@ def late_arrival_report(log: DataFrame, late_after_seconds: int = 3600, ts_col:
             F.max("lag_seconds").alias("max_lag_seconds"),
         )
     )
+
+
+# Reference SQL (DuckDB) for the tests; audit stamps are left out.
+_PARSED = "WITH " + PARSED_LOG_SQL
+
+DAILY_ACTIVE_USERS_SQL = _PARSED + """
+SELECT CAST(start_time AS DATE) AS interaction_date, count(DISTINCT user_id) AS dau
+FROM parsed GROUP BY 1"""
+
+MONTHLY_ACTIVE_USERS_SQL = _PARSED + """
+SELECT CAST(year(start_time) AS INTEGER) AS year, CAST(month(start_time) AS INTEGER) AS month,
+       count(DISTINCT user_id) AS mau
+FROM parsed GROUP BY 1, 2"""
+
+WEEKLY_ACTIVE_USERS_SQL = _PARSED + """
+SELECT CAST(start_time AS DATE) - CAST(isodow(start_time) - 1 AS INTEGER) AS week_start,
+       count(DISTINCT user_id) AS wau
+FROM parsed GROUP BY 1"""
+
+_PAIRS = """,
+pairs AS (
+  SELECT DISTINCT user_id, CAST(start_time AS DATE) AS d FROM parsed
+  WHERE user_id IS NOT NULL AND start_time IS NOT NULL
+)"""
+
+ROLLING_30_DAY_ACTIVE_USERS_SQL = _PARSED + _PAIRS + """,
+calendar AS (
+  SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS activity_date FROM pairs
+)
+SELECT c.activity_date, count(DISTINCT p.user_id) AS active_users_30d
+FROM calendar c LEFT JOIN pairs p ON p.d BETWEEN c.activity_date - 29 AND c.activity_date
+GROUP BY c.activity_date"""
+
+DAU_MAU_STICKINESS_SQL = _PARSED + _PAIRS + """,
+dau AS (SELECT d, count(*) AS dau FROM pairs GROUP BY d),
+mau AS (SELECT CAST(date_trunc('month', d) AS DATE) AS m, count(DISTINCT user_id) AS mau FROM pairs GROUP BY 1)
+SELECT d AS activity_date, dau, mau, dau / mau AS stickiness
+FROM dau JOIN mau ON CAST(date_trunc('month', d) AS DATE) = m"""
+
+DAU_BY_COUNTRY_SQL = _PARSED + r"""
+SELECT CAST(l.start_time AS DATE) AS activity_date,
+       upper(regexp_replace(m.country, '^\s+|\s+$', '', 'g')) AS country,
+       count(DISTINCT l.user_id) AS dau
+FROM parsed l JOIN user_metadata m ON l.user_id = m.user_id
+GROUP BY 1, 2"""
+
+MAU_BY_SUBSCRIPTION_SQL = _PARSED + r"""
+SELECT CAST(year(l.start_time) AS INTEGER) AS year, CAST(month(l.start_time) AS INTEGER) AS month,
+       lower(regexp_replace(m.subscription_type, '^\s+|\s+$', '', 'g')) AS subscription_type,
+       count(DISTINCT l.user_id) AS mau
+FROM parsed l JOIN user_metadata m ON l.user_id = m.user_id
+GROUP BY 1, 2, 3"""
+
+DAILY_ACTIONS_BY_TYPE_SQL = _PARSED + r"""
+SELECT CAST(start_time AS DATE) AS activity_date,
+       lower(regexp_replace(action_type, '^\s+|\s+$', '', 'g')) AS action,
+       count(*) AS actions, count(DISTINCT user_id) AS users,
+       CAST(sum(duration_ms) AS BIGINT) AS total_duration_ms
+FROM parsed GROUP BY 1, 2"""
+
+APP_VERSION_ADOPTION_SQL = _PARSED + """
+SELECT CAST(date_trunc('month', start_time) AS DATE) AS month_start, app_version,
+       count(DISTINCT user_id) AS users, count(*) AS actions
+FROM parsed GROUP BY 1, 2"""
+
+NEW_USERS_DAILY_SQL = _PARSED + _PAIRS + """,
+firsts AS (SELECT user_id, min(d) AS first_d FROM pairs GROUP BY user_id),
+active AS (SELECT d, count(*) AS active_users FROM pairs GROUP BY d),
+new AS (SELECT first_d, count(*) AS new_users FROM firsts GROUP BY first_d)
+SELECT a.d AS activity_date, CAST(coalesce(n.new_users, 0) AS BIGINT) AS new_users, a.active_users,
+       CAST(a.active_users - coalesce(n.new_users, 0) AS BIGINT) AS returning_users
+FROM active a LEFT JOIN new n ON a.d = n.first_d"""
+
+USER_ACTIVITY_PROFILE_SQL = _PARSED + """
+SELECT user_id, min(start_time) AS first_seen, max(start_time) AS last_seen, count(*) AS actions,
+       count(DISTINCT CAST(start_time AS DATE)) AS active_days, count(DISTINCT page_id) AS distinct_pages,
+       CAST(sum(duration_ms) AS BIGINT) AS total_duration_ms
+FROM parsed WHERE user_id IS NOT NULL GROUP BY user_id"""
+
+COHORT_RETENTION_MONTHLY_SQL = _PARSED + r""",
+joined AS (
+  SELECT user_id,
+    CASE WHEN regexp_full_match(regexp_replace(join_date, '^\s+|\s+$', '', 'g'), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+          AND NOT starts_with(regexp_replace(join_date, '^\s+|\s+$', '', 'g'), '0000')
+         THEN CAST(try_strptime(regexp_replace(join_date, '^\s+|\s+$', '', 'g'), '%Y-%m-%d') AS DATE) END AS j
+  FROM user_metadata
+),
+signup AS (
+  SELECT user_id, CAST(date_trunc('month', min(j)) AS DATE) AS cohort_month FROM joined
+  WHERE j IS NOT NULL GROUP BY user_id
+),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM signup GROUP BY 1),
+activity AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('month', start_time) AS DATE) AS activity_month
+  FROM parsed WHERE user_id IS NOT NULL AND start_time IS NOT NULL
+)
+SELECT s.cohort_month, a.activity_month, z.cohort_size, count(*) AS active_users
+FROM activity a JOIN signup s ON a.user_id = s.user_id JOIN sizes z ON s.cohort_month = z.cohort_month
+GROUP BY 1, 2, 3"""
+
+HOURLY_ACTIVITY_PROFILE_SQL = _PARSED + """
+SELECT CAST(isodow(start_time) AS INTEGER) AS weekday, CAST(hour(start_time) AS INTEGER) AS hour,
+       count(*) AS actions, count(DISTINCT user_id) AS users
+FROM parsed WHERE start_time IS NOT NULL GROUP BY 1, 2"""
+
+_LAGGED = """,
+lagged AS (
+  SELECT *, CAST(trunc((epoch_us(ingest_time) - epoch_us(start_time)) / 1000000.0) AS BIGINT) AS lag_seconds
+  FROM parsed WHERE start_time IS NOT NULL
+)"""
+
+LATE_ARRIVAL_REPORT_SQL = _PARSED + _LAGGED + """
+SELECT CAST(start_time AS DATE) AS activity_date, count(*) AS rows,
+       count(*) FILTER (WHERE lag_seconds > 3600) AS late_rows, max(lag_seconds) AS max_lag_seconds
+FROM lagged GROUP BY 1"""
+
+LATE_ROWS_QUARANTINE_SQL = _PARSED + _LAGGED + """
+SELECT user_id, "timestamp", action_type, page_id, duration_ms, app_version, ingest_time, lag_seconds
+FROM lagged WHERE lag_seconds > 172800"""

@@ -57,3 +57,35 @@ def unique_name(base: str, taken: Iterable[str]) -> str:
 def scalar_total(df: DataFrame) -> Column:
     """Row count of ``df`` as a scalar subquery column (evaluated once per query)."""
     return df.select(F.count(F.lit(1))).scalar()
+
+
+# Reference SQL (DuckDB) shared by the tests of the operators.  The views
+# user_interactions, user_metadata and interaction_redelivery hold the raw
+# tables.
+
+# The start parsed as parse_wall_time does, over a column named "timestamp".
+START_TIME_SQL = r"""CASE WHEN regexp_full_match(regexp_replace("timestamp", '^\s+|\s+$', '', 'g'),
+                                '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+          AND NOT starts_with(regexp_replace("timestamp", '^\s+|\s+$', '', 'g'), '0000')
+         THEN try_strptime(regexp_replace("timestamp", '^\s+|\s+$', '', 'g'), '%Y-%m-%d %H:%M:%S')
+    END"""
+
+# CTE "parsed": the log with start_time.
+PARSED_LOG_SQL = "\nparsed AS (\n  SELECT *, " + START_TIME_SQL + " AS start_time\n  FROM user_interactions\n)"
+
+# CTE "spans": parsed plus whole epoch seconds of start and end.
+SPANS_SQL = (
+    PARSED_LOG_SQL
+    + r""",
+spans AS (
+  SELECT *,
+    CAST(epoch(start_time) AS BIGINT) AS start_second,
+    CAST(epoch(start_time) AS BIGINT) + CAST(trunc(duration_ms / 1000.0) AS BIGINT) AS end_second
+  FROM parsed
+)"""
+)
+
+# Per-user total order of actions.
+USER_ORDER_SQL = r"""PARTITION BY user_id ORDER BY start_second ASC NULLS FIRST, duration_ms ASC NULLS FIRST,
+    action_type ASC NULLS FIRST, page_id ASC NULLS FIRST, app_version ASC NULLS FIRST,
+    ingest_time ASC NULLS FIRST, "timestamp" ASC NULLS FIRST"""

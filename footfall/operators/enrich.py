@@ -113,3 +113,33 @@ def page_popularity_top(log: DataFrame, k: int = 100, user_col: str = "user_id")
     return top.select(
         F.row_number().over(Window.orderBy(*order)).alias("rank"), "page_id", "actions", "users", "total_duration_ms"
     )
+
+
+# Reference SQL (DuckDB) for the tests.
+ENRICH_INTERACTIONS_SQL = """
+SELECT l.user_id, l."timestamp", l.action_type, l.page_id, l.duration_ms, l.app_version, l.ingest_time,
+       m.join_date, m.country, m.device_type, m.subscription_type
+FROM user_interactions l JOIN user_metadata m ON l.user_id = m.user_id"""
+
+UNMATCHED_INTERACTIONS_SQL = """
+SELECT * FROM user_interactions l
+WHERE l.user_id IS NULL OR NOT EXISTS (SELECT 1 FROM user_metadata m WHERE m.user_id = l.user_id)"""
+
+KEY_FREQUENCIES_SQL = """
+SELECT user_id, count(*) AS rows, count(*) / (SELECT count(*) FROM user_interactions) AS share
+FROM user_interactions GROUP BY user_id"""
+
+TOP_JOIN_KEYS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY rows DESC, user_id ASC NULLS FIRST) AS INTEGER) AS rank, user_id, rows
+FROM (SELECT user_id, count(*) AS rows FROM user_interactions GROUP BY user_id)
+QUALIFY rank <= 50"""
+
+PAGE_POPULARITY_TOP_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY actions DESC, page_id ASC) AS INTEGER) AS rank,
+       page_id, actions, users, total_duration_ms
+FROM (
+  SELECT page_id, count(*) AS actions, count(DISTINCT user_id) AS users,
+         CAST(sum(duration_ms) AS BIGINT) AS total_duration_ms
+  FROM user_interactions WHERE page_id IS NOT NULL GROUP BY page_id
+)
+QUALIFY rank <= 100"""

@@ -163,3 +163,50 @@ def table_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB) for the tests.
+CHECK_COLUMNS_SQL = """
+SELECT * FROM (VALUES
+  ('user_interactions', 'user_id', true), ('user_interactions', 'timestamp', true),
+  ('user_interactions', 'action_type', true), ('user_interactions', 'page_id', true),
+  ('user_interactions', 'duration_ms', true),
+  ('user_metadata', 'user_id', true), ('user_metadata', 'join_date', true),
+  ('user_metadata', 'country', true), ('user_metadata', 'device_type', true),
+  ('user_metadata', 'subscription_type', true)
+) AS t(table_name, column_name, present)"""
+
+_NULLS = """
+SELECT table_name, column_name, null_count, null_count = 0 AS passed FROM (
+  SELECT 'user_interactions' AS table_name, 'user_id' AS column_name, count(*) FILTER (WHERE user_id IS NULL) AS null_count FROM user_interactions
+  UNION ALL SELECT 'user_interactions', 'timestamp', count(*) FILTER (WHERE "timestamp" IS NULL) FROM user_interactions
+  UNION ALL SELECT 'user_interactions', 'action_type', count(*) FILTER (WHERE action_type IS NULL) FROM user_interactions
+  UNION ALL SELECT 'user_interactions', 'page_id', count(*) FILTER (WHERE page_id IS NULL) FROM user_interactions
+  UNION ALL SELECT 'user_interactions', 'duration_ms', count(*) FILTER (WHERE duration_ms IS NULL) FROM user_interactions
+  UNION ALL SELECT 'user_metadata', 'user_id', count(*) FILTER (WHERE user_id IS NULL) FROM user_metadata
+  UNION ALL SELECT 'user_metadata', 'join_date', count(*) FILTER (WHERE join_date IS NULL) FROM user_metadata
+  UNION ALL SELECT 'user_metadata', 'country', count(*) FILTER (WHERE country IS NULL) FROM user_metadata
+  UNION ALL SELECT 'user_metadata', 'device_type', count(*) FILTER (WHERE device_type IS NULL) FROM user_metadata
+  UNION ALL SELECT 'user_metadata', 'subscription_type', count(*) FILTER (WHERE subscription_type IS NULL) FROM user_metadata
+)"""
+
+CHECK_NULLS_SQL = _NULLS
+
+CHECK_UNIQUE_SQL = """
+SELECT 'user_metadata' AS table_name, 'user_id' AS column_name, count(*) AS row_count,
+       count(DISTINCT user_id) + max(CASE WHEN user_id IS NULL THEN 1 ELSE 0 END) AS distinct_values,
+       count(*) = count(DISTINCT user_id) + max(CASE WHEN user_id IS NULL THEN 1 ELSE 0 END) AS passed
+FROM user_metadata"""
+
+QUALITY_REPORT_SQL = (
+    "WITH presence AS (" + CHECK_COLUMNS_SQL + "), nulls AS (" + _NULLS + "), uniq AS (" + CHECK_UNIQUE_SQL + """)
+SELECT table_name, column_name, 'present' AS "check", CAST(CASE WHEN present THEN 0 ELSE 1 END AS BIGINT) AS failing,
+       present AS passed FROM presence
+UNION ALL SELECT table_name, column_name, 'no_nulls', null_count, null_count = 0 FROM nulls
+UNION ALL SELECT table_name, column_name, 'unique', row_count - distinct_values, row_count = distinct_values FROM uniq"""
+)
+
+TABLE_PROFILE_SQL = """
+SELECT 'user_interactions' AS table_name, count(*) AS row_count, 7 AS column_count FROM user_interactions
+UNION ALL SELECT 'user_metadata', count(*), 5 FROM user_metadata
+UNION ALL SELECT 'interaction_redelivery', count(*), 7 FROM interaction_redelivery"""

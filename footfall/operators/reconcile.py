@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.time import parse_wall_time
 from footfall.operators.activity import with_arrival_lag
+from footfall.operators.common import PARSED_LOG_SQL
 from footfall.sources.schemas import INTERACTION_COLUMNS
 
 # Columns that identify a logged action; ingest_time only records its arrival.
@@ -122,3 +123,50 @@ def merge_resend(
     keep = ~F.coalesce(in_window(ts_col, lo, hi), F.lit(False))
     cols = [c for c in INTERACTION_COLUMNS if c in log.columns] or list(log.columns)
     return log.where(keep).select(*cols).unionByName(resend.select(*cols))
+
+
+# Reference SQL (DuckDB) for the tests.
+_LOG_COLS = 'user_id, "timestamp", action_type, page_id, duration_ms, app_version, ingest_time'
+_CONTENT = 'user_id, "timestamp", action_type, page_id, duration_ms, app_version'
+
+DUPLICATE_INTERACTIONS_SQL = (
+    "SELECT " + _LOG_COLS + ", count(*) AS copies FROM user_interactions GROUP BY ALL HAVING count(*) >= 2"
+)
+
+DEDUPE_INTERACTIONS_SQL = (
+    "SELECT " + _CONTENT + ", min(ingest_time) AS ingest_time, count(*) AS copies FROM user_interactions GROUP BY ALL"
+)
+
+DUPLICATE_METADATA_KEYS_SQL = """
+SELECT user_id, count(*) AS row_count,
+       count(DISTINCT (join_date, country, device_type, subscription_type)) AS variants
+FROM user_metadata GROUP BY user_id HAVING count(*) >= 2"""
+
+INVALID_TIMESTAMP_QUARANTINE_SQL = (
+    "WITH " + PARSED_LOG_SQL + " SELECT " + _LOG_COLS
+    + """, CASE WHEN "timestamp" IS NULL THEN 'missing' ELSE 'unparseable' END AS reason
+FROM parsed WHERE start_time IS NULL"""
+)
+
+_RESEND_PARSED = PARSED_LOG_SQL.replace("parsed AS", "parsed_resend AS").replace(
+    "FROM user_interactions", "FROM interaction_redelivery"
+)
+_IN_WEEK = "start_time >= TIMESTAMP '2023-06-05 00:00:00' AND start_time < TIMESTAMP '2023-06-12 00:00:00'"
+
+TABLE_DIFF_SQL = (
+    "WITH " + PARSED_LOG_SQL + ", " + _RESEND_PARSED + """,
+tagged AS (
+  SELECT """ + _CONTENT + ", 1 AS a, 0 AS b FROM parsed WHERE " + _IN_WEEK + """
+  UNION ALL
+  SELECT """ + _CONTENT + ", 0, 1 FROM parsed_resend WHERE " + _IN_WEEK + """
+),
+counts AS (SELECT """ + _CONTENT + """, sum(a) AS a, sum(b) AS b FROM tagged GROUP BY ALL)
+SELECT CASE WHEN a > b THEN 'log_only' ELSE 'redelivery_only' END AS side, """ + _CONTENT + """,
+       CAST(abs(a - b) AS BIGINT) AS copies
+FROM counts WHERE a <> b"""
+)
+
+MERGE_REDELIVERY_SQL = (
+    "WITH " + PARSED_LOG_SQL + " SELECT " + _LOG_COLS + " FROM parsed WHERE start_time IS NULL OR NOT ("
+    + _IN_WEEK + ") UNION ALL SELECT " + _LOG_COLS + " FROM interaction_redelivery"
+)

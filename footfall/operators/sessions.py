@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.audit import with_audit_columns
-from footfall.operators.common import MIN_LONG, wall_time_from_epoch, with_spans
+from footfall.operators.common import MIN_LONG, SPANS_SQL, USER_ORDER_SQL, wall_time_from_epoch, with_spans
 
 GAP_SECONDS = 1200
 DEFAULT_SPLIT_ROWS = 2_000_000
@@ -419,3 +419,150 @@ def page_transition_counts(log: DataFrame, split_rows: int | None = DEFAULT_SPLI
         .groupBy(F.col("previous_page").alias("from_page"), F.col("page_id").alias("to_page"))
         .agg(F.count(F.lit(1)).alias("transitions"), F.count_distinct("user_id").alias("users"))
     )
+
+
+# Reference SQL (DuckDB) for the tests.  Sessions under the project's rule:
+# CTE "sessionized" has every log row with its gap, flag and session number.
+SESSIONIZED_SQL = (
+    SPANS_SQL
+    + """,
+ranked AS (
+  SELECT *, row_number() OVER (""" + USER_ORDER_SQL + """) AS rn FROM spans
+),
+gaps AS (
+  SELECT *, lag(end_second) OVER (PARTITION BY user_id ORDER BY rn) AS previous_end_second,
+            lag(page_id) OVER (PARTITION BY user_id ORDER BY rn) AS previous_page
+  FROM ranked
+),
+flagged AS (
+  SELECT *,
+    CASE WHEN previous_end_second IS NULL THEN 0 ELSE start_second - previous_end_second END AS gap_seconds,
+    coalesce(previous_end_second IS NULL OR start_second - previous_end_second = 0
+             OR start_second - previous_end_second > 1200, false) AS is_new_session
+  FROM gaps
+),
+sessionized AS (
+  SELECT *, sum(CASE WHEN is_new_session THEN 1 ELSE 0 END) OVER (PARTITION BY user_id ORDER BY rn
+    ROWS UNBOUNDED PRECEDING) AS session_number
+  FROM flagged
+)"""
+)
+
+# Sessions by true idle time: CTE "sessionized" under the merged rule.
+# Rows are numbered once, so tied (identical) rows keep one order in every window.
+SESSIONIZED_MERGED_SQL = (
+    SPANS_SQL
+    + """,
+ranked AS (
+  SELECT *, row_number() OVER (""" + USER_ORDER_SQL + """) AS rn FROM spans
+),
+reach AS (
+  SELECT *, max(CASE WHEN start_second IS NOT NULL
+                     THEN start_second + CAST(trunc(greatest(coalesce(duration_ms, 0), 0) / 1000.0) AS BIGINT) END)
+            OVER (PARTITION BY user_id ORDER BY rn ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_end
+  FROM ranked
+),
+flagged AS (
+  SELECT *, (start_second IS NULL OR latest_end IS NULL OR start_second - latest_end > 1200) AS is_new_session
+  FROM reach
+),
+sessionized AS (
+  SELECT *, sum(CASE WHEN is_new_session THEN 1 ELSE 0 END) OVER (PARTITION BY user_id ORDER BY rn
+    ROWS UNBOUNDED PRECEDING) AS session_number
+  FROM flagged
+)"""
+)
+
+_SUMMARY_TAIL = """,
+summary AS (
+  SELECT user_id, CAST(session_number AS BIGINT) AS session_number,
+    make_timestamp(min(start_second) * 1000000) AS session_start,
+    make_timestamp(max(end_second) * 1000000) AS session_end,
+    count(action_type) AS actions_per_session,
+    max(end_second) - min(start_second) AS session_duration_seconds
+  FROM sessionized GROUP BY user_id, session_number
+)"""
+
+# CTE "summary": one row per session under the project's rule.
+SESSION_SUMMARY_CTE_SQL = SESSIONIZED_SQL + _SUMMARY_TAIL
+SESSION_SUMMARY_MERGED_CTE_SQL = SESSIONIZED_MERGED_SQL + _SUMMARY_TAIL
+
+_LOG_COLUMNS_SQL = 'user_id, "timestamp", action_type, page_id, duration_ms, app_version, ingest_time'
+
+ACTION_END_TIME_SQL = "WITH " + SPANS_SQL + " SELECT " + _LOG_COLUMNS_SQL + ", start_second, end_second FROM spans"
+
+ACTION_GAPS_SQL = (
+    "WITH " + SESSIONIZED_SQL + " SELECT " + _LOG_COLUMNS_SQL
+    + ", start_second, end_second, previous_end_second, gap_seconds FROM sessionized"
+)
+
+SESSIONIZE_SQL = (
+    "WITH " + SESSIONIZED_SQL + " SELECT " + _LOG_COLUMNS_SQL
+    + ", is_new_session, CAST(session_number AS BIGINT) AS session_number FROM sessionized"
+)
+
+SESSIONIZE_MERGED_SQL = (
+    "WITH " + SESSIONIZED_MERGED_SQL + " SELECT " + _LOG_COLUMNS_SQL
+    + ", is_new_session, CAST(session_number AS BIGINT) AS session_number FROM sessionized"
+)
+
+SESSION_SUMMARY_SQL = "WITH " + SESSION_SUMMARY_CTE_SQL + " SELECT * FROM summary"
+
+# The session report without its audit stamps.
+SESSION_REPORT_SQL = (
+    "WITH " + SESSION_SUMMARY_CTE_SQL + """
+SELECT user_id, user_id || '-' || session_number AS session_id, actions_per_session,
+       avg(session_duration_seconds) OVER (PARTITION BY user_id) AS avg_session_duration_seconds
+FROM summary"""
+)
+
+SESSION_REPORT_MERGED_SQL = (
+    "WITH " + SESSION_SUMMARY_MERGED_CTE_SQL + """
+SELECT user_id, user_id || '-' || session_number AS session_id, actions_per_session,
+       avg(session_duration_seconds) OVER (PARTITION BY user_id) AS avg_session_duration_seconds
+FROM summary"""
+)
+
+USER_AVG_SESSION_DURATION_SQL = (
+    "WITH " + SESSION_SUMMARY_CTE_SQL + """
+SELECT user_id, count(*) AS sessions, avg(session_duration_seconds) AS avg_session_duration_seconds
+FROM summary GROUP BY user_id"""
+)
+
+AVG_ACTIONS_PER_SESSION_SQL = (
+    "WITH " + SESSION_SUMMARY_CTE_SQL + """
+SELECT user_id, count(*) AS sessions, CAST(sum(actions_per_session) AS BIGINT) AS actions,
+       sum(actions_per_session) / count(*) AS avg_actions_per_session
+FROM summary GROUP BY user_id"""
+)
+
+SESSION_LENGTH_HISTOGRAM_SQL = (
+    "WITH " + SESSION_SUMMARY_CTE_SQL + """
+SELECT actions_per_session, count(*) AS sessions, count(DISTINCT user_id) AS users
+FROM summary GROUP BY actions_per_session"""
+)
+
+SESSIONS_PER_DAY_SQL = (
+    "WITH " + SESSION_SUMMARY_CTE_SQL + """
+SELECT CAST(session_start AS DATE) AS session_date, count(*) AS sessions, count(DISTINCT user_id) AS users,
+       avg(session_duration_seconds) AS avg_session_duration_seconds
+FROM summary GROUP BY 1"""
+)
+
+SESSIONS_BY_DEVICE_SQL = (
+    "WITH " + SESSION_SUMMARY_CTE_SQL + """,
+devices AS (SELECT DISTINCT user_id, device_type FROM user_metadata)
+SELECT d.device_type, count(*) AS sessions, count(DISTINCT s.user_id) AS users,
+       avg(s.actions_per_session) AS avg_actions_per_session,
+       avg(s.session_duration_seconds) AS avg_session_duration_seconds
+FROM summary s JOIN devices d ON s.user_id = d.user_id
+GROUP BY d.device_type"""
+)
+
+PAGE_TRANSITION_COUNTS_SQL = (
+    "WITH " + SESSIONIZED_SQL + """
+SELECT previous_page AS from_page, page_id AS to_page, count(*) AS transitions, count(DISTINCT user_id) AS users
+FROM sessionized
+WHERE user_id IS NOT NULL AND NOT is_new_session AND previous_page IS NOT NULL AND page_id IS NOT NULL
+GROUP BY 1, 2"""
+)

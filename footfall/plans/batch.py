@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from footfall.operators.activity import daily_active_users, monthly_active_users
 from footfall.operators.enrich import enrich
 from footfall.operators.quality import quality_report, require_columns
-from footfall.operators.sessions import DEFAULT_SPLIT_ROWS, session_report
+from footfall.operators.sessions import DEFAULT_SPLIT_ROWS, SESSION_SUMMARY_CTE_SQL, session_report
 from footfall.sources.files import read_csv, read_parquet, write_parquet
 from footfall.sources.schemas import INTERACTIONS_SCHEMA, METADATA_SCHEMA
 
@@ -89,3 +89,15 @@ def run_batch(
     else:
         raise ValueError(f"input_format must be 'parquet' or 'csv', got {input_format!r}")
     return run_batch_on(spark, log, users, out_dir, run_ts, strict, join_strategy, split_rows)
+
+
+# Reference SQL (DuckDB) for the tests: rows written per output.
+ACTIVITY_BATCH_RUN_SQL = (
+    "WITH "
+    + SESSION_SUMMARY_CTE_SQL
+    + """
+SELECT 'daily_active_users' AS output, (SELECT count(DISTINCT CAST(start_time AS DATE)) + max(CASE WHEN start_time IS NULL THEN 1 ELSE 0 END) FROM parsed) AS rows
+UNION ALL SELECT 'monthly_active_users', (SELECT count(*) FROM (SELECT DISTINCT year(start_time), month(start_time) FROM parsed))
+UNION ALL SELECT 'session_report', (SELECT count(*) FROM summary)
+UNION ALL SELECT 'enriched_interactions', (SELECT count(*) FROM user_interactions l JOIN user_metadata m ON l.user_id = m.user_id)"""
+)

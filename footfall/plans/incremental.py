@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.time import parse_wall_time
 from footfall.operators.activity import daily_active_users
+from footfall.operators.common import PARSED_LOG_SQL, START_TIME_SQL
 from footfall.plans.storage import commit_version, latest_version, read_latest
 from footfall.sources.schemas import INTERACTION_COLUMNS
 
@@ -168,3 +169,39 @@ def upsert_last_seen(spark: SparkSession, path: str, batch: DataFrame) -> DataFr
             )
         )
     return commit_version(merged, path, version)
+
+
+# Reference SQL (DuckDB) for the tests.
+_MERGED_LOG = (
+    "WITH " + PARSED_LOG_SQL + """,
+merged AS (
+  SELECT user_id, "timestamp", ingest_time FROM parsed
+  WHERE start_time IS NULL
+     OR NOT (start_time >= TIMESTAMP '2023-06-05 00:00:00' AND start_time < TIMESTAMP '2023-06-12 00:00:00')
+  UNION ALL SELECT user_id, "timestamp", ingest_time FROM interaction_redelivery
+)"""
+)
+
+INCREMENTAL_DAU_REFRESH_SQL = (
+    _MERGED_LOG
+    + """,
+merged_parsed AS (SELECT *, """
+    + START_TIME_SQL
+    + """ AS start_time FROM merged)
+SELECT CAST(start_time AS DATE) AS interaction_date, count(DISTINCT user_id) AS dau
+FROM merged_parsed GROUP BY 1"""
+)
+
+USER_LAST_SEEN_UPSERT_SQL = (
+    "WITH "
+    + PARSED_LOG_SQL
+    + ", "
+    + PARSED_LOG_SQL.replace("parsed AS", "parsed_resend AS").replace("FROM user_interactions", "FROM interaction_redelivery")
+    + """,
+both_batches AS (
+  SELECT user_id, start_time, ingest_time FROM parsed
+  UNION ALL SELECT user_id, start_time, ingest_time FROM parsed_resend
+)
+SELECT user_id, min(start_time) AS first_seen, max(start_time) AS last_seen, max(ingest_time) AS last_ingest_time
+FROM both_batches WHERE user_id IS NOT NULL GROUP BY user_id"""
+)

@@ -12,22 +12,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# CSV dialect used for both directions: NULL is an empty unquoted field,
-# empty text is a quoted empty field, quotes are escaped by doubling.
-_CSV_OPTIONS = {
+# CSV dialect.  NULL is an empty unquoted field and empty text a quoted
+# empty field; quotes are escaped by doubling; values keep their
+# surrounding spaces and may span lines.
+_CSV_COMMON = {
     "header": "true",
     "sep": ",",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
     "dateFormat": "yyyy-MM-dd",
 }
+_CSV_WRITE = {**_CSV_COMMON, "nullValue": ""}
+# On read, Spark maps a field equal to nullValue to NULL after parsing; a
+# NUL character as nullValue keeps a quoted empty field as empty text while
+# an unquoted empty field still reads as NULL.
+_CSV_READ = {**_CSV_COMMON, "nullValue": "\u0000", "multiLine": "true"}
 
 
 def read_parquet(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
@@ -59,7 +62,7 @@ def read_csv(
     With ``schema=None`` the types are inferred, which needs an extra pass
     over the files.
     """
-    reader = spark.read.options(**_CSV_OPTIONS)
+    reader = spark.read.options(**_CSV_READ)
     if schema is None:
         reader = reader.option("inferSchema", "true")
     else:
@@ -70,4 +73,9 @@ def read_csv(
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write CSV with one header line per file, replacing the folder."""
-    df.write.mode(mode).options(**_CSV_OPTIONS).option("quoteAll", "false").csv(path)
+    df.write.mode(mode).options(**_CSV_WRITE).csv(path)
+
+
+# Reference SQL (DuckDB) for the tests: a round trip returns the table unchanged.
+LOG_ROUND_TRIP_SQL = "SELECT * FROM user_interactions"
+USERS_ROUND_TRIP_SQL = "SELECT * FROM user_metadata"

@@ -33,3 +33,29 @@ def metadata_typed(users: DataFrame, date_col: str = "join_date") -> DataFrame:
         joined.isNotNull().alias("join_valid"),
         *rest,
     )
+
+
+# Reference SQL (DuckDB) for the tests.
+INTERACTIONS_TYPED_LOAD_SQL = r"""
+SELECT user_id, start_time, start_time IS NOT NULL AS start_valid, action_type, page_id, duration_ms,
+       app_version, ingest_time
+FROM (
+  SELECT *,
+    CASE WHEN regexp_full_match(regexp_replace("timestamp", '^\s+|\s+$', '', 'g'),
+                                '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+          AND NOT starts_with(regexp_replace("timestamp", '^\s+|\s+$', '', 'g'), '0000')
+         THEN try_strptime(regexp_replace("timestamp", '^\s+|\s+$', '', 'g'), '%Y-%m-%d %H:%M:%S')
+    END AS start_time
+  FROM user_interactions
+)"""
+
+METADATA_TYPED_LOAD_SQL = r"""
+SELECT user_id, join_date, join_date IS NOT NULL AS join_valid, country, device_type, subscription_type
+FROM (
+  SELECT user_id, country, device_type, subscription_type,
+    CASE WHEN regexp_full_match(regexp_replace(join_date, '^\s+|\s+$', '', 'g'), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+          AND NOT starts_with(regexp_replace(join_date, '^\s+|\s+$', '', 'g'), '0000')
+         THEN CAST(try_strptime(regexp_replace(join_date, '^\s+|\s+$', '', 'g'), '%Y-%m-%d') AS DATE)
+    END AS join_date
+  FROM user_metadata
+)"""
