@@ -3,11 +3,12 @@
 The log sends start times as text ``yyyy-MM-dd HH:mm:ss`` with no zone.
 Spark's ``to_timestamp`` family yields a zoned timestamp, which moves
 wall times that fall into a daylight-saving gap of the session zone and
-accepts year 0.  Here the text is split by a regular expression and
-rebuilt with ``try_make_timestamp_ntz``: the result never depends on the
-session time zone, impossible dates (30 February, month 13, second 60)
-become NULL instead of failing under ANSI mode, and everything stays a
-JVM expression inside whole-stage code generation.
+accepts year 0.  Here the text is checked against the exact layout by one
+pattern match and then cast to TIMESTAMP_NTZ with ``try_cast``: the result
+never depends on the session time zone, impossible dates (30 February,
+month 13, hour 24, second 60) become NULL instead of failing under ANSI
+mode, and everything stays a JVM expression inside whole-stage code
+generation.
 """
 
 from __future__ import annotations
@@ -17,9 +18,11 @@ from pyspark.sql import functions as F
 
 WALL_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-_WALL_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-_EDGE_SPACE = r"^\s+|\s+$"
+_WALL_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# White space removed around values: blank, tab, line feed, carriage return
+# and form feed.
+_SPACE = " \t\n\r\x0c"
 
 
 def _col(c: Column | str) -> Column:
@@ -28,7 +31,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_space(c: Column | str) -> Column:
     """Remove white space (blanks, tabs, line breaks) around a text value."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.btrim(_col(c), F.lit(_SPACE))
 
 
 def parse_wall_time(c: Column | str) -> Column:
@@ -38,17 +41,15 @@ def parse_wall_time(c: Column | str) -> Column:
     calendar time; never raises.
     """
     text = strip_space(c)
-    part = [F.regexp_extract(text, _WALL_TIME, i).cast("int") for i in range(1, 7)]
-    valid = text.rlike(_WALL_TIME) & (part[0] >= 1) & (part[5] <= 59)
-    return F.when(valid, F.try_make_timestamp_ntz(*part))
+    valid = text.rlike(_WALL_TIME) & (F.substring(text, 1, 4) != "0000")
+    return F.when(valid, text.try_cast("timestamp_ntz"))
 
 
 def parse_wall_date(c: Column | str) -> Column:
     """Text ``yyyy-MM-dd`` (surrounding space allowed) to DATE, NULL if not a real date."""
     text = strip_space(c)
-    y, m, d = (F.regexp_extract(text, _DATE, i).cast("int") for i in range(1, 4))
-    valid = text.rlike(_DATE) & (y >= 1)
-    return F.when(valid, F.to_date(F.try_make_timestamp_ntz(y, m, d, F.lit(0), F.lit(0), F.lit(0))))
+    valid = text.rlike(_DATE) & (F.substring(text, 1, 4) != "0000")
+    return F.when(valid, text.try_cast("date"))
 
 
 def epoch_second(ts: Column | str) -> Column:

@@ -54,61 +54,90 @@ def _order(df: DataFrame, ts_col: str, dur_col: str) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in names]
 
 
-def _with_chunks(spans: DataFrame, user_col: str, dur_col: str, split_rows: int | None) -> DataFrame:
-    """Add non-NULL user keys, chunk ids and ``__w`` (chunk width; NULL for users kept whole)."""
+def hot_users(log: DataFrame, split_rows: int, user_col: str = "user_id") -> DataFrame:
+    """Users (as non-NULL keys ``__un``, ``__uk``) with more than ``split_rows`` rows.
+
+    A partial aggregate over the user column only; it can hold at most
+    ``rows / split_rows`` entries.
+    """
     u = F.col(user_col)
-    keyed = spans.withColumns({"__un": u.isNull(), "__uk": F.coalesce(u, F.lit(""))})
-    if split_rows is None:
-        return keyed.withColumns(
-            {"__w": F.lit(None).cast("long"), "__c1": F.lit(0).cast("long"), "__c2": F.lit(0).cast("long")}
-        )
-    span = F.coalesce(F.col("__hi") - F.col("__lo"), F.lit(0)) + 1
-    hot = (
-        keyed.groupBy(*_USER_KEYS)
-        .agg(
-            F.count(F.lit(1)).alias("__n"),
-            F.min("start_second").alias("__lo"),
-            F.max("start_second").alias("__hi"),
-        )
+    return (
+        log.select(u.isNull().alias("__un"), F.coalesce(u, F.lit("")).alias("__uk"))
+        .groupBy(*_USER_KEYS)
+        .agg(F.count(F.lit(1)).alias("__n"))
         .where(F.col("__n") > split_rows)
+    )
+
+
+def _user_keys(df: DataFrame, user_col: str) -> DataFrame:
+    u = F.col(user_col)
+    return df.withColumns({"__un": u.isNull(), "__uk": F.coalesce(u, F.lit(""))})
+
+
+def _with_chunks(spans: DataFrame, hot: DataFrame, split_rows: int, dur_col: str) -> DataFrame:
+    """Add chunk ids ``__c1``, ``__c2`` to the rows of hot users.
+
+    A user's chunk width is sized from their row count and time span so
+    that a chunk holds about ``split_rows`` rows; rows without a start are
+    chunked by duration, which is their next ordering key.
+    """
+    span = F.coalesce(F.col("__hi") - F.col("__lo"), F.lit(0)) + 1
+    widths = (
+        spans.groupBy(*_USER_KEYS)
+        .agg(F.min("start_second").alias("__lo"), F.max("start_second").alias("__hi"))
+        .join(hot, _USER_KEYS)
         .select(
             *_USER_KEYS,
             F.greatest(F.lit(1), F.ceil(span * F.lit(float(split_rows)) / F.col("__n"))).cast("long").alias("__w"),
         )
     )
-    # At most rows / split_rows users can exceed split_rows rows.
-    keyed = keyed.join(F.broadcast(hot), _USER_KEYS, "left")
+    # One row per hot user: at most rows / split_rows rows.
+    x = spans.join(F.broadcast(widths), _USER_KEYS)
     s, w = F.col("start_second"), F.col("__w")
-    c1 = F.when(w.isNull(), F.lit(0)).when(s.isNull(), F.lit(MIN_LONG)).otherwise(F.floor(s / w))
-    c2 = F.when(w.isNotNull() & s.isNull(), F.coalesce(F.col(dur_col).cast("long"), F.lit(MIN_LONG))).otherwise(F.lit(0))
-    return keyed.withColumns({"__c1": c1.cast("long"), "__c2": c2.cast("long")})
+    c1 = F.when(s.isNull(), F.lit(MIN_LONG)).otherwise(F.floor(s / w))
+    c2 = F.when(s.isNull(), F.coalesce(F.col(dur_col).cast("long"), F.lit(MIN_LONG))).otherwise(F.lit(0))
+    return x.withColumns({"__c1": c1.cast("long"), "__c2": c2.cast("long")})
 
 
 def _hot_chunk_window() -> Window:
     return Window.partitionBy(*_USER_KEYS).orderBy("__c1", "__c2")
 
 
-def _sessionize_previous(x: DataFrame, order: list[Column], gap: int, page_col: str | None) -> DataFrame:
-    w = Window.partitionBy(*_KEYS).orderBy(*order)
+def _flag_previous(x: DataFrame, keys: list[str], order: list[Column], gap: int, page: Column) -> DataFrame:
+    """Per window partition: row number, lag of end and page, local flag and running flag count."""
+    w = Window.partitionBy(*keys).orderBy(*order)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     s, pe = F.col("start_second"), F.col("__pe")
-    page = F.col(page_col) if page_col else F.lit(None).cast("string")
     x = x.withColumns(
         {"__rn": F.row_number().over(w), "__pe": F.lag("end_second").over(w), "__pp": F.lag(page).over(w)}
     )
     local_new = F.coalesce(pe.isNull() | ((s - pe) == 0) | ((s - pe) > gap), F.lit(False))
     x = x.withColumn("__lf", F.when(F.col("__rn") == 1, 0).otherwise(local_new.cast("int")))
-    x = x.withColumn("__lc", F.sum("__lf").over(running))
+    return x.withColumn("__lc", F.sum("__lf").over(running))
+
 
+def _previous_whole(x: DataFrame, order: list[Column], gap: int, page: Column) -> DataFrame:
+    y = _flag_previous(x, _USER_KEYS, order, gap, page)
+    s, first = F.col("start_second"), F.col("__rn") == 1
+    return y.withColumns(
+        {
+            "previous_end_second": F.col("__pe"),
+            "gap_seconds": F.when(F.col("__pe").isNull(), F.lit(0).cast("long")).otherwise(s - F.col("__pe")),
+            "previous_page": F.col("__pp"),
+            "is_new_session": first | (F.col("__lf") == 1),
+            "session_number": (F.lit(1) + F.col("__lc")).cast("long"),
+        }
+    )
+
+
+def _previous_chunked(x: DataFrame, order: list[Column], gap: int, page: Column) -> DataFrame:
+    y = _flag_previous(x, _KEYS, order, gap, page)
+    s = F.col("start_second")
     wc = _hot_chunk_window()
-    chunks = (
-        x.where(F.col("__w").isNotNull())
-        .groupBy(*_KEYS)
-        .agg(
-            F.max(F.when(F.col("__rn") == 1, s)).alias("__fs"),
-            F.max_by(F.struct(F.col("end_second").alias("e"), page.alias("p")), F.col("__rn")).alias("__last"),
-            F.max("__lc").alias("__cf"),
-        )
+    chunks = y.groupBy(*_KEYS).agg(
+        F.max(F.when(F.col("__rn") == 1, s)).alias("__fs"),
+        F.max_by(F.struct(F.col("end_second").alias("e"), page.alias("p")), F.col("__rn")).alias("__last"),
+        F.max("__lc").alias("__cf"),
     )
     prev_last = F.lag("__last").over(wc)
     prev_e = prev_last.getField("e")
@@ -123,87 +152,143 @@ def _sessionize_previous(x: DataFrame, order: list[Column], gap: int, page_col:
             F.lit(0).cast("long"),
         ),
     )
-    y = x.join(chunks.select(*_KEYS, "__ff", "__ppe", "__ppp", "__off"), _KEYS, "left")
+    z = y.join(chunks.select(*_KEYS, "__ff", "__ppe", "__ppp", "__off"), _KEYS)
     first = F.col("__rn") == 1
-    ff = F.coalesce(F.col("__ff"), F.lit(True))
     prev_end = F.when(first, F.col("__ppe")).otherwise(F.col("__pe"))
-    return y.withColumns(
+    return z.withColumns(
         {
             "previous_end_second": prev_end,
             "gap_seconds": F.when(prev_end.isNull(), F.lit(0).cast("long")).otherwise(s - prev_end),
             "previous_page": F.when(first, F.col("__ppp")).otherwise(F.col("__pp")),
-            "is_new_session": F.when(first, ff).otherwise(F.col("__lf") == 1),
-            "session_number": (F.coalesce(F.col("__off"), F.lit(0)) + ff.cast("long") + F.col("__lc")).cast("long"),
+            "is_new_session": F.when(first, F.col("__ff")).otherwise(F.col("__lf") == 1),
+            "session_number": (F.col("__off") + F.col("__ff").cast("long") + F.col("__lc")).cast("long"),
         }
     )
 
 
-def _sessionize_merged(x: DataFrame, order: list[Column], gap: int, dur_col: str) -> DataFrame:
-    w = Window.partitionBy(*_KEYS).orderBy(*order)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
+def _reach(dur_col: str) -> Column:
     s = F.col("start_second")
     held = F.greatest(F.coalesce(F.col(dur_col).cast("long"), F.lit(0)), F.lit(0))
-    x = x.withColumn("__r", F.when(s.isNotNull(), s + F.floor(held / 1000).cast("long")))
+    return F.when(s.isNotNull(), s + F.floor(held / 1000).cast("long"))
 
-    wc = _hot_chunk_window()
-    reach = x.where(F.col("__w").isNotNull()).groupBy(*_KEYS).agg(F.max("__r").alias("__cm"))
-    reach = reach.withColumn("__pm", F.max("__cm").over(wc.rowsBetween(Window.unboundedPreceding, -1)))
-    x = x.join(reach.select(*_KEYS, "__pm"), _KEYS, "left")
 
-    latest = F.greatest(F.col("__pm"), F.max("__r").over(before))
+def _flag_merged(x: DataFrame, keys: list[str], order: list[Column], gap: int, carried: Column) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy(*order)
+    s = F.col("start_second")
+    latest = F.greatest(carried, F.max("__r").over(w.rowsBetween(Window.unboundedPreceding, -1)))
     x = x.withColumn("__latest", latest)
     new = s.isNull() | F.col("__latest").isNull() | ((s - F.col("__latest")) > gap)
-    x = x.withColumn("__f", new.cast("int")).withColumn("__lc", F.sum("__f").over(running))
+    return x.withColumn("__f", new.cast("int")).withColumn(
+        "__lc", F.sum("__f").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+
 
-    counts = x.where(F.col("__w").isNotNull()).groupBy(*_KEYS).agg(F.max("__lc").alias("__cf"))
+def _merged_whole(x: DataFrame, order: list[Column], gap: int, dur_col: str) -> DataFrame:
+    y = _flag_merged(x.withColumn("__r", _reach(dur_col)), _USER_KEYS, order, gap, F.lit(None).cast("long"))
+    return y.withColumns(
+        {
+            "latest_end_second": F.col("__latest"),
+            "is_new_session": F.col("__f") == 1,
+            "session_number": F.col("__lc").cast("long"),
+        }
+    )
+
+
+def _merged_chunked(x: DataFrame, order: list[Column], gap: int, dur_col: str) -> DataFrame:
+    x = x.withColumn("__r", _reach(dur_col))
+    wc = _hot_chunk_window()
+    reach = x.groupBy(*_KEYS).agg(F.max("__r").alias("__cm"))
+    reach = reach.withColumn("__pm", F.max("__cm").over(wc.rowsBetween(Window.unboundedPreceding, -1)))
+    y = _flag_merged(x.join(reach.select(*_KEYS, "__pm"), _KEYS), _KEYS, order, gap, F.col("__pm"))
+    counts = y.groupBy(*_KEYS).agg(F.max("__lc").alias("__cf"))
     counts = counts.withColumn(
         "__off",
         F.coalesce(F.sum("__cf").over(wc.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).cast("long"),
     )
-    y = x.join(counts.select(*_KEYS, "__off"), _KEYS, "left")
-    return y.withColumns(
+    z = y.join(counts.select(*_KEYS, "__off"), _KEYS)
+    return z.withColumns(
         {
             "latest_end_second": F.col("__latest"),
             "is_new_session": F.col("__f") == 1,
-            "session_number": (F.coalesce(F.col("__off"), F.lit(0)) + F.col("__lc")).cast("long"),
+            "session_number": (F.col("__off") + F.col("__lc")).cast("long"),
         }
     )
 
 
-def sessionized(
+def _sessionize(
     log: DataFrame,
-    rule: str = "previous",
-    gap_seconds: int = GAP_SECONDS,
-    split_rows: int | None = DEFAULT_SPLIT_ROWS,
-    user_col: str = "user_id",
-    ts_col: str = "timestamp",
-    dur_col: str = "duration_ms",
-) -> DataFrame:
+    rule: str,
+    gap_seconds: int,
+    split_rows: int | None,
+    user_col: str,
+    ts_col: str,
+    dur_col: str,
+) -> tuple[DataFrame, bool]:
     """Every log row with its spans, session flag and 1-based session number.
 
     Adds ``start_time``, ``start_second``, ``end_second``,
     ``is_new_session`` and ``session_number``; under ``previous`` also
     ``previous_end_second``, ``gap_seconds`` and ``previous_page`` (the
     preceding row's page in the same user order), under ``merged``
-    ``latest_end_second``.  Internal ``__`` columns are dropped.
-    ``split_rows=None`` keeps every user in one window.
+    ``latest_end_second``; and the user keys ``__un``/``__uk`` (NULL flag
+    and filled text of the user) that later steps group and join on.
+
+    With ``split_rows`` set, one small job counts rows per user first.
+    When no user exceeds ``split_rows`` the plan is a single window pass
+    over a hash partitioning on the user; otherwise the rows of the hot
+    users take the chunked path and are unioned with the rest.
+    ``split_rows=None`` skips the count and keeps every user whole.
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}, got {rule!r}")
     base_cols = list(log.columns)
-    spans = with_spans(log, ts_col, dur_col)
-    order = _order(spans, ts_col, dur_col)
-    x = _with_chunks(spans, user_col, dur_col, split_rows)
+    keyed = _user_keys(log, user_col)
+    hot = None
+    if split_rows is not None:
+        hot = hot_users(log, split_rows, user_col)
+        if hot.isEmpty():
+            hot = None
+
+    def spans_of(df: DataFrame) -> DataFrame:
+        return with_spans(df, ts_col, dur_col)
+
+    order = _order(spans_of(keyed), ts_col, dur_col)
+    page = F.col("page_id") if "page_id" in log.columns else F.lit(None).cast("string")
     if rule == "previous":
-        page_col = "page_id" if "page_id" in log.columns else None
-        y = _sessionize_previous(x, order, gap_seconds, page_col)
         extra = ["previous_end_second", "gap_seconds", "previous_page"]
     else:
-        y = _sessionize_merged(x, order, gap_seconds, dur_col)
         extra = ["latest_end_second"]
+
+    def number(rows: DataFrame, chunked: bool) -> DataFrame:
+        if rule == "previous":
+            step = _previous_chunked if chunked else _previous_whole
+            return step(rows, order, gap_seconds, page)
+        step = _merged_chunked if chunked else _merged_whole
+        return step(rows, order, gap_seconds, dur_col)
+
     keep = base_cols + ["start_time", "start_second", "end_second"] + extra + ["is_new_session", "session_number", "__un", "__uk"]
-    return y.select(*keep)
+
+    if hot is None:
+        return number(spans_of(keyed), chunked=False).select(*keep), False
+    hot_keys = F.broadcast(hot)
+    cold_rows = keyed.join(hot_keys.select(*_USER_KEYS), _USER_KEYS, "left_anti")
+    hot_rows = spans_of(keyed.join(hot_keys.select(*_USER_KEYS), _USER_KEYS, "left_semi"))
+    cold = number(spans_of(cold_rows), chunked=False).select(*keep)
+    split = number(_with_chunks(hot_rows, hot, split_rows, dur_col), chunked=True).select(*keep)
+    return cold.unionByName(split), True
+
+
+def sessionized(
+    log: DataFrame,
+    rule: str = "previous",
+    gap_seconds: int = GAP_SECONDS,
+    split_rows: int | None = DEFAULT_SPLIT_ROWS,
+    user_col: str = "user_id",
+    ts_col: str = "timestamp",
+    dur_col: str = "duration_ms",
+) -> DataFrame:
+    """Every log row with its spans, session flag and session number (see ``_sessionize``)."""
+    return _sessionize(log, rule, gap_seconds, split_rows, user_col, ts_col, dur_col)[0]
 
 
 def _log_columns(df: DataFrame, base: list[str]) -> list[str]:
@@ -239,15 +324,15 @@ def _summary_with_keys(
     gap_seconds: int,
     split_rows: int | None,
     user_col: str,
-) -> DataFrame:
-    x = sessionized(log, rule, gap_seconds, split_rows, user_col)
+) -> tuple[DataFrame, bool]:
+    x, has_hot = _sessionize(log, rule, gap_seconds, split_rows, user_col, "timestamp", "duration_ms")
     action = F.col("action_type") if "action_type" in log.columns else F.lit(None).cast("string")
     agg = x.groupBy("__un", "__uk", user_col, "session_number").agg(
         F.min("start_second").alias("__lo"),
         F.max("end_second").alias("__hi"),
         F.count(action).alias("actions_per_session"),
     )
-    return agg.select(
+    summary = agg.select(
         "__un",
         "__uk",
         F.col(user_col).alias("user_id"),
@@ -257,6 +342,7 @@ def _summary_with_keys(
         "actions_per_session",
         (F.col("__hi") - F.col("__lo")).alias("session_duration_seconds"),
     )
+    return summary, has_hot
 
 
 def session_summary(
@@ -267,7 +353,7 @@ def session_summary(
     user_col: str = "user_id",
 ) -> DataFrame:
     """One row per session: start, end, non-NULL actions and length (idle time included)."""
-    return _summary_with_keys(log, rule, gap_seconds, split_rows, user_col).drop("__un", "__uk")
+    return _summary_with_keys(log, rule, gap_seconds, split_rows, user_col)[0].drop("__un", "__uk")
 
 
 def session_report(
@@ -280,17 +366,26 @@ def session_report(
 ) -> DataFrame:
     """Session report: one row per session with the user's mean session length, sorted by user.
 
-    The per-user mean is a partial aggregate joined back on the user; a
-    user with very many sessions is a skewed join partition that adaptive
-    execution splits, unlike a per-user window.
+    Without hot users every user has at most ``split_rows`` rows, so the
+    mean is a window over the summary, which is already hash-partitioned
+    on the user: no further shuffle and no second pass over the log.  With
+    hot users the mean is a partial aggregate joined back on the user; the
+    join's skewed partitions are split by adaptive execution, which a
+    per-user window could not do.
     """
-    summary = _summary_with_keys(log, rule, gap_seconds, split_rows, user_col)
-    means = summary.groupBy("__un", "__uk").agg(
-        F.avg("session_duration_seconds").alias("avg_session_duration_seconds")
-    )
+    summary, has_hot = _summary_with_keys(log, rule, gap_seconds, split_rows, user_col)
+    if has_hot:
+        means = summary.groupBy("__un", "__uk").agg(
+            F.avg("session_duration_seconds").alias("avg_session_duration_seconds")
+        )
+        with_mean = summary.join(means, ["__un", "__uk"])
+    else:
+        per_user = Window.partitionBy("__un", "__uk")
+        with_mean = summary.withColumn(
+            "avg_session_duration_seconds", F.avg("session_duration_seconds").over(per_user)
+        )
     report = (
-        summary.join(means, ["__un", "__uk"])
-        .select(
+        with_mean.select(
             "user_id",
             "session_number",
             F.concat(F.col("user_id"), F.lit("-"), F.col("session_number").cast("string")).alias("session_id"),
