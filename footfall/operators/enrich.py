@@ -11,9 +11,11 @@ strategies give the same multiset of rows:
     Broadcast the extract after checking that it holds at most
     ``broadcast_max_rows`` rows; above that the salted join is used.
 ``salted``
-    Shuffle join on (user, salt).  Each log row gets a salt from its row id,
-    so even identical copies spread over ``buckets`` tasks; each extract
-    row is replicated once per salt, so no match is lost.
+    Shuffle join on (user, salt).  Each salted log row gets a salt from its
+    row id, so even identical copies spread over ``buckets`` tasks; each
+    matching extract row is replicated once per salt, so no match is lost.
+    Either every key is salted, or only the keys above ``hot_share`` of the
+    log.
 """
 
 from __future__ import annotations
@@ -31,17 +33,56 @@ def _attributes(log: DataFrame, users: DataFrame, key: str) -> list[str]:
     return [c for c in users.columns if c != key]
 
 
-def enrich_salted(log: DataFrame, users: DataFrame, buckets: int = 10, key: str = "user_id") -> DataFrame:
-    """Inner join spreading every key over ``buckets`` shuffle partitions without losing matches."""
+def hot_keys(log: DataFrame, share: float, key: str = "user_id") -> DataFrame:
+    """Non-NULL keys holding at least ``share`` of the log's rows; at most ``1 / share`` keys."""
+    total = log.select(F.count(F.lit(1))).scalar()
+    return (
+        log.where(F.col(key).isNotNull())
+        .groupBy(F.col(key).alias("__hot"))
+        .agg(F.count(F.lit(1)).alias("__n"))
+        .where(F.col("__n") >= total * share)
+        .select("__hot")
+    )
+
+
+def enrich_salted(
+    log: DataFrame,
+    users: DataFrame,
+    buckets: int = 10,
+    key: str = "user_id",
+    hot_share: float | None = None,
+) -> DataFrame:
+    """Inner join spreading keys over ``buckets`` shuffle partitions without losing matches.
+
+    With ``hot_share=None`` every key is salted and the whole extract is
+    replicated ``buckets`` times.  With a share, one pass over the key column
+    finds the keys holding at least that share of the log (at most
+    ``1 / hot_share`` of them, so their list is broadcast); only their rows
+    are salted and only their extract rows replicated, and every other key
+    joins with salt 0.
+    """
     if buckets < 1:
         raise ValueError("buckets must be at least 1")
     salt = unique_name("salt", set(log.columns) | set(users.columns))
     right_key = unique_name(f"{key}_r", set(log.columns) | set(users.columns) | {salt})
     attrs = _attributes(log, users, key)
-    left = log.withColumn(salt, F.pmod(F.monotonically_increasing_id(), F.lit(buckets)))
-    right = users.select(
-        F.col(key).alias(right_key), *attrs, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))).alias(salt)
-    ).hint("shuffle_hash")
+    spread = F.pmod(F.monotonically_increasing_id(), F.lit(buckets))
+    all_salts = F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))
+    if hot_share is None:
+        left = log.withColumn(salt, spread)
+        right = users.select(F.col(key).alias(right_key), *attrs, F.explode(all_salts).alias(salt))
+    else:
+        hot = F.broadcast(hot_keys(log, hot_share, key))
+        left = (
+            log.join(hot, log[key] == hot["__hot"], "left")
+            .select(*[log[c] for c in log.columns], F.when(F.col("__hot").isNotNull(), spread).otherwise(F.lit(0)).cast("long").alias(salt))
+        )
+        salts = F.when(F.col("__hot").isNotNull(), all_salts).otherwise(F.array(F.lit(0).cast("long")))
+        right = (
+            users.join(hot, users[key] == hot["__hot"], "left")
+            .select(F.col(key).alias(right_key), *attrs, F.explode(salts).alias(salt))
+        )
+    right = right.hint("shuffle_hash")
     joined = left.join(right, (left[key] == right[right_key]) & (left[salt] == right[salt]), "inner")
     return joined.select(*[left[c] for c in log.columns], *[right[c] for c in attrs])
 
@@ -53,20 +94,21 @@ def enrich(
     buckets: int = 10,
     key: str = "user_id",
     broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+    hot_share: float | None = None,
 ) -> DataFrame:
     """Log columns in table order, then the extract's other columns, for every matching pair."""
     if strategy not in STRATEGIES:
         raise ValueError(f"strategy must be one of {STRATEGIES}, got {strategy!r}")
     attrs = _attributes(log, users, key)
     if strategy == "salted":
-        return enrich_salted(log, users, buckets, key)
+        return enrich_salted(log, users, buckets, key, hot_share)
     right_key = unique_name(f"{key}_r", set(log.columns) | set(users.columns))
     right = users.select(F.col(key).alias(right_key), *attrs)
     if strategy == "broadcast":
         # The size check is one count over the extract; a larger extract
         # would not fit every executor, so fall back to the salted join.
         if users.limit(broadcast_max_rows + 1).count() > broadcast_max_rows:
-            return enrich_salted(log, users, buckets, key)
+            return enrich_salted(log, users, buckets, key, hot_share)
         right = F.broadcast(right)
     joined = log.join(right, log[key] == right[right_key], "inner")
     return joined.select(*[log[c] for c in log.columns], *[right[c] for c in attrs])

@@ -1,9 +1,13 @@
 """Approximate metrics for cheap dashboards over the whole log.
 
-Distinct counts use Spark's HyperLogLog++ aggregate (``approx_count_distinct``):
-each task keeps a fixed-size register array, partial sketches merge in the
-shuffle, and repeated rows never raise an estimate.  With the default
-relative standard deviation of 1 %, a 5 % bound is five standard errors.
+Distinct counts use Spark's DataSketches HLL aggregate (``hll_sketch_agg``):
+each task keeps one sketch per group, partial sketches merge in the
+shuffle, and repeated rows never raise an estimate.  A sketch holds exact
+hash coupons while a group is small, so small days are counted without the
+collisions that make a register-only HyperLogLog miss by one in twenty; at
+``lg_config_k = 14`` the relative standard error of large groups is about
+0.8 %, so a 5 % bound is over six standard errors.  A sketch never exceeds
+2^k bytes.
 
 Heavy hitters use a Misra-Gries summary.  Each task folds its Arrow
 batches into at most ``k`` counters (``mapInPandas``), the per-task
@@ -22,34 +26,43 @@ from pyspark.sql import functions as F
 
 from footfall.operators.common import start_date
 
-DEFAULT_RSD = 0.01
+DEFAULT_LG_CONFIG_K = 14
 
 
-def approx_daily_active_users(log: DataFrame, rsd: float = DEFAULT_RSD, user_col: str = "user_id", ts_col: str = "timestamp") -> DataFrame:
+def approx_distinct(col: str, lg_config_k: int = DEFAULT_LG_CONFIG_K):
+    """Estimated number of distinct non-NULL values of a column, as a BIGINT aggregate."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_config_k))
+
+
+def approx_daily_active_users(
+    log: DataFrame, lg_config_k: int = DEFAULT_LG_CONFIG_K, user_col: str = "user_id", ts_col: str = "timestamp"
+) -> DataFrame:
     """Estimated distinct users per start date (NULL date included)."""
     return (
         log.select(start_date(ts_col).alias("interaction_date"), F.col(user_col).alias("_u"))
         .groupBy("interaction_date")
-        .agg(F.approx_count_distinct("_u", rsd).alias("dau_estimate"))
+        .agg(approx_distinct("_u", lg_config_k).alias("dau_estimate"))
     )
 
 
-def approx_monthly_active_users(log: DataFrame, rsd: float = DEFAULT_RSD, user_col: str = "user_id", ts_col: str = "timestamp") -> DataFrame:
+def approx_monthly_active_users(
+    log: DataFrame, lg_config_k: int = DEFAULT_LG_CONFIG_K, user_col: str = "user_id", ts_col: str = "timestamp"
+) -> DataFrame:
     """Estimated distinct users per calendar (year, month) of the start."""
     d = start_date(ts_col)
     return (
         log.select(F.year(d).alias("year"), F.month(d).alias("month"), F.col(user_col).alias("_u"))
         .groupBy("year", "month")
-        .agg(F.approx_count_distinct("_u", rsd).alias("mau_estimate"))
+        .agg(approx_distinct("_u", lg_config_k).alias("mau_estimate"))
     )
 
 
-def approx_distinct_pages_per_day(log: DataFrame, rsd: float = DEFAULT_RSD, ts_col: str = "timestamp") -> DataFrame:
+def approx_distinct_pages_per_day(log: DataFrame, lg_config_k: int = DEFAULT_LG_CONFIG_K, ts_col: str = "timestamp") -> DataFrame:
     """Estimated distinct pages per start date (NULL date included)."""
     return (
         log.select(start_date(ts_col).alias("activity_date"), "page_id")
         .groupBy("activity_date")
-        .agg(F.approx_count_distinct("page_id", rsd).alias("pages_estimate"))
+        .agg(approx_distinct("page_id", lg_config_k).alias("pages_estimate"))
     )
 
 

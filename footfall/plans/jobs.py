@@ -218,7 +218,7 @@ def enrich_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_interactions_salted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.enrich(_log(spark, data_dir), _users(spark, data_dir), strategy="salted", buckets=10)
+    return E.enrich(_log(spark, data_dir), _users(spark, data_dir), strategy="salted", buckets=10, hot_share=0.001)
 
 
 def unmatched_interactions(spark: SparkSession, data_dir: str) -> DataFrame:

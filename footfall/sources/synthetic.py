@@ -61,7 +61,7 @@ def interactions(spark: SparkSession, rows: int, seed: int = 0, partitions: int
     )
     return ids.select(
         _padded("u", _between(seed, "user_id", i, 1, USER_ID_SPACE)).alias("user_id"),
-        F.date_format(start, "yyyy-MM-dd HH:mm:ss").alias("timestamp"),
+        start.cast("string").alias("timestamp"),
         _pick(seed, "action_type", i, ACTION_TYPES).alias("action_type"),
         _padded("p", _between(seed, "page_id", i, 1, PAGE_ID_SPACE)).alias("page_id"),
         _between(seed, "duration_ms", i, *DURATION_MS).cast("int").alias("duration_ms"),
@@ -85,7 +85,7 @@ def users(
     join = F.date_add(F.lit(FIRST_JOIN_DATE).cast("date"), _draw(seed, "join_date", i, JOIN_SPAN_DAYS + 1).cast("int"))
     return ids.select(
         _padded("u", user).alias("user_id"),
-        F.date_format(join, "yyyy-MM-dd").alias("join_date"),
+        join.cast("string").alias("join_date"),
         _pick(seed, "country", i, COUNTRIES).alias("country"),
         _pick(seed, "device_type", i, DEVICE_TYPES).alias("device_type"),
         _pick(seed, "subscription_type", i, SUBSCRIPTION_TYPES).alias("subscription_type"),

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from footfall.functions.time import WALL_TIME_FORMAT, parse_wall_date, parse_wall_time
+from footfall.functions.time import parse_wall_date, parse_wall_time, strip_space
 from footfall.sources import synthetic
 from footfall.sources.files import read_csv, read_parquet, write_csv, write_parquet
 from footfall.sources.schemas import INTERACTIONS_SCHEMA
@@ -75,7 +75,9 @@ def test_wall_time_parsing_is_strict_and_zone_free(spark):
     df = spark.createDataFrame([(t,) for t, _ in texts], "t string").select("t", parse_wall_time("t").alias("p"))
     got = {r.t: r.p for r in df.collect()}
     assert got == {t: p for t, p in texts}
-    fmt = df.where(F.col("p").isNotNull()).select(F.trim("t").alias("t"), F.date_format("p", WALL_TIME_FORMAT).alias("f"))
+    # Cast to text, not date_format: Spark formats TIMESTAMP_NTZ through the
+    # session zone, which would move a wall time inside a DST gap.
+    fmt = df.where(F.col("p").isNotNull()).select(strip_space("t").alias("t"), F.col("p").cast("string").alias("f"))
     assert all(r.t == r.f for r in fmt.collect())
 
 
