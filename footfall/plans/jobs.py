@@ -18,6 +18,7 @@ from footfall.operators import activity as A
 from footfall.operators import enrich as E
 from footfall.operators import quality as Q
 from footfall.operators import reconcile as R
+from footfall.operators import segments as G
 from footfall.operators import sessions as S
 from footfall.operators import sketches as K
 from footfall.operators.common import start_date
@@ -208,6 +209,16 @@ def page_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.page_transition_counts(_log(spark, data_dir))
 
 
+def user_behavior_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Behaviour clusters of all active users (k-means over activity features)."""
+    return G.user_behavior_clusters(_log(spark, data_dir))
+
+
+def subscription_tier_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tier predictions and upgrade scores for users with a known tier."""
+    return G.subscription_tier_classifier(_log(spark, data_dir), _users(spark, data_dir))
+
+
 # --- enrichment -------------------------------------------------------------------
 
 
