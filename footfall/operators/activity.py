@@ -94,25 +94,31 @@ def rolling_active_users(
     pairs = active_pairs(log, user_col, ts_col)
     w = Window.partitionBy("user_id").orderBy("activity_date")
     nxt = F.lead("activity_date").over(w)
-    cover_end = F.least(F.date_add("activity_date", days - 1), F.date_sub(nxt, 1))
-    intervals = pairs.select(
-        F.col("activity_date").alias("cover_start"),
-        F.coalesce(cover_end, F.date_add("activity_date", days - 1)).alias("cover_end"),
+    cover_end = F.coalesce(F.least(F.date_add("activity_date", days - 1), F.date_sub(nxt, 1)), F.date_add("activity_date", days - 1))
+    # Each coverage interval becomes +1 on its first day and -1 the day after its end.
+    events = pairs.withColumn("cover_end", cover_end).select(
+        F.explode(
+            F.array(
+                F.struct(F.col("activity_date").alias("d"), F.lit(1).alias("delta"), F.lit(True).alias("start")),
+                F.struct(F.date_add("cover_end", 1).alias("d"), F.lit(-1).alias("delta"), F.lit(False).alias("start")),
+            )
+        ).alias("e")
+    ).select("e.*")
+    daily = events.groupBy("d").agg(F.sum("delta").alias("delta"), F.max("start").alias("active"))
+    # The windows below run over one row per event day, which the calendar
+    # bounds, not the log size.  Each event day's running count holds until
+    # the next event day; days after the last active day are dropped.
+    by_day = Window.orderBy("d")
+    counted = daily.select(
+        "d",
+        F.sum("delta").over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("n"),
+        F.lead("d").over(by_day).alias("next_d"),
+        F.max(F.when(F.col("active"), F.col("d"))).over(Window.partitionBy()).alias("last_d"),
     )
-    deltas = (
-        intervals.select(F.col("cover_start").alias("d"), F.lit(1).alias("delta"))
-        .unionByName(intervals.select(F.date_add("cover_end", 1).alias("d"), F.lit(-1).alias("delta")))
-        .groupBy("d")
-        .agg(F.sum("delta").alias("delta"))
-    )
-    span = pairs.agg(F.min("activity_date").alias("lo"), F.max("activity_date").alias("hi"))
-    calendar = span.select(F.explode(F.sequence("lo", "hi")).alias("activity_date"))
-    # One row per calendar day: the window below runs over the span of the
-    # data in days, which is bounded by the calendar, not by the log size.
-    running = Window.orderBy("activity_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        calendar.join(deltas, calendar["activity_date"] == deltas["d"], "left")
-        .select("activity_date", F.sum(F.coalesce("delta", F.lit(0))).over(running).cast("long").alias("active_users_30d"))
+    until = F.least(F.coalesce(F.date_sub("next_d", 1), F.col("last_d")), F.col("last_d"))
+    return counted.where(F.col("d") <= F.col("last_d")).select(
+        F.explode(F.sequence("d", until)).alias("activity_date"),
+        F.col("n").cast("long").alias("active_users_30d"),
     )
 
 

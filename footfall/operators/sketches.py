@@ -10,10 +10,11 @@ collisions that make a register-only HyperLogLog miss by one in twenty; at
 2^k bytes.
 
 Heavy hitters use a Misra-Gries summary.  Each task folds its Arrow
-batches into at most ``k`` counters (``mapInPandas``), the per-task
-summaries are summed by page in one small shuffle, and a last reduction
-subtracts the (k+1)-th largest sum.  Every estimate undercounts by at most
-``N / (k + 1)``, so no per-page count over the whole log is ever built.
+batches into at most ``k`` counters (``mapInPandas``); the per-task
+summaries are summed by value in one small shuffle.  A task's counters undercount its rows by at most
+``N_task / (k + 1)``, so the summed counters undercount the whole log by at
+most ``N / (k + 1)``, and no per-value count over the whole log is ever
+built.
 """
 
 from __future__ import annotations
@@ -70,11 +71,13 @@ def _misra_gries(column: str, k: int):
     def fold(batches):
         counters = pd.Series(dtype="int64")
         for pdf in batches:
-            counters = counters.add(pdf[column].value_counts(dropna=True), fill_value=0)
+            values = pdf[column].dropna()
+            counters = counters.add(values.value_counts(), fill_value=0)
             if len(counters) > k:
                 cut = counters.nlargest(k + 1).iloc[-1]
                 counters = counters[counters > cut] - cut
-        yield pd.DataFrame({column: counters.index.astype(object), "c": counters.to_numpy(dtype="int64")})
+        out = pd.DataFrame({column: counters.index.astype(object), "c": counters.to_numpy(dtype="int64")})
+        yield out
 
     return fold
 
@@ -94,17 +97,11 @@ def heavy_hitters(
     if not 0 < error < support:
         raise ValueError("need 0 < error < support")
     k = math.ceil(1 / error)
-    values = df.select(column).where(F.col(column).isNotNull())
-    n = values.select(F.count(F.lit(1))).scalar()
     schema = f"`{column}` string, c long"
-    summed = values.mapInPandas(_misra_gries(column, k), schema).groupBy(column).agg(F.sum("c").alias("c"))
-    top = summed.orderBy(F.col("c").desc()).limit(k + 1)
-    cut = top.select(F.when(F.count(F.lit(1)) > k, F.min("c")).otherwise(F.lit(0)).alias("cut")).scalar()
-    estimate = F.col("c") - cut
-    return (
-        summed.where(estimate >= F.lit(support - error) * n)
-        .select(column, estimate.alias("actions_estimate"))
-    )
+    summed = df.select(column).mapInPandas(_misra_gries(column, k), schema).groupBy(column).agg(F.sum("c").alias("c"))
+    # Non-NULL values: one count over the column, in the JVM.
+    n = df.select(F.count(column)).scalar()
+    return summed.where(F.col("c") >= F.lit(support - error) * n).select(column, F.col("c").alias("actions_estimate"))
 
 
 def approx_top_pages(log: DataFrame, support: float = 0.002, error: float = 0.0005) -> DataFrame:

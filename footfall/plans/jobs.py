@@ -228,6 +228,11 @@ def enrich_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish(spark, joined, "enrich_interactions")
 
 
+def enrich_broadcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enrichment join with the user extract broadcast after a row-count check."""
+    return E.enrich(_log(spark, data_dir), _users(spark, data_dir), strategy="broadcast", hot_share=0.001)
+
+
 def enrich_interactions_salted(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.enrich(_log(spark, data_dir), _users(spark, data_dir), strategy="salted", buckets=10, hot_share=0.001)
 
