@@ -236,7 +236,9 @@ def _sessionize(
     With ``split_rows`` set, one small job counts rows per user first.
     When no user exceeds ``split_rows`` the plan is a single window pass
     over a hash partitioning on the user; otherwise the rows of the hot
-    users take the chunked path and are unioned with the rest.
+    users take the chunked path and are unioned with the rest.  When the
+    session has a checkpoint folder, the hot users' rows are checkpointed
+    there once before chunking.
     ``split_rows=None`` skips the count and keeps every user whole.
     """
     if rule not in RULES:
@@ -274,7 +276,12 @@ def _sessionize(
     cold_rows = keyed.join(hot_keys.select(*_USER_KEYS), _USER_KEYS, "left_anti")
     hot_rows = spans_of(keyed.join(hot_keys.select(*_USER_KEYS), _USER_KEYS, "left_semi"))
     cold = number(spans_of(cold_rows), chunked=False).select(*keep)
-    split = number(_with_chunks(hot_rows, hot, split_rows, dur_col), chunked=True).select(*keep)
+    chunked_rows = _with_chunks(hot_rows, hot, split_rows, dur_col)
+    if log.sparkSession.sparkContext.getCheckpointDir():
+        # The hot rows feed both the per-chunk table and the rows it is joined
+        # back to; a reliable checkpoint in the shared folder computes them once.
+        chunked_rows = chunked_rows.checkpoint(eager=True)
+    split = number(chunked_rows, chunked=True).select(*keep)
     return cold.unionByName(split), True
 
 
