@@ -5,7 +5,7 @@ order per user (start second, duration, action, page, app version, ingest
 time, raw start text; ascending, NULL first, binary text order):
 
 ``previous``
-    The project's rule.  An action opens a session when the previous
+    The default rule.  An action opens a session when the previous
     action's end is missing, or when its start minus that end is exactly 0
     or above the gap (1200 s by default).  Overlaps continue a session.
 ``merged``
@@ -509,7 +509,7 @@ def session_duration_quantiles(
 
 
 def page_transition_counts(log: DataFrame, split_rows: int | None = DEFAULT_SPLIT_ROWS) -> DataFrame:
-    """Counts of consecutive page pairs inside one session (project's rule), with distinct users."""
+    """Counts of consecutive page pairs inside one session (default rule), with distinct users."""
     x = sessionized(log, "previous", split_rows=split_rows)
     return (
         x.where(
@@ -585,7 +585,7 @@ summary AS (
   FROM sessionized GROUP BY user_id, session_number
 )"""
 
-# CTE "summary": one row per session under the project's rule.
+# CTE "summary": one row per session under the default rule.
 SESSION_SUMMARY_CTE_SQL = SESSIONIZED_SQL + _SUMMARY_TAIL
 SESSION_SUMMARY_MERGED_CTE_SQL = SESSIONIZED_MERGED_SQL + _SUMMARY_TAIL
 

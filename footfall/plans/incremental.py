@@ -1,7 +1,7 @@
 """Stored-table maintenance: re-send merges, incremental DAU and last-seen upserts.
 
 The stored log is a Parquet folder partitioned by ``source`` and ``day``.
-The original load lands in ``source=base``; each re-send of a time window
+The initial load lands in ``source=base``; each re-send of a time window
 lands in its own ``source=resend_<from>_<to>`` partition, written by one
 dynamic-overwrite job, which is the single commit of the merge.  Reading
 the stored log drops base rows whose start lies in a re-sent window (rows
@@ -42,7 +42,7 @@ def _with_day(df: DataFrame, ts_col: str) -> DataFrame:
 
 
 def store_log(log: DataFrame, path: str, ts_col: str = "timestamp") -> None:
-    """Write the original log as the base of a stored log, replacing the folder."""
+    """Write the log as the base of a stored log, replacing the folder."""
     (
         _with_day(log, ts_col)
         .withColumn("source", F.lit("base"))

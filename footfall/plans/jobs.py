@@ -154,7 +154,7 @@ def _sorted_report(df: DataFrame) -> DataFrame:
 
 
 def session_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The session report under the project's rule, published as Parquet, sorted by user."""
+    """The session report under the default rule, published as Parquet, sorted by user."""
     out = _publish(spark, S.session_report(_log(spark, data_dir), "previous"), "session_report")
     return _sorted_report(out)
 

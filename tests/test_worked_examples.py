@@ -1,4 +1,4 @@
-"""The original project's three worked examples, compared in both directions."""
+"""Three small worked examples (actives, sessions, enrichment), compared in both directions."""
 
 from __future__ import annotations
 
