@@ -523,7 +523,7 @@ def page_transition_counts(log: DataFrame, split_rows: int | None = DEFAULT_SPLI
     )
 
 
-# Reference SQL (DuckDB) for the tests.  Sessions under the project's rule:
+# Reference SQL (DuckDB) for the tests.  Sessions under the default rule:
 # CTE "sessionized" has every log row with its gap, flag and session number.
 SESSIONIZED_SQL = (
     SPANS_SQL
