@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # CSV dialect.  NULL is an empty unquoted field and empty text a quoted
@@ -55,20 +56,28 @@ def write_parquet(
 def read_csv(
     spark: SparkSession,
     path: str | Sequence[str],
-    schema: T.StructType | str | None = None,
+    schema: T.StructType | None = None,
 ) -> DataFrame:
-    """Read CSV with a header; columns take the declared types.
-
-    With ``schema=None`` the types are inferred, which needs an extra pass
-    over the files.
+    """Read CSV with a header into the declared column types, matching header names by name.
+
+    Every field is read as text (no inference pass) and the declared
+    columns are then selected by name and cast; a value that does not fit
+    its type becomes NULL.  Header columns not in the schema are dropped;
+    declared columns missing from the header raise one error naming all of
+    them.  With ``schema=None`` the types are inferred, which needs an
+    extra pass over the files.
     """
+    paths = [path] if isinstance(path, str) else list(path)
     reader = spark.read.options(**_CSV_READ)
     if schema is None:
-        reader = reader.option("inferSchema", "true")
-    else:
-        reader = reader.schema(schema).option("enforceSchema", "false")
-    paths = [path] if isinstance(path, str) else list(path)
-    return reader.csv(paths)
+        return reader.option("inferSchema", "true").csv(paths)
+    text = reader.option("inferSchema", "false").csv(paths)
+    missing = [f.name for f in schema.fields if f.name not in text.columns]
+    if missing:
+        raise ValueError(f"CSV header lacks declared columns: {missing}")
+    return text.select(
+        *[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema.fields]
+    )
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:

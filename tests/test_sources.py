@@ -39,6 +39,15 @@ def test_csv_round_trip_keeps_text_nulls_and_micros(spark, scratch_dir):
     assert _rows(back) == _rows(_awkward(spark))
 
 
+def test_csv_columns_matched_by_header_name(spark, scratch_dir):
+    path = f"{scratch_dir}/reordered"
+    cols = list(reversed(INTERACTIONS_SCHEMA.fieldNames())) + ["extra"]
+    write_csv(_awkward(spark).withColumn("extra", F.lit("x")).select(*cols), path)
+    back = read_csv(spark, path, INTERACTIONS_SCHEMA)
+    assert back.columns == INTERACTIONS_SCHEMA.fieldNames()
+    assert _rows(back) == _rows(_awkward(spark))
+
+
 def test_parquet_second_write_replaces_first(spark, scratch_dir):
     path = f"{scratch_dir}/pq"
     write_parquet(_awkward(spark), path)
