@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators import activity as A
 
+# All rows below are made up for the tests.
 SCHEMA = "user_id string, timestamp string, action_type string, page_id string, duration_ms int"
 
 

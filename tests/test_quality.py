@@ -7,6 +7,9 @@ import pytest
 from footfall.operators import quality as Q
 
 
+# Rows in these tests are made up for the tests.
+
+
 def test_missing_columns_are_all_named(spark):
     log = spark.createDataFrame([("u1", 1)], "user_id string, duration_ms int")
     users = spark.createDataFrame([("u1",)], "user_id string")

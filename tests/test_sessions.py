@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators import sessions as S
 
+# Every case below is a made-up user with hand-placed actions.
 BASE = dt.datetime(2024, 1, 1)
 SCHEMA = "user_id string, timestamp string, action_type string, page_id string, duration_ms int"
 

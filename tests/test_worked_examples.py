@@ -10,6 +10,7 @@ from footfall.operators.activity import daily_active_users, monthly_active_users
 from footfall.operators.enrich import enrich
 from footfall.operators.sessions import session_report
 
+# Made-up actions and user names for the test.
 ROWS = [
     ("1", "2024-12-01 10:00:00", 300000, "create"),
     ("1", "2024-12-01 10:18:00", 200000, "share"),
