@@ -20,6 +20,7 @@ passes cheap, while caching a log of this size would not fit in memory.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,8 +44,14 @@ def run_batch_on(
     strict: bool = False,
     join_strategy: str = "auto",
     split_rows: int | None = DEFAULT_SPLIT_ROWS,
+    parallel_writes: int = 4,
 ) -> DataFrame:
-    """Run the checks and write the four outputs under ``out_dir``; return rows written per output."""
+    """Run the checks and write the four outputs under ``out_dir``; return rows written per output.
+
+    The four writes are independent Spark jobs; up to ``parallel_writes`` of
+    them are submitted at once so that small outputs do not wait behind the
+    session report and the enriched log.  Any failed write is raised.
+    """
     require_columns({"user_interactions": log, "user_metadata": users})
     run_ts = run_ts or _dt.datetime.now(_dt.timezone.utc)
     report = quality_report(spark, log, users, strict=strict)
@@ -56,8 +63,10 @@ def run_batch_on(
         "session_report": session_report(log, run_ts=run_ts, split_rows=split_rows),
         "enriched_interactions": enrich(log, users, strategy=join_strategy),
     }
-    for name, df in outputs.items():
-        write_parquet(df, f"{out_dir}/{name}")
+    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+        pending = [pool.submit(write_parquet, df, f"{out_dir}/{name}") for name, df in outputs.items()]
+        for job in pending:
+            job.result()
 
     counts = [
         spark.read.parquet(f"{out_dir}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("output"), "rows")
@@ -79,6 +88,7 @@ def run_batch(
     input_format: str = "parquet",
     join_strategy: str = "auto",
     split_rows: int | None = DEFAULT_SPLIT_ROWS,
+    parallel_writes: int = 4,
 ) -> DataFrame:
     """Read both inputs by path (``parquet`` or ``csv``) and run the batch job."""
     if input_format == "parquet":
@@ -88,7 +98,7 @@ def run_batch(
         users = read_csv(spark, users_path, METADATA_SCHEMA)
     else:
         raise ValueError(f"input_format must be 'parquet' or 'csv', got {input_format!r}")
-    return run_batch_on(spark, log, users, out_dir, run_ts, strict, join_strategy, split_rows)
+    return run_batch_on(spark, log, users, out_dir, run_ts, strict, join_strategy, split_rows, parallel_writes)
 
 
 # Reference SQL (DuckDB) for the tests: rows written per output.
