@@ -46,6 +46,7 @@ def store_log(log: DataFrame, path: str, ts_col: str = "timestamp") -> None:
     (
         _with_day(log, ts_col)
         .withColumn("source", F.lit("base"))
+        .hint("rebalance", "day")
         .write.mode("overwrite")
         .partitionBy("source", "day")
         .parquet(path)
@@ -62,6 +63,7 @@ def apply_resend(
     (
         _with_day(resend, ts_col)
         .withColumn("source", F.lit(_source_name(window)))
+        .hint("rebalance", "day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("source", "day")

@@ -45,8 +45,17 @@ def write_parquet(
     path: str,
     partition_by: Sequence[str] | None = None,
     mode: str = "overwrite",
+    rebalance: bool = True,
 ) -> None:
-    """Write Parquet, replacing the folder unless another mode is given."""
+    """Write Parquet, replacing the folder unless another mode is given.
+
+    With partition columns the rows are first rebalanced on them, so each
+    task writes few partition folders and each folder gets few files;
+    adaptive execution splits a partition value that holds too many rows
+    over several tasks instead of one.
+    """
+    if partition_by and rebalance:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
