@@ -275,6 +275,25 @@ def hourly_activity_profile(log: DataFrame, user_col: str = "user_id", ts_col: s
     )
 
 
+def inactive_users(log: DataFrame, min_days: int = 30, user_col: str = "user_id", ts_col: str = "timestamp") -> DataFrame:
+    """Users whose last active day lies at least ``min_days`` before the log's last active day.
+
+    A churn watch list: user_id, last_active_date and days_inactive,
+    measured against the latest active day of the whole log (a scalar
+    subquery), not the wall clock, so reruns over the same log agree.
+    """
+    pairs = log.select(F.col(user_col).alias("user_id"), start_date(ts_col).alias("d")).where(
+        F.col("user_id").isNotNull() & F.col("d").isNotNull()
+    )
+    end = pairs.select(F.max("d")).scalar()
+    return (
+        pairs.groupBy("user_id")
+        .agg(F.max("d").alias("last_active_date"))
+        .select("user_id", "last_active_date", F.datediff(end, F.col("last_active_date")).alias("days_inactive"))
+        .where(F.col("days_inactive") >= min_days)
+    )
+
+
 def with_arrival_lag(log: DataFrame, ts_col: str = "timestamp", ingest_col: str = "ingest_time") -> DataFrame:
     """Add ``lag_seconds``: ingest time minus start, whole seconds truncated toward zero."""
     return log.withColumn("lag_seconds", F.timestamp_diff("SECOND", parse_wall_time(ts_col), F.col(ingest_col)))
@@ -412,3 +431,12 @@ FROM lagged GROUP BY 1"""
 LATE_ROWS_QUARANTINE_SQL = _PARSED + _LAGGED + """
 SELECT user_id, "timestamp", action_type, page_id, duration_ms, app_version, ingest_time, lag_seconds
 FROM lagged WHERE lag_seconds > 172800"""
+
+INACTIVE_USERS_SQL = _PARSED + """,
+last AS (
+  SELECT user_id, max(CAST(start_time AS DATE)) AS last_active_date FROM parsed
+  WHERE user_id IS NOT NULL AND start_time IS NOT NULL GROUP BY user_id
+),
+ends AS (SELECT max(last_active_date) AS end_date FROM last)
+SELECT user_id, last_active_date, CAST(end_date - last_active_date AS INTEGER) AS days_inactive
+FROM last, ends WHERE end_date - last_active_date >= 30"""

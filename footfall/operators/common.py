@@ -54,11 +54,6 @@ def unique_name(base: str, taken: Iterable[str]) -> str:
     return name
 
 
-def scalar_total(df: DataFrame) -> Column:
-    """Row count of ``df`` as a scalar subquery column (evaluated once per query)."""
-    return df.select(F.count(F.lit(1))).scalar()
-
-
 # Reference SQL (DuckDB) shared by the tests of the operators.  The views
 # user_interactions, user_metadata and interaction_redelivery hold the raw
 # tables.

@@ -298,10 +298,6 @@ def sessionized(
     return _sessionize(log, rule, gap_seconds, split_rows, user_col, ts_col, dur_col)[0]
 
 
-def _log_columns(df: DataFrame, base: list[str]) -> list[str]:
-    return [c for c in base if c in df.columns]
-
-
 def action_end_time(log: DataFrame, ts_col: str = "timestamp", dur_col: str = "duration_ms") -> DataFrame:
     """Log rows with ``start_second`` and ``end_second`` (whole epoch seconds of the wall clock)."""
     return with_spans(log, ts_col, dur_col).drop("start_time")

@@ -113,6 +113,11 @@ def hourly_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.hourly_activity_profile(_log(spark, data_dir))
 
 
+def inactive_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users inactive for 30 days or more before the log's last active day."""
+    return A.inactive_users(_log(spark, data_dir), min_days=30)
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.late_arrival_report(_log(spark, data_dir))
 

@@ -42,6 +42,7 @@ CASES = {
     ),
     "hourly_activity_profile": (lambda s, d: activity.hourly_activity_profile(_t(s, d, LOG)), activity.HOURLY_ACTIVITY_PROFILE_SQL),
     "late_arrival_report": (lambda s, d: activity.late_arrival_report(_t(s, d, LOG)), activity.LATE_ARRIVAL_REPORT_SQL),
+    "inactive_users": (lambda s, d: activity.inactive_users(_t(s, d, LOG)), activity.INACTIVE_USERS_SQL),
     "daily_active_users": (
         lambda s, d: daily_active_users(_t(s, d, LOG)).drop("created_at", "updated_at"),
         activity.DAILY_ACTIVE_USERS_SQL,
