@@ -372,12 +372,17 @@ def session_report(
     Without hot users every user has at most ``split_rows`` rows, so the
     mean is a window over the summary, which is already hash-partitioned
     on the user: no further shuffle and no second pass over the log.  With
-    hot users the mean is a partial aggregate joined back on the user; the
-    join's skewed partitions are split by adaptive execution, which a
-    per-user window could not do.
+    hot users the summary is checkpointed in the shared folder and the mean
+    is a partial aggregate joined back on the user; the join's skewed
+    partitions are split by adaptive execution, which a per-user window
+    could not do.
     """
     summary, has_hot = _summary_with_keys(log, rule, gap_seconds, split_rows, user_col)
     if has_hot:
+        if log.sparkSession.sparkContext.getCheckpointDir():
+            # The summary feeds both the means and the join; one reliable
+            # checkpoint keeps the sessionization from running twice.
+            summary = summary.checkpoint(eager=True)
         means = summary.groupBy("__un", "__uk").agg(
             F.avg("session_duration_seconds").alias("avg_session_duration_seconds")
         )

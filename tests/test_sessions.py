@@ -116,3 +116,13 @@ def test_report_sorted_by_user_and_one_stamp(spark, tiny):
     users = [r.user_id for r in rows]
     assert users == sorted(users, key=lambda u: (u is not None, u or ""))
     assert {(r.created_at, r.updated_at) for r in rows} == {(rows[0].created_at, rows[0].created_at)}
+
+
+@pytest.mark.parametrize("rule", ["previous", "merged"])
+def test_report_with_hot_users_matches_whole(spark, odd, rule):
+    log = spark.read.parquet(f"{odd}/user_interactions.parquet")
+    whole = S.session_report(log, rule, run_ts=BASE, split_rows=None)
+    split = S.session_report(log, rule, run_ts=BASE, split_rows=300)
+    assert whole.exceptAll(split).count() == 0 and split.exceptAll(whole).count() == 0
+    users = [r.user_id for r in split.collect()]
+    assert users == sorted(users, key=lambda u: (u is not None, u or ""))
