@@ -51,3 +51,24 @@ def test_misra_gries_reduces_many_partitions(spark):
     exact = {str(i): i for i in range(1, 301)}
     assert {v for v, c in exact.items() if c >= 0.005 * n} <= got.keys()
     assert all(abs(exact[v] - c) <= 0.001 * n for v, c in got.items())
+
+
+def test_session_quantiles_within_rank_error(spark, odd):
+    from footfall.operators import sessions as S
+
+    log = spark.read.parquet(f"{odd}/user_interactions.parquet")
+    summary = S.session_summary(log).where(F.col("session_start").isNotNull() & F.col("session_duration_seconds").isNotNull())
+    by_month = {}
+    for r in summary.select(F.trunc(F.to_date("session_start"), "month").alias("m"), "session_duration_seconds").collect():
+        by_month.setdefault(r.m, []).append(r.session_duration_seconds)
+    got = S.session_duration_quantiles(log).collect()
+    assert {r.month_start for r in got} == set(by_month)
+    for r in got:
+        values = sorted(by_month[r.month_start])
+        n = len(values)
+        assert r.sessions == n
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            idx = [i for i, x in enumerate(values) if x == v]
+            assert idx, (r.month_start, q, v)
+            lo, hi = idx[0] / n, (idx[-1] + 1) / n
+            assert lo - 0.01 <= q <= hi + 0.01, (r.month_start, q, v, lo, hi)
