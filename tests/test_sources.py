@@ -118,3 +118,43 @@ def test_generators_are_reproducible_across_partitionings(spark):
     u = synthetic.users(spark, 3000, seed=1, unique_keys=True)
     assert u.select("user_id").distinct().count() == 3000
     assert u.where(parse_wall_date("join_date").isNull()).count() == 0
+
+
+def _python_parse(text):
+    if text is None:
+        return None
+    t = text.strip(" \t\n\r\x0c")
+    if len(t) != 19 or not all(c.isdigit() or c in "-: " for c in t) or [t[4], t[7], t[10], t[13], t[16]] != list("-- ::"):
+        return None
+    if not (t[:4] + t[5:7] + t[8:10] + t[11:13] + t[14:16] + t[17:]).isdigit() or t[:4] == "0000":
+        return None
+    try:
+        return dt.datetime.strptime(t, "%Y-%m-%d %H:%M:%S")
+    except ValueError:
+        return None
+
+
+def test_wall_time_parsing_matches_a_strict_reference_on_random_text(spark):
+    import random
+
+    rng = random.Random(11)
+    # Made-up near-miss timestamp texts: valid ones, shifted fields, bad
+    # calendar values, stray characters and surrounding space.
+    texts = []
+    for _ in range(3000):
+        y, mo, d = rng.randint(0, 2100), rng.randint(0, 13), rng.randint(0, 32)
+        h, mi, s = rng.randint(0, 25), rng.randint(0, 61), rng.randint(0, 61)
+        text = f"{y:04d}-{mo:02d}-{d:02d} {h:02d}:{mi:02d}:{s:02d}"
+        roll = rng.random()
+        if roll < 0.1:
+            text = " " + text + "\t"
+        elif roll < 0.2:
+            pos = rng.randrange(len(text))
+            text = text[:pos] + rng.choice("x/ 0:-+.T") + text[pos + 1:]
+        elif roll < 0.25:
+            text = text[:-1]
+        texts.append(text)
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: r.p for r in df.select("i", parse_wall_time("t").alias("p")).collect()}
+    assert all(got[i] == _python_parse(t) for i, t in enumerate(texts))
+    assert sum(v is not None for v in got.values()) > 300
