@@ -107,6 +107,26 @@ def uniqueness(df: DataFrame, table_name: str, column: str) -> DataFrame:
     )
 
 
+def _table_checks(df: DataFrame, table_name: str, columns: Sequence[str], unique: Sequence[str]) -> DataFrame:
+    """NULL counts of ``columns`` and repeats of ``unique`` columns from one aggregate over the table."""
+    present = [c for c in columns if c in df.columns]
+    keyed = [c for c in unique if c in df.columns]
+    aggs = [F.count_if(F.col(c).isNull()).alias(f"n:{c}") for c in present]
+    aggs.append(F.count(F.lit(1)).alias("rows"))
+    aggs += [F.count_distinct(F.struct(F.col(c))).alias(f"d:{c}") for c in keyed]
+    stats = df.agg(*aggs)
+    checks = [
+        F.struct(F.lit(c).alias("column_name"), F.lit("no_nulls").alias("check"), F.col(f"`n:{c}`").cast("long").alias("failing"))
+        for c in present
+    ] + [
+        F.struct(F.lit(c).alias("column_name"), F.lit("unique").alias("check"), (F.col("rows") - F.col(f"`d:{c}`")).alias("failing"))
+        for c in keyed
+    ]
+    # One row of counts turned into one row per check, reading the aggregate once.
+    rows = stats.select(F.explode(F.array(*checks)).alias("c")).select("c.*")
+    return rows.select(F.lit(table_name).alias("table_name"), "column_name", "check", "failing")
+
+
 def quality_report(
     spark: SparkSession,
     log: DataFrame,
@@ -116,32 +136,22 @@ def quality_report(
 ) -> DataFrame:
     """One report: presence, NULLs and uniqueness as (table_name, column_name, check, failing, passed).
 
-    In strict mode every failed check is named in one ``QualityCheckError``;
+    Each table is read by one aggregate that counts the NULLs of every
+    required column and, for the user extract, the repeated user ids.  In
+    strict mode every failed check is named in one ``QualityCheckError``;
     the report is then computed once, before anything is written.
     """
     tables = {"user_interactions": log, "user_metadata": users}
+    unique = {"user_metadata": ["user_id"]}
     present = column_report(spark, tables, required).select(
         "table_name",
         "column_name",
         F.lit("present").alias("check"),
         F.when(F.col("present"), 0).otherwise(1).cast("long").alias("failing"),
     )
-    nulls = null_report(tables, required).select(
-        "table_name", "column_name", F.lit("no_nulls").alias("check"), F.col("null_count").alias("failing")
-    )
-    parts = [present, nulls]
-    if "user_id" in users.columns:
-        parts.append(
-            uniqueness(users, "user_metadata", "user_id").select(
-                "table_name",
-                "column_name",
-                F.lit("unique").alias("check"),
-                (F.col("row_count") - F.col("distinct_values")).alias("failing"),
-            )
-        )
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
+    report = present
+    for name, cols in required.items():
+        report = report.unionByName(_table_checks(tables[name], name, cols, unique.get(name, [])))
     report = report.withColumn("passed", F.col("failing") == 0)
     if strict:
         failed = report.where(~F.col("passed")).collect()
