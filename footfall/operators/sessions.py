@@ -23,8 +23,11 @@ table with one row per hot chunk carries what crosses a chunk boundary
 (the last action's end, the running maximum of ends, the number of
 sessions opened so far), and one join stitches it back.  The result is
 exactly that of a single window per user.  The set of hot users holds at
-most ``rows / split_rows`` entries, which bounds its broadcast.  Rows of
-one user that share a single start second cannot be cut apart.
+most ``rows / split_rows`` entries, which bounds its broadcast.  Identical
+rows of a hot user are collapsed to one row with a count before chunking
+and expanded afterwards in pieces spread over tasks, so a mass of copies
+does not pin one task; distinct rows of one user that share a single
+start second still stay in one chunk.
 """
 
 from __future__ import annotations
@@ -131,8 +134,26 @@ def _previous_whole(x: DataFrame, order: list[Column], gap: int, page: Column) -
 
 
 def _previous_chunked(x: DataFrame, order: list[Column], gap: int, page: Column) -> DataFrame:
-    y = _flag_previous(x, _KEYS, order, gap, page)
-    s = F.col("start_second")
+    """Number collapsed hot rows (multiplicity ``__m``) per chunk, stitched across chunks.
+
+    Returns, per distinct row, what its first copy gets (``__n0``, ``__new0``,
+    ``__pe0``, ``__pp0``) and ``__cn``, whether each further copy opens a
+    session: a copy follows an identical row, so its gap is its own start
+    minus its own end.
+    """
+    w = Window.partitionBy(*_KEYS).orderBy(*order)
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    s, e, pe = F.col("start_second"), F.col("end_second"), F.col("__pe")
+    y = x.withColumns(
+        {"__rn": F.row_number().over(w), "__pe": F.lag("end_second").over(w), "__pp": F.lag(page).over(w)}
+    )
+    local_new = F.coalesce(pe.isNull() | ((s - pe) == 0) | ((s - pe) > gap), F.lit(False))
+    copy_new = F.coalesce(e.isNull() | ((s - e) == 0) | ((s - e) > gap), F.lit(False))
+    y = y.withColumns(
+        {"__lf": F.when(F.col("__rn") == 1, 0).otherwise(local_new.cast("int")), "__cn": copy_new.cast("long")}
+    )
+    y = y.withColumn("__wt", F.col("__lf") + (F.col("__m") - 1) * F.col("__cn"))
+    y = y.withColumn("__lc", F.sum("__wt").over(running))
     wc = _hot_chunk_window()
     chunks = y.groupBy(*_KEYS).agg(
         F.max(F.when(F.col("__rn") == 1, s)).alias("__fs"),
@@ -154,14 +175,27 @@ def _previous_chunked(x: DataFrame, order: list[Column], gap: int, page: Column)
     )
     z = y.join(chunks.select(*_KEYS, "__ff", "__ppe", "__ppp", "__off"), _KEYS)
     first = F.col("__rn") == 1
-    prev_end = F.when(first, F.col("__ppe")).otherwise(F.col("__pe"))
+    return z.withColumns(
+        {
+            "__n0": F.col("__off") + F.col("__ff").cast("long") + F.col("__lc") - F.col("__wt") + F.col("__lf"),
+            "__new0": F.when(first, F.col("__ff")).otherwise(F.col("__lf") == 1),
+            "__pe0": F.when(first, F.col("__ppe")).otherwise(F.col("__pe")),
+            "__pp0": F.when(first, F.col("__ppp")).otherwise(F.col("__pp")),
+        }
+    )
+
+
+def _previous_copies(z: DataFrame, page: Column) -> DataFrame:
+    """Per copy ``__j`` of a collapsed row, the columns of the default rule."""
+    j, s = F.col("__j"), F.col("start_second")
+    prev_end = F.when(j == 0, F.col("__pe0")).otherwise(F.col("end_second"))
     return z.withColumns(
         {
             "previous_end_second": prev_end,
             "gap_seconds": F.when(prev_end.isNull(), F.lit(0).cast("long")).otherwise(s - prev_end),
-            "previous_page": F.when(first, F.col("__ppp")).otherwise(F.col("__pp")),
-            "is_new_session": F.when(first, F.col("__ff")).otherwise(F.col("__lf") == 1),
-            "session_number": (F.col("__off") + F.col("__ff").cast("long") + F.col("__lc")).cast("long"),
+            "previous_page": F.when(j == 0, F.col("__pp0")).otherwise(page),
+            "is_new_session": F.when(j == 0, F.col("__new0")).otherwise(F.col("__cn") == 1),
+            "session_number": (F.col("__n0") + j * F.col("__cn")).cast("long"),
         }
     )
 
@@ -195,11 +229,23 @@ def _merged_whole(x: DataFrame, order: list[Column], gap: int, dur_col: str) ->
 
 
 def _merged_chunked(x: DataFrame, order: list[Column], gap: int, dur_col: str) -> DataFrame:
+    """Number collapsed hot rows under true idle time, per chunk, stitched across chunks.
+
+    A further copy of a row never opens a session unless its start is
+    missing: the first copy's reach is at least its start.
+    """
     x = x.withColumn("__r", _reach(dur_col))
     wc = _hot_chunk_window()
     reach = x.groupBy(*_KEYS).agg(F.max("__r").alias("__cm"))
     reach = reach.withColumn("__pm", F.max("__cm").over(wc.rowsBetween(Window.unboundedPreceding, -1)))
-    y = _flag_merged(x.join(reach.select(*_KEYS, "__pm"), _KEYS), _KEYS, order, gap, F.col("__pm"))
+    w = Window.partitionBy(*_KEYS).orderBy(*order)
+    s = F.col("start_second")
+    y = x.join(reach.select(*_KEYS, "__pm"), _KEYS)
+    y = y.withColumn("__latest", F.greatest(F.col("__pm"), F.max("__r").over(w.rowsBetween(Window.unboundedPreceding, -1))))
+    new = s.isNull() | F.col("__latest").isNull() | ((s - F.col("__latest")) > gap)
+    y = y.withColumns({"__f": new.cast("long"), "__cn": s.isNull().cast("long")})
+    y = y.withColumn("__wt", F.col("__f") + (F.col("__m") - 1) * F.col("__cn"))
+    y = y.withColumn("__lc", F.sum("__wt").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     counts = y.groupBy(*_KEYS).agg(F.max("__lc").alias("__cf"))
     counts = counts.withColumn(
         "__off",
@@ -208,13 +254,50 @@ def _merged_chunked(x: DataFrame, order: list[Column], gap: int, dur_col: str) -
     z = y.join(counts.select(*_KEYS, "__off"), _KEYS)
     return z.withColumns(
         {
-            "latest_end_second": F.col("__latest"),
-            "is_new_session": F.col("__f") == 1,
-            "session_number": (F.col("__off") + F.col("__lc")).cast("long"),
+            "__n0": F.col("__off") + F.col("__lc") - F.col("__wt") + F.col("__f"),
+            "__new0": F.col("__f") == 1,
         }
     )
 
 
+def _merged_copies(z: DataFrame) -> DataFrame:
+    """Per copy ``__j`` of a collapsed row, the columns of the true-idle-time rule."""
+    j = F.col("__j")
+    return z.withColumns(
+        {
+            "latest_end_second": F.when(j == 0, F.col("__latest")).otherwise(F.greatest(F.col("__latest"), F.col("__r"))),
+            "is_new_session": F.when(j == 0, F.col("__new0")).otherwise(F.col("__cn") == 1),
+            "session_number": (F.col("__n0") + j * F.col("__cn")).cast("long"),
+        }
+    )
+
+
+def _collapse(rows: DataFrame) -> DataFrame:
+    """Identical rows as one row with their number of copies ``__m`` (map-side combined)."""
+    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("__m"))
+
+
+def _expand(z: DataFrame, piece: int) -> DataFrame:
+    """One row per copy, numbered ``__j`` from 0.
+
+    Rows with more than ``piece`` copies are first cut into pieces that are
+    spread over tasks by a shuffle, so no task emits more than about
+    ``piece`` copies of one row.
+    """
+    m = F.col("__m")
+    copies = F.sequence(F.lit(0).cast("long"), m - 1)
+    small = z.where(m <= piece).withColumn("__j", F.explode(copies))
+    pieces = F.sequence(F.lit(0).cast("long"), F.floor((m - 1) / piece).cast("long"))
+    big = (
+        z.where(m > piece)
+        .withColumn("__p", F.explode(pieces))
+        .repartition("__uk", "__p")
+        .withColumn("__j", F.explode(F.sequence(F.col("__p") * piece, F.least(m, (F.col("__p") + 1) * piece) - 1)))
+        .drop("__p")
+    )
+    return small.unionByName(big)
+
+
 def _sessionize(
     log: DataFrame,
     rule: str,
@@ -236,9 +319,12 @@ def _sessionize(
     With ``split_rows`` set, one small job counts rows per user first.
     When no user exceeds ``split_rows`` the plan is a single window pass
     over a hash partitioning on the user; otherwise the rows of the hot
-    users take the chunked path and are unioned with the rest.  When the
-    session has a checkpoint folder, the hot users' rows are checkpointed
-    there once before chunking.
+    users take the chunked path and are unioned with the rest: their
+    identical rows are collapsed to one row with a count (so a mass of
+    copies does not pin one chunk), numbered with weighted running counts
+    and expanded back to one row per copy.  When the session has a
+    checkpoint folder, the hot rows are checkpointed there before and after
+    numbering.
     ``split_rows=None`` skips the count and keeps every user whole.
     """
     if rule not in RULES:
@@ -261,27 +347,42 @@ def _sessionize(
     else:
         extra = ["latest_end_second"]
 
-    def number(rows: DataFrame, chunked: bool) -> DataFrame:
+    def number(rows: DataFrame) -> DataFrame:
+        if rule == "previous":
+            return _previous_whole(rows, order, gap_seconds, page)
+        return _merged_whole(rows, order, gap_seconds, dur_col)
+
+    def number_hot(rows: DataFrame) -> DataFrame:
+        if rule == "previous":
+            return _previous_chunked(rows, order, gap_seconds, page)
+        return _merged_chunked(rows, order, gap_seconds, dur_col)
+
+    def copies(rows: DataFrame) -> DataFrame:
         if rule == "previous":
-            step = _previous_chunked if chunked else _previous_whole
-            return step(rows, order, gap_seconds, page)
-        step = _merged_chunked if chunked else _merged_whole
-        return step(rows, order, gap_seconds, dur_col)
+            return _previous_copies(rows, page)
+        return _merged_copies(rows)
 
     keep = base_cols + ["start_time", "start_second", "end_second"] + extra + ["is_new_session", "session_number", "__un", "__uk"]
 
     if hot is None:
-        return number(spans_of(keyed), chunked=False).select(*keep), False
+        return number(spans_of(keyed)).select(*keep), False
     hot_keys = F.broadcast(hot)
     cold_rows = keyed.join(hot_keys.select(*_USER_KEYS), _USER_KEYS, "left_anti")
-    hot_rows = spans_of(keyed.join(hot_keys.select(*_USER_KEYS), _USER_KEYS, "left_semi"))
-    cold = number(spans_of(cold_rows), chunked=False).select(*keep)
-    chunked_rows = _with_chunks(hot_rows, hot, split_rows, dur_col)
-    if log.sparkSession.sparkContext.getCheckpointDir():
+    cold = number(spans_of(cold_rows)).select(*keep)
+    # Hot users: identical rows are collapsed with their number of copies,
+    # cut into time chunks, numbered per chunk and stitched, then expanded
+    # back to one row per copy.
+    hot_rows = _collapse(keyed.join(hot_keys.select(*_USER_KEYS), _USER_KEYS, "left_semi"))
+    chunked_rows = _with_chunks(spans_of(hot_rows), hot, split_rows, dur_col)
+    checkpointing = bool(log.sparkSession.sparkContext.getCheckpointDir())
+    if checkpointing:
         # The hot rows feed both the per-chunk table and the rows it is joined
         # back to; a reliable checkpoint in the shared folder computes them once.
         chunked_rows = chunked_rows.checkpoint(eager=True)
-    split = number(chunked_rows, chunked=True).select(*keep)
+    numbered = number_hot(chunked_rows)
+    if checkpointing:
+        numbered = numbered.checkpoint(eager=True)
+    split = copies(_expand(numbered, split_rows)).select(*keep)
     return cold.unionByName(split), True
 
 
