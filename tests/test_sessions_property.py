@@ -48,21 +48,21 @@ def _brute_force(rows, rule):
     out = []
     for user in {r[0] for r in rows}:
         mine = sorted((r for r in rows if r[0] == user), key=_key)
-        number, prev_end, latest, shown = 0, "absent", None, None
+        number, prev_end, latest, shown, prev_page = 0, "absent", None, None, None
         for r in mine:
             s = _seconds(r[1])
             e = None if s is None or r[4] is None else s + int(r[4] / 1000)
             if rule == "previous":
                 new = prev_end == "absent" or prev_end is None or (s is not None and (s - prev_end == 0 or s - prev_end > 1200))
-                shown = None if prev_end == "absent" else prev_end
-                prev_end = e
+                shown = (None if prev_end == "absent" else prev_end, prev_page)
+                prev_end, prev_page = e, r[3]
             else:
                 new = s is None or latest is None or s - latest > 1200
                 if s is not None:
                     reach = s + max(r[4] or 0, 0) // 1000
                     latest = reach if latest is None else max(latest, reach)
             number += 1 if new else 0
-            out.append(r + (number, new) + ((shown,) if rule == "previous" else ()))
+            out.append(r + (number, new) + (shown if rule == "previous" else ()))
     return sorted(out, key=repr)
 
 
@@ -74,7 +74,9 @@ def test_matches_brute_force(spark, seed, rule):
     log = spark.createDataFrame(rows, SCHEMA)
     expected = _brute_force(rows, rule)
     for split_rows in (None, 5):
-        extra = ["session_number", "is_new_session"] + (["previous_end_second"] if rule == "previous" else [])
+        extra = ["session_number", "is_new_session"]
+        if rule == "previous":
+            extra += ["previous_end_second", "previous_page"]
         got = S.sessionized(log, rule, split_rows=split_rows).select(*log.columns, *extra).collect()
         assert sorted((tuple(r) for r in got), key=repr) == expected, split_rows
 
@@ -89,6 +91,8 @@ def test_many_identical_copies_match_brute_force(spark, seed, rule):
     log = spark.createDataFrame(rows, SCHEMA)
     expected = _brute_force(rows, rule)
     for split_rows in (None, 3):
-        extra = ["session_number", "is_new_session"] + (["previous_end_second"] if rule == "previous" else [])
+        extra = ["session_number", "is_new_session"]
+        if rule == "previous":
+            extra += ["previous_end_second", "previous_page"]
         got = S.sessionized(log, rule, split_rows=split_rows).select(*log.columns, *extra).collect()
         assert sorted((tuple(r) for r in got), key=repr) == expected, split_rows
