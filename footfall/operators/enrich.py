@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.operators.common import unique_name
+from footfall.operators.common import PARSED_LOG_SQL, unique_name
 
 STRATEGIES = ("auto", "broadcast", "salted")
 DEFAULT_BROADCAST_MAX_ROWS = 5_000_000
@@ -185,3 +185,12 @@ FROM (
   FROM user_interactions WHERE page_id IS NOT NULL GROUP BY page_id
 )
 QUALIFY rank <= 100"""
+
+ENRICHED_LOG_BY_DATE_SQL = (
+    "WITH "
+    + PARSED_LOG_SQL
+    + """
+SELECT l.user_id, l."timestamp", l.action_type, l.page_id, l.duration_ms, l.app_version, l.ingest_time,
+       m.join_date, m.country, m.device_type, m.subscription_type, CAST(l.start_time AS DATE) AS activity_date
+FROM parsed l JOIN user_metadata m ON l.user_id = m.user_id"""
+)
