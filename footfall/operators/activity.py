@@ -198,18 +198,23 @@ def app_version_adoption(log: DataFrame, user_col: str = "user_id", ts_col: str
 
 
 def new_users_daily(log: DataFrame, user_col: str = "user_id", ts_col: str = "timestamp") -> DataFrame:
-    """Users first seen on each day against all users active that day."""
+    """Users first seen on each day against all users active that day.
+
+    One pass: a per-user window over distinct (user, day) pairs, which holds
+    at most one row per calendar day for any user, marks each user's first
+    day; one aggregate per day then counts actives and newcomers.
+    """
     pairs = active_pairs(log, user_col, ts_col)
-    first = pairs.groupBy("user_id").agg(F.min("activity_date").alias("d"))
-    new = first.groupBy("d").agg(F.count(F.lit(1)).alias("new_users"))
-    active = pairs.groupBy("activity_date").agg(F.count(F.lit(1)).alias("active_users"))
+    first = F.col("activity_date") == F.min("activity_date").over(Window.partitionBy("user_id"))
     return (
-        active.join(new, active["activity_date"] == new["d"], "left")
+        pairs.withColumn("_new", first.cast("long"))
+        .groupBy("activity_date")
+        .agg(F.sum("_new").alias("new_users"), F.count(F.lit(1)).alias("active_users"))
         .select(
             "activity_date",
-            F.coalesce("new_users", F.lit(0)).cast("long").alias("new_users"),
+            "new_users",
             "active_users",
-            (F.col("active_users") - F.coalesce("new_users", F.lit(0))).cast("long").alias("returning_users"),
+            (F.col("active_users") - F.col("new_users")).alias("returning_users"),
         )
     )
 
