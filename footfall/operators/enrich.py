@@ -33,16 +33,25 @@ def _attributes(log: DataFrame, users: DataFrame, key: str) -> list[str]:
     return [c for c in users.columns if c != key]
 
 
-def hot_keys(log: DataFrame, share: float, key: str = "user_id") -> DataFrame:
-    """Non-NULL keys holding at least ``share`` of the log's rows; at most ``1 / share`` keys."""
-    total = log.select(F.count(F.lit(1))).scalar()
-    return (
+def hot_keys(log: DataFrame, share: float, key: str = "user_id") -> list:
+    """Non-NULL keys holding at least ``share`` of the log's rows.
+
+    At most ``1 / share`` keys can qualify, so the list is small and
+    bounded whatever the log's size; it costs one count and one partial
+    aggregate over the key column.
+    """
+    if not 0 < share <= 1:
+        raise ValueError("share must be in (0, 1]")
+    threshold = share * log.count()
+    rows = (
         log.where(F.col(key).isNotNull())
         .groupBy(F.col(key).alias("__hot"))
         .agg(F.count(F.lit(1)).alias("__n"))
-        .where(F.col("__n") >= total * share)
+        .where(F.col("__n") >= threshold)
         .select("__hot")
+        .collect()
     )
+    return [r[0] for r in rows]
 
 
 def enrich_salted(
@@ -57,8 +66,8 @@ def enrich_salted(
     With ``hot_share=None`` every key is salted and the whole extract is
     replicated ``buckets`` times.  With a share, one pass over the key column
     finds the keys holding at least that share of the log (at most
-    ``1 / hot_share`` of them, so their list is broadcast); only their rows
-    are salted and only their extract rows replicated, and every other key
+    ``1 / hot_share`` of them, a small literal list); only their rows are
+    salted and only their extract rows replicated, and every other key
     joins with salt 0.
     """
     if buckets < 1:
@@ -72,16 +81,11 @@ def enrich_salted(
         left = log.withColumn(salt, spread)
         right = users.select(F.col(key).alias(right_key), *attrs, F.explode(all_salts).alias(salt))
     else:
-        hot = F.broadcast(hot_keys(log, hot_share, key))
-        left = (
-            log.join(hot, log[key] == hot["__hot"], "left")
-            .select(*[log[c] for c in log.columns], F.when(F.col("__hot").isNotNull(), spread).otherwise(F.lit(0)).cast("long").alias(salt))
-        )
-        salts = F.when(F.col("__hot").isNotNull(), all_salts).otherwise(F.array(F.lit(0).cast("long")))
-        right = (
-            users.join(hot, users[key] == hot["__hot"], "left")
-            .select(F.col(key).alias(right_key), *attrs, F.explode(salts).alias(salt))
-        )
+        hot = hot_keys(log, hot_share, key)
+        is_hot = F.col(key).isin(hot) if hot else F.lit(False)
+        left = log.withColumn(salt, F.when(is_hot, spread).otherwise(F.lit(0)).cast("long"))
+        salts = F.when(is_hot, all_salts).otherwise(F.array(F.lit(0).cast("long")))
+        right = users.select(F.col(key).alias(right_key), *attrs, F.explode(salts).alias(salt))
     right = right.hint("shuffle_hash")
     joined = left.join(right, (left[key] == right[right_key]) & (left[salt] == right[salt]), "inner")
     return joined.select(*[left[c] for c in log.columns], *[right[c] for c in attrs])
