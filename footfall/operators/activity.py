@@ -123,18 +123,24 @@ def rolling_active_users(
 
 
 def dau_mau_stickiness(log: DataFrame, user_col: str = "user_id", ts_col: str = "timestamp") -> DataFrame:
-    """Daily actives over the actives of the same calendar month."""
-    pairs = active_pairs(log, user_col, ts_col)
-    dau = pairs.groupBy("activity_date").agg(F.count(F.lit(1)).alias("dau"))
-    mau = (
-        pairs.select("user_id", month_start(F.col("activity_date")).alias("m"))
-        .distinct()
-        .groupBy("m")
-        .agg(F.count(F.lit(1)).alias("mau"))
+    """Daily actives over the actives of the same calendar month, in one pass over the log.
+
+    A window per (user, month) over distinct (user, day) pairs, at most 31
+    rows each, marks a user's first active day of the month; one aggregate
+    per day gives the day's actives and those first days, and a window per
+    month over the daily rows (at most 31) sums the first days into the
+    month's actives.
+    """
+    pairs = active_pairs(log, user_col, ts_col).withColumn("_m", month_start(F.col("activity_date")))
+    first = F.col("activity_date") == F.min("activity_date").over(Window.partitionBy("user_id", "_m"))
+    daily = (
+        pairs.withColumn("_first", first.cast("long"))
+        .groupBy("activity_date", "_m")
+        .agg(F.count(F.lit(1)).alias("dau"), F.sum("_first").alias("_firsts"))
     )
-    return (
-        dau.join(mau, month_start(dau["activity_date"]) == mau["m"])
-        .select("activity_date", "dau", "mau", (F.col("dau") / F.col("mau")).alias("stickiness"))
+    mau = F.sum("_firsts").over(Window.partitionBy("_m"))
+    return daily.select("activity_date", "dau", mau.alias("mau")).withColumn(
+        "stickiness", F.col("dau") / F.col("mau")
     )
 
 
