@@ -10,6 +10,7 @@ returned rows are exactly what was written.
 from __future__ import annotations
 
 import datetime as _dt
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,8 +51,15 @@ def _resend(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, RESEND))
 
 
-def _publish(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    path = output_path(spark, name)
+def _out(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Output folder of a job over one input folder; a rerun over the same inputs replaces it."""
+    base = data_dir.rstrip("/")
+    tag = f"{base.rsplit('/', 1)[-1]}-{zlib.crc32(base.encode()):08x}"
+    return output_path(spark, f"{tag}/{name}")
+
+
+def _publish(spark: SparkSession, df: DataFrame, data_dir: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    path = _out(spark, data_dir, name)
     write_parquet(df, path, partition_by=partition_by)
     return spark.read.parquet(path)
 
@@ -61,12 +69,12 @@ def _publish(spark: SparkSession, df: DataFrame, name: str, partition_by: list[s
 
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct users per day with run-time stamps, published as Parquet."""
-    return _publish(spark, A.daily_active_users(_log(spark, data_dir)), "daily_active_users")
+    return _publish(spark, A.daily_active_users(_log(spark, data_dir)), data_dir, "daily_active_users")
 
 
 def monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct users per calendar month with run-time stamps, published as Parquet."""
-    return _publish(spark, A.monthly_active_users(_log(spark, data_dir)), "monthly_active_users")
+    return _publish(spark, A.monthly_active_users(_log(spark, data_dir)), data_dir, "monthly_active_users")
 
 
 def weekly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +133,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_rows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that arrived over two days late, written aside; returns them with their lag."""
     _, late = R.split_late_rows(_log(spark, data_dir))
-    return _publish(spark, late, "late_rows_quarantine")
+    return _publish(spark, late, data_dir, "late_rows_quarantine")
 
 
 # --- approximate ------------------------------------------------------------------
@@ -160,13 +168,13 @@ def _sorted_report(df: DataFrame) -> DataFrame:
 
 def session_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session report under the default rule, published as Parquet, sorted by user."""
-    out = _publish(spark, S.session_report(_log(spark, data_dir), "previous"), "session_report")
+    out = _publish(spark, S.session_report(_log(spark, data_dir), "previous"), data_dir, "session_report")
     return _sorted_report(out)
 
 
 def session_report_merged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session report with sessions split by true idle time, published as Parquet."""
-    out = _publish(spark, S.session_report(_log(spark, data_dir), "merged"), "session_report_merged")
+    out = _publish(spark, S.session_report(_log(spark, data_dir), "merged"), data_dir, "session_report_merged")
     return _sorted_report(out)
 
 
@@ -230,7 +238,7 @@ def subscription_tier_classifier(spark: SparkSession, data_dir: str) -> DataFram
 def enrich_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log joined to user attributes, published as Parquet."""
     joined = E.enrich(_log(spark, data_dir), _users(spark, data_dir), strategy="auto")
-    return _publish(spark, joined, "enrich_interactions")
+    return _publish(spark, joined, data_dir, "enrich_interactions")
 
 
 def enrich_broadcast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,13 +253,13 @@ def enrich_interactions_salted(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log rows without a user extract row, written beside the enriched log."""
     out = E.unmatched_interactions(_log(spark, data_dir), _users(spark, data_dir))
-    return _publish(spark, out, "unmatched_interactions")
+    return _publish(spark, out, data_dir, "unmatched_interactions")
 
 
 def enriched_log_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched log written partitioned by action date; returns the folder read back."""
     joined = E.enrich(_log(spark, data_dir), _users(spark, data_dir)).withColumn("activity_date", start_date("timestamp"))
-    return _publish(spark, joined, "enriched_log_by_date", partition_by=["activity_date"])
+    return _publish(spark, joined, data_dir, "enriched_log_by_date", partition_by=["activity_date"])
 
 
 def key_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,7 +295,7 @@ def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the user extract twice to one folder; the second write replaces the first, so rows are not doubled."""
     users = _users(spark, data_dir)
-    path = output_path(spark, "parquet_sink")
+    path = _out(spark, data_dir, "parquet_sink")
     write_parquet(users, path)
     write_parquet(users, path)
     return spark.read.parquet(path)
@@ -296,7 +304,7 @@ def parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the log as CSV twice (the second replaces the first) and read it back typed."""
     log = _log(spark, data_dir)
-    path = output_path(spark, "csv_sink")
+    path = _out(spark, data_dir, "csv_sink")
     write_csv(log, path)
     write_csv(log, path)
     return read_csv(spark, path, INTERACTIONS_SCHEMA)
@@ -327,7 +335,7 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combined quality report, written with the run."""
     t = _inputs(spark, data_dir)
-    return _publish(spark, Q.quality_report(spark, t[LOG], t[USERS]), "quality_report")
+    return _publish(spark, Q.quality_report(spark, t[LOG], t[USERS]), data_dir, "quality_report")
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -341,8 +349,8 @@ def table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def invalid_timestamp_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows with a missing or unreadable start, written aside; clean rows written too."""
     clean, quarantined = R.split_invalid_timestamps(_log(spark, data_dir))
-    write_parquet(clean, output_path(spark, "interactions_clean"))
-    return _publish(spark, quarantined, "interactions_quarantine")
+    write_parquet(clean, _out(spark, data_dir, "interactions_clean"))
+    return _publish(spark, quarantined, data_dir, "interactions_quarantine")
 
 
 def duplicate_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -351,7 +359,7 @@ def duplicate_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per distinct action with its first arrival, written as the de-duplicated log."""
-    return _publish(spark, R.dedupe_interactions(_log(spark, data_dir)), "interactions_deduplicated")
+    return _publish(spark, R.dedupe_interactions(_log(spark, data_dir)), data_dir, "interactions_deduplicated")
 
 
 def duplicate_metadata_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -363,7 +371,7 @@ def duplicate_metadata_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_redelivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log, apply the re-sent week as one commit, and read the merged log."""
-    path = output_path(spark, "stored_log")
+    path = _out(spark, data_dir, "stored_log")
     I.store_log(_log(spark, data_dir), path)
     I.apply_resend(_resend(spark, data_dir), path, R.RESEND_WINDOW)
     return I.read_stored_log(spark, path)
@@ -371,8 +379,8 @@ def merge_redelivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_dau_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log and its daily actives, merge the re-send, and rewrite only the touched days."""
-    log_path = output_path(spark, "stored_log_for_refresh")
-    dau_path = output_path(spark, "stored_daily_active_users")
+    log_path = _out(spark, data_dir, "stored_log_for_refresh")
+    dau_path = _out(spark, data_dir, "stored_daily_active_users")
     log = _log(spark, data_dir)
     I.store_log(log, log_path)
     I.store_daily_active_users(log, dau_path)
@@ -383,7 +391,7 @@ def incremental_dau_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_last_seen_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the log, then the re-send, into a fresh per-user last-seen table."""
-    path = f"{output_path(spark, 'user_last_seen')}/{_dt.datetime.now(_dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}"
+    path = f"{_out(spark, data_dir, 'user_last_seen')}/{_dt.datetime.now(_dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}"
     I.upsert_last_seen(spark, path, _log(spark, data_dir))
     I.upsert_last_seen(spark, path, _resend(spark, data_dir))
     return read_latest(spark, path)
@@ -398,5 +406,5 @@ def activity_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         table_path(data_dir, LOG),
         table_path(data_dir, USERS),
-        output_path(spark, "activity_batch_run"),
+        _out(spark, data_dir, "activity_batch_run"),
     )
