@@ -75,6 +75,8 @@ def enrich_salted(
     salt = unique_name("salt", set(log.columns) | set(users.columns))
     right_key = unique_name(f"{key}_r", set(log.columns) | set(users.columns) | {salt})
     attrs = _attributes(log, users, key)
+    # Row ids depend only on the task's input split and row position, so a
+    # retried task reproduces the same salts.
     spread = F.pmod(F.monotonically_increasing_id(), F.lit(buckets))
     all_salts = F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))
     if hot_share is None:
