@@ -12,11 +12,12 @@ from footfall.sources.files import (
     write_csv,
     write_parquet,
 )
-from footfall.sources.typed import interactions_typed, metadata_typed
+from footfall.sources.typed import as_text_times, interactions_typed, metadata_typed
 
 __all__ = [
     "INTERACTION_COLUMNS",
     "INTERACTIONS_SCHEMA",
+    "as_text_times",
     "METADATA_COLUMNS",
     "METADATA_SCHEMA",
     "interactions_typed",

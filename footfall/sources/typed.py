@@ -4,10 +4,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from footfall.functions.time import parse_wall_date, parse_wall_time
 
 
+def as_text_times(log: DataFrame, ts_col: str = "timestamp") -> DataFrame:
+    """Give a log whose start column arrived typed the text form every job reads.
+
+    TIMESTAMP_NTZ keeps its wall time; TIMESTAMP is read as the wall time of
+    the session zone; DATE becomes midnight; fractions of a second are cut,
+    as the text form has whole seconds.  A text column is left unchanged.
+    Casting to text (not ``date_format``) keeps TIMESTAMP_NTZ free of the
+    session zone.
+    """
+    kind = log.schema[ts_col].dataType
+    if isinstance(kind, T.StringType):
+        return log
+    if isinstance(kind, T.DateType):
+        text = F.concat(F.col(ts_col).cast("string"), F.lit(" 00:00:00"))
+    elif isinstance(kind, (T.TimestampNTZType, T.TimestampType)):
+        text = F.substring(F.col(ts_col).cast("string"), 1, 19)
+    else:
+        raise TypeError(f"{ts_col} must be text, a timestamp or a date, not {kind.simpleString()}")
+    return log.withColumn(ts_col, text)
+
+
 def interactions_typed(log: DataFrame, ts_col: str = "timestamp") -> DataFrame:
     """Replace the start text by ``start_time`` (TIMESTAMP_NTZ) and ``start_valid``.
 

@@ -158,3 +158,17 @@ def test_wall_time_parsing_matches_a_strict_reference_on_random_text(spark):
     got = {r.i: r.p for r in df.select("i", parse_wall_time("t").alias("p")).collect()}
     assert all(got[i] == _python_parse(t) for i, t in enumerate(texts))
     assert sum(v is not None for v in got.values()) > 300
+
+
+def test_typed_start_columns_become_text(spark):
+    from footfall.sources.typed import as_text_times
+
+    # Made-up rows with the start already typed, one inside a DST gap.
+    df = spark.createDataFrame(
+        [("u1", dt.datetime(2023, 3, 12, 2, 30, 0, 500000)), ("u2", None)], "user_id string, ts timestamp_ntz"
+    )
+    out = as_text_times(df, "ts")
+    assert dict((r.user_id, r.ts) for r in out.collect()) == {"u1": "2023-03-12 02:30:00", "u2": None}
+    days = spark.createDataFrame([(dt.date(2023, 1, 2),)], "d date")
+    assert as_text_times(days, "d").first().d == "2023-01-02 00:00:00"
+    assert as_text_times(out, "ts").collect() == out.collect()
