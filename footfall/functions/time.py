@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Layout of the start text, in Spark datetime pattern letters.
 WALL_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 _WALL_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
