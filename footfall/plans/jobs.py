@@ -13,7 +13,6 @@ import datetime as _dt
 import zlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from footfall.operators import activity as A
 from footfall.operators import enrich as E
@@ -162,20 +161,19 @@ def session_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- sessions ---------------------------------------------------------------------
 
 
-def _sorted_report(df: DataFrame) -> DataFrame:
-    return df.orderBy(F.col("user_id").asc_nulls_first(), F.length("session_id"), "session_id")
-
-
 def session_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The session report under the default rule, published as Parquet, sorted by user."""
-    out = _publish(spark, S.session_report(_log(spark, data_dir), "previous"), data_dir, "session_report")
-    return _sorted_report(out)
+    """The session report under the default rule, published as Parquet.
+
+    The report is sorted by user before it is written, so the published
+    files hold the rows in user order; the table read back is returned
+    without sorting it a second time.
+    """
+    return _publish(spark, S.session_report(_log(spark, data_dir), "previous"), data_dir, "session_report")
 
 
 def session_report_merged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The session report with sessions split by true idle time, published as Parquet."""
-    out = _publish(spark, S.session_report(_log(spark, data_dir), "merged"), data_dir, "session_report_merged")
-    return _sorted_report(out)
+    """The session report with sessions split by true idle time, published as Parquet in user order."""
+    return _publish(spark, S.session_report(_log(spark, data_dir), "merged"), data_dir, "session_report_merged")
 
 
 def action_end_time(spark: SparkSession, data_dir: str) -> DataFrame:
