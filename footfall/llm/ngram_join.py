@@ -24,7 +24,8 @@ from footfall.llm.graph import components
 from footfall.llm.words import mixed, packed, shingle_sets, unpacked
 
 _SEGMENTS = "fragment int, ids binary, sizes binary, counts binary, codes binary"
-_SHARED = "id long, size long, codes binary, ranks binary"
+_SHARED = "bucket int, ids binary, sizes binary, counts binary, codes binary, ranks binary"
+_SETS = "id long, size long, whole boolean, key long, codes binary, prefix array<long>"
 _FLUSH = 2_000_000
 #: Columns of the overlap matrix that are filled and multiplied at a time.
 _WIDTH = 4096
@@ -74,50 +75,87 @@ def _segments(width: int, fragments: int):
     return cut
 
 
-def _shared(table: pa.Table) -> pa.Table:
-    """Of one fragment: each document's shingles that other documents hold too, with their rarity."""
-    ids, _ = unpacked(table["ids"], np.int64)
-    sizes, _ = unpacked(table["sizes"], np.int64)
-    counts, _ = unpacked(table["counts"], np.int32)
-    codes, _ = unpacked(table["codes"], np.uint64)
-    order = np.argsort(codes, kind="stable")
-    new = np.ones(len(codes), bool)
-    new[1:] = codes[order][1:] != codes[order][:-1]
-    group = np.cumsum(new) - 1
-    holders = np.empty(len(codes), np.int64)
-    holders[order] = np.bincount(group, minlength=1)[group]
-    keep = holders > 1
-    owner = np.repeat(np.arange(len(ids)), counts)
-    left = np.bincount(owner[keep], minlength=len(ids))
-    rank = np.log2(np.maximum(holders[keep], 1)).astype(np.uint8)
-    said = (left > 0) | (sizes > 0)
-    columns = [pa.array(ids[said]), pa.array(sizes[said]), packed(codes[keep], left[said]), packed(rank, left[said])]
-    return pa.Table.from_arrays(columns, ["id", "size", "codes", "ranks"])
-
-
-def _prefixed(percent: int):
-    """Order a document's shared shingles rarest first; its prefix must meet that of any partner."""
-
-    def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for i, size, segments in zip(*(batch.column(k).to_pylist() for k in range(3))):
-                codes = np.frombuffer(b"".join(s["codes"] for s in segments), np.uint64)
-                ranks = np.frombuffer(b"".join(s["ranks"] for s in segments), np.uint8)
-                codes, at = np.unique(codes, return_index=True)
-                codes = codes[np.argsort(ranks[at], kind="stable")]
-                size = max(size, len(codes))
-                need = -(-percent * size // 100)
-                # Shingles of one document come first in the order; only the rest of the prefix can match.
-                prefix = codes[: max(0, len(codes) - need + 1)]
-                whole = len(codes) == size
-                key = int(mixed(np.bitwise_xor.reduce(mixed(codes ^ np.uint64(size)), keepdims=True))[0]) if whole else i
-                rows.append((i, size, whole, np.uint64(key % 2**64).astype(np.int64).item(), codes.tobytes(), prefix.view(np.int64)))
-            columns = list(zip(*rows)) if rows else [[]] * 6
-            types = [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.binary(), pa.list_(pa.int64())]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["id", "size", "whole", "key", "codes", "prefix"])
-
-    return order
+def _shared(buckets: int):
+    """Of one fragment: each document's shingles that other documents hold too, with their rarity.
+
+    A row packs what goes back to one bucket of documents. Each document is
+    named at least once, with its set's size.
+    """
+
+    def share(table: pa.Table) -> pa.Table:
+        ids, _ = unpacked(table["ids"], np.int64)
+        sizes, _ = unpacked(table["sizes"], np.int64)
+        counts, _ = unpacked(table["counts"], np.int32)
+        codes, _ = unpacked(table["codes"], np.uint64)
+        order = np.argsort(codes, kind="stable")
+        new = np.ones(len(codes), bool)
+        new[1:] = codes[order][1:] != codes[order][:-1]
+        group = np.cumsum(new) - 1
+        holders = np.empty(len(codes), np.int64)
+        holders[order] = np.bincount(group, minlength=1)[group]
+        keep = holders > 1
+        owner = np.repeat(np.arange(len(ids)), counts)[keep]
+        left = np.bincount(owner, minlength=len(ids))
+        bucket = (mixed(ids.astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+        said = np.flatnonzero((left > 0) | (sizes > 0))
+        said = said[np.argsort(bucket[said], kind="stable")]
+        moved = np.argsort(bucket[owner], kind="stable")
+        rows, values = np.bincount(bucket[said], minlength=buckets), np.bincount(bucket[owner], minlength=buckets)
+        columns = [
+            pa.array(np.arange(buckets, dtype=np.int32)),
+            packed(ids[said], rows),
+            packed(sizes[said], rows),
+            packed(left[said].astype(np.int32), rows),
+            packed(codes[keep][moved], values),
+            packed(np.log2(holders[keep][moved]).astype(np.uint8), values),
+        ]
+        return pa.Table.from_arrays(columns, ["bucket", "ids", "sizes", "counts", "codes", "ranks"])
+
+    return share
+
+
+def _gathered(percent: int):
+    """Of one bucket: each document's size and, if enough of its set is shared, the shared part.
+
+    Shared shingles come rarest first. Counting the unshared ones before them,
+    any partner must hold one of the first size - overlap + 1, the prefix.
+    """
+
+    def gather(table: pa.Table) -> pa.Table:
+        segment_ids, _ = unpacked(table["ids"], np.int64)
+        ids, place = np.unique(segment_ids, return_inverse=True)
+        size = np.zeros(len(ids), np.int64)
+        np.maximum.at(size, place, unpacked(table["sizes"], np.int64)[0] - 1)
+        owner = np.repeat(place, unpacked(table["counts"], np.int32)[0])
+        able = 100 * np.bincount(owner, minlength=len(ids)) >= np.maximum(percent * size, 1)
+        keep = able[owner]
+        owner, codes, ranks = owner[keep], unpacked(table["codes"], np.uint64)[0][keep], unpacked(table["ranks"], np.uint8)[0][keep]
+        order = np.lexsort((codes, ranks, owner))
+        owner, codes = owner[order], codes[order]
+        new = np.ones(len(codes), bool)
+        new[1:] = (codes[1:] != codes[:-1]) | (owner[1:] != owner[:-1])
+        owner, codes = owner[new], codes[new]
+        counts = np.bincount(owner, minlength=len(ids))
+        begin = np.cumsum(counts) - counts
+        whole = able & (counts == size)
+        key = ids.copy()
+        if len(codes):
+            sums = np.bitwise_xor.reduceat(mixed(codes ^ size[owner].astype(np.uint64)), begin[counts > 0])
+            key[counts > 0] = np.where(whole[counts > 0], sums.view(np.int64), key[counts > 0])
+        prefix = np.clip(counts + percent * size // -100 + 1, 0, counts)
+        first = np.arange(len(codes)) - begin[owner] < prefix[owner]
+        offsets = np.concatenate([[0], np.cumsum(prefix)]).astype(np.int32)
+        columns = [
+            pa.array(ids),
+            pa.array(size),
+            pa.array(whole, mask=~able),
+            pa.array(key),
+            packed(codes, counts),
+            pa.ListArray.from_arrays(pa.array(offsets), pa.array(codes[first].view(np.int64))),
+        ]
+        return pa.Table.from_arrays(columns, ["id", "size", "whole", "key", "codes", "prefix"])
+
+    return gather
 
 
 def _linked(percent: int):
@@ -169,7 +207,7 @@ def similar_groups(
     alone. Ids are whole numbers; rows without one are left out, and rows that
     repeat an id and its text count once. Other columns are ignored.
 
-    fragments: cuts of the shingle order, the session's shuffle partitions by
+    fragments: cuts of the shingle order and buckets of documents, the session's shuffle partitions by
     default. block: documents of a cluster that are compared at a time; larger
     clusters are compared block against block in separate tasks, each of which
     returns one link per document at most.
@@ -178,32 +216,24 @@ def similar_groups(
     fragments = fragments or int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     segments = texts.mapInArrow(_segments(width, fragments), _SEGMENTS)
-    shared = segments.groupBy("fragment").applyInArrow(_shared, _SHARED)
-    sums = shared.groupBy("id").agg(
-        F.max("size").alias("size"),
-        F.sum(F.length("ranks")).alias("n"),
-        F.collect_list(F.when(F.length("ranks") > 0, F.struct("codes", "ranks"))).alias("segments"),
-    )
-    enough = F.col("n") * 100 >= F.lit(percent) * (F.col("size") - 1)
-    sums = sums.select("id", (F.col("size") - 1).alias("size"), F.when(enough & (F.col("n") > 0), F.col("segments")).alias("segments"))
-    sums = saved(sums, "shingles")
+    shared = segments.groupBy("fragment").applyInArrow(_shared(fragments), _SHARED)
+    sets = saved(shared.groupBy("bucket").applyInArrow(_gathered(percent), _SETS), "shingles")
 
-    kinds = "id long, size long, whole boolean, key long, codes binary, prefix array<long>"
-    able = saved(sums.where("segments is not null").select("id", "size", "segments").mapInArrow(_prefixed(percent), kinds), "able")
+    able = sets.where("whole is not null")
     classes = saved(able.groupBy("whole", "key").agg(F.min("id").alias("class")), "classes")
-    sets = able.join(classes.select(F.col("class").alias("id")), "id", "left_semi")
+    heads = able.join(classes.select(F.col("class").alias("id")), "id", "left_semi")
 
     # Partners' sizes differ by the similarity at most, so they meet in one of two neighbouring size steps.
     step = F.floor(F.log(F.col("size").cast("double")) / F.log(F.lit(100.0 / percent * 1.0001)))
-    marks = sets.select("id", F.explode("prefix").alias("code"), F.array(step, step + 1).alias("steps"))
+    marks = heads.select("id", F.explode("prefix").alias("code"), F.array(step, step + 1).alias("steps"))
     marks = marks.select("id", "code", F.explode("steps").alias("step"))
     salted = marks.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(64)))
     near = salted.withColumn("least", F.min("id").over(Window.partitionBy("code", "step", "salt")))
-    heads = near.where("id = least").withColumn("head", F.min("id").over(Window.partitionBy("code", "step")))
-    able_links = near.select(F.col("id").alias("src"), F.col("least").alias("dst")).union(heads.select("id", "head")).where("src <> dst")
+    firsts = near.where("id = least").withColumn("head", F.min("id").over(Window.partitionBy("code", "step")))
+    able_links = near.select(F.col("id").alias("src"), F.col("least").alias("dst")).union(firsts.select("id", "head")).where("src <> dst")
     clusters = components(able_links.distinct())
 
-    members = sets.select("id", "size", "codes").join(clusters.withColumnRenamed("node", "id"), "id")
+    members = heads.select("id", "size", "codes").join(clusters.withColumnRenamed("node", "id"), "id")
     blocks = clusters.groupBy("component").agg(F.ceil(F.count("*") / F.lit(block)).alias("blocks"))
     members = members.join(blocks, "component").withColumn("mine", F.pmod(F.xxhash64("id"), F.col("blocks")))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
@@ -215,6 +245,6 @@ def similar_groups(
 
     classes = classes.join(found.select(F.col("node").alias("class"), "component"), "class", "left")
     joined = able.select("id", "whole", "key").join(classes, ["whole", "key"]).select("id", F.coalesce("component", "class").alias("component"))
-    return sums.select("id", "size").join(joined, "id", "left").select(
+    return sets.select("id", "size").join(joined, "id", "left").select(
         F.col("id"), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component")
     )

@@ -24,10 +24,14 @@ _PIECE = 1 << 20
 
 
 class Words(NamedTuple):
-    """Words of some consecutive texts: byte ranges in `data`, codes, and each text's first word."""
+    """Words of some consecutive texts: byte ranges in `data`, codes, and where each text begins.
+
+    edges counts in bytes, bounds in words; both end with the total.
+    """
 
     first: int
     data: np.ndarray
+    edges: np.ndarray
     start: np.ndarray
     end: np.ndarray
     code: np.ndarray
@@ -104,7 +108,7 @@ def words(texts: pa.Array, lower: bool = False, chunk_bytes: int = 4 << 20) -> I
         begins[cut] |= inside[1:-1][cut]
         ends[cut - 1] |= inside[1:-1][cut - 1]
         start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-        yield Words(i, part, start, end, range_codes(part, start, end), np.searchsorted(start, edges))
+        yield Words(i, part, edges, start, end, range_codes(part, start, end), np.searchsorted(start, edges))
         i = j
 
 
