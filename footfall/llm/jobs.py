@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from footfall.llm import ngram_join
+from footfall.llm import decontaminate, line_dedup, mixing, ngram_join, substring_dedup, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -15,3 +16,36 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its shingle count and the group of near copies it belongs to."""
     groups = ngram_join.similar_groups(_table(spark, data_dir, "documents"))
     return groups.withColumnsRenamed({"id": "doc_id", "component": "component_id"})
+
+
+def line_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the line blocks of earlier ones, and which documents hold those."""
+    docs = line_dedup.without_shared_lines(_table(spark, data_dir, "documents"))
+    return docs.select("doc_id", "n_lines", "n_removed", "earlier", "text")
+
+
+def passage_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's words, how many of them repeat an earlier document's passages, and a digest of the rest."""
+    docs = substring_dedup.without_repeats(_table(spark, data_dir, "documents"))
+    return docs.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probabilities of low quality and of being toxic, and whether it counts as toxic."""
+    docs = _table(spark, data_dir, "documents")
+    chain = toxicity.train(docs, _table(spark, data_dir, "labels"), toxicity.CATEGORIES)
+    said = toxicity.scores(docs, chain)
+    return said.select(
+        F.col("id").alias("doc_id"), F.col("p_quality").alias("p_low_quality"), "p_toxic", (F.col("p_toxic") >= toxicity.TOXIC).alias("toxic")
+    )
+
+
+def leaked_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every passage of a benchmark item that a document holds, up to a few changed words."""
+    leaks = decontaminate.leaked_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return leaks.withColumnsRenamed({"id": "doc_id", "item": "item_id", "start": "start_word", "length": "n_words", "equal": "n_equal"})
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's part in a training mix of all sources, in training order."""
+    return mixing.curriculum(_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
