@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import decontaminate, line_dedup, mixing, ngram_join, substring_dedup, toxicity
+from footfall.llm import chat, decontaminate, licenses, line_dedup, mixing, ngram_join, substring_dedup, toxicity, vector_dedup
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,3 +49,19 @@ def leaked_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's part in a training mix of all sources, in training order."""
     return mixing.curriculum(_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def repaired_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every turn of the conversations table as its part of a legal, rendered chat."""
+    return chat.repaired_chats(_table(spark, data_dir, "conversations"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices that documents quote."""
+    return licenses.license_notices(_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector with its close ones of the same label, its group, and whether it stays."""
+    found = vector_dedup.similar_vectors(_table(spark, data_dir, "embeddings"))
+    return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept"))
