@@ -58,6 +58,13 @@ def epoch_second(ts: Column | str) -> Column:
     return F.unix_timestamp(_col(ts))
 
 
+def wall_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 on the wall clock of a TIMESTAMP_NTZ, in any session zone."""
+    t = _col(ts).cast("timestamp_ntz")
+    seconds = F.unix_date(F.to_date(t)).cast("long") * 86_400 + F.hour(t) * 3600 + F.minute(t) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("long")
+
+
 def action_end_second(start_second: Column | str, duration_ms: Column | str) -> Column:
     """Start second plus the duration in whole seconds, truncated toward zero.
 

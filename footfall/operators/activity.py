@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.audit import with_audit_columns
 from footfall.functions.text import lower_clean, upper_clean
-from footfall.functions.time import parse_wall_date, parse_wall_time
+from footfall.functions.time import parse_wall_date, parse_wall_time, wall_micros
 from footfall.operators.common import PARSED_LOG_SQL, month_start, start_date
 
 
@@ -307,7 +307,8 @@ def inactive_users(log: DataFrame, min_days: int = 30, user_col: str = "user_id"
 
 def with_arrival_lag(log: DataFrame, ts_col: str = "timestamp", ingest_col: str = "ingest_time") -> DataFrame:
     """Add ``lag_seconds``: ingest time minus start, whole seconds truncated toward zero."""
-    return log.withColumn("lag_seconds", F.timestamp_diff("SECOND", parse_wall_time(ts_col), F.col(ingest_col)))
+    micros = wall_micros(ingest_col) - wall_micros(parse_wall_time(ts_col))
+    return log.withColumn("lag_seconds", ((micros - micros % 1_000_000) / 1_000_000).cast("long"))
 
 
 def late_arrival_report(log: DataFrame, late_after_seconds: int = 3600, ts_col: str = "timestamp") -> DataFrame:

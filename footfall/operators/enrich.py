@@ -122,7 +122,7 @@ def enrich(
 
 def unmatched_interactions(log: DataFrame, users: DataFrame, key: str = "user_id") -> DataFrame:
     """Log rows the inner join drops: NULL key or no extract row with an equal key."""
-    keys = users.select(F.col(key).alias("__k")).where(F.col("__k").isNotNull()).distinct()
+    keys = users.select(F.col(key).alias("__k")).where(F.col("__k").isNotNull())
     return log.join(keys, log[key] == keys["__k"], "left_anti")
 
 

@@ -15,19 +15,17 @@ time, raw start text; ascending, NULL first, binary text order):
     as 0).
 
 Skew.  A per-user window puts all of a user's rows into one task, and a
-shared account can hold a large share of the log.  Users with more than
-``split_rows`` rows are therefore cut into time chunks whose width is
-sized from the user's row count and time span, so that each chunk holds
-about ``split_rows`` rows.  Windows run per chunk, in parallel; a small
-table with one row per hot chunk carries what crosses a chunk boundary
-(the last action's end, the running maximum of ends, the number of
-sessions opened so far), and one join stitches it back.  The result is
-exactly that of a single window per user.  The set of hot users holds at
-most ``rows / split_rows`` entries, which bounds its broadcast.  Identical
-rows of a hot user are collapsed to one row with a count before chunking
-and expanded afterwards in pieces spread over tasks, so a mass of copies
-does not pin one task; distinct rows of one user that share a single
-start second still stay in one chunk.
+shared account can hold a large share of the log.  Every user's actions are
+therefore cut on a fixed time grid of ``grid_seconds`` (a day by default; an
+hour suits logs in which one account acts millions of times a day).
+Windows run per cell, in parallel; a small table with one row per user and
+cell carries what crosses a cell's edge (the last action's end, the
+running maximum of ends, the number of sessions opened so far), and one
+join stitches it back.  The result is exactly that of a single window per
+user, whatever the width.  Identical rows are collapsed to one row with a
+count before that and expanded afterwards, so a mass of copies does not
+fill a cell; distinct rows of one user that share a start second stay in
+one cell.
 """
 
 from __future__ import annotations
@@ -41,7 +39,9 @@ from footfall.functions.audit import with_audit_columns
 from footfall.operators.common import MIN_LONG, SPANS_SQL, USER_ORDER_SQL, wall_time_from_epoch, with_spans
 
 GAP_SECONDS = 1200
-DEFAULT_SPLIT_ROWS = 2_000_000
+#: Width of the time grid on which every user's actions are cut for numbering.
+GRID_SECONDS = 86_400
+_PIECE = 1_000_000
 RULES = ("previous", "merged")
 
 # Internal key columns: NULL flag and filled text of the user, chunk ids.
@@ -57,84 +57,28 @@ def _order(df: DataFrame, ts_col: str, dur_col: str) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in names]
 
 
-def hot_users(log: DataFrame, split_rows: int, user_col: str = "user_id") -> DataFrame:
-    """Users (as non-NULL keys ``__un``, ``__uk``) with more than ``split_rows`` rows.
-
-    A partial aggregate over the user column only; it can hold at most
-    ``rows / split_rows`` entries.
-    """
-    u = F.col(user_col)
-    return (
-        log.select(u.isNull().alias("__un"), F.coalesce(u, F.lit("")).alias("__uk"))
-        .groupBy(*_USER_KEYS)
-        .agg(F.count(F.lit(1)).alias("__n"))
-        .where(F.col("__n") > split_rows)
-    )
-
-
 def _user_keys(df: DataFrame, user_col: str) -> DataFrame:
     u = F.col(user_col)
-    return df.withColumns({"__un": u.isNull(), "__uk": F.coalesce(u, F.lit(""))})
+    return df.withColumns({"__un": u.isNull(), "__uk": F.coalesce(u.cast("string"), F.lit(""))})
 
 
-def _with_chunks(spans: DataFrame, hot: DataFrame, split_rows: int, dur_col: str) -> DataFrame:
-    """Add chunk ids ``__c1``, ``__c2`` to the rows of hot users.
+def _with_chunks(spans: DataFrame, grid_seconds: int, dur_col: str) -> DataFrame:
+    """Add chunk ids ``__c1``, ``__c2``: the grid cell of the start.
 
-    A user's chunk width is sized from their row count and time span so
-    that a chunk holds about ``split_rows`` rows; rows without a start are
-    chunked by duration, which is their next ordering key.
+    Rows without a start are cut by duration, which is their next ordering key.
     """
-    span = F.coalesce(F.col("__hi") - F.col("__lo"), F.lit(0)) + 1
-    widths = (
-        spans.groupBy(*_USER_KEYS)
-        .agg(F.min("start_second").alias("__lo"), F.max("start_second").alias("__hi"))
-        .join(hot, _USER_KEYS)
-        .select(
-            *_USER_KEYS,
-            F.greatest(F.lit(1), F.ceil(span * F.lit(float(split_rows)) / F.col("__n"))).cast("long").alias("__w"),
-        )
-    )
-    # One row per hot user: at most rows / split_rows rows.
-    x = spans.join(F.broadcast(widths), _USER_KEYS)
-    s, w = F.col("start_second"), F.col("__w")
-    c1 = F.when(s.isNull(), F.lit(MIN_LONG)).otherwise(F.floor(s / w))
+    s = F.col("start_second")
+    c1 = F.when(s.isNull(), F.lit(MIN_LONG)).otherwise(F.floor(s / grid_seconds))
     c2 = F.when(s.isNull(), F.coalesce(F.col(dur_col).cast("long"), F.lit(MIN_LONG))).otherwise(F.lit(0))
-    return x.withColumns({"__c1": c1.cast("long"), "__c2": c2.cast("long")})
+    return spans.withColumns({"__c1": c1.cast("long"), "__c2": c2.cast("long")})
 
 
-def _hot_chunk_window() -> Window:
+def _chunk_order() -> Window:
     return Window.partitionBy(*_USER_KEYS).orderBy("__c1", "__c2")
 
 
-def _flag_previous(x: DataFrame, keys: list[str], order: list[Column], gap: int, page: Column) -> DataFrame:
-    """Per window partition: row number, lag of end and page, local flag and running flag count."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    s, pe = F.col("start_second"), F.col("__pe")
-    x = x.withColumns(
-        {"__rn": F.row_number().over(w), "__pe": F.lag("end_second").over(w), "__pp": F.lag(page).over(w)}
-    )
-    local_new = F.coalesce(pe.isNull() | ((s - pe) == 0) | ((s - pe) > gap), F.lit(False))
-    x = x.withColumn("__lf", F.when(F.col("__rn") == 1, 0).otherwise(local_new.cast("int")))
-    return x.withColumn("__lc", F.sum("__lf").over(running))
-
-
-def _previous_whole(x: DataFrame, order: list[Column], gap: int, page: Column) -> DataFrame:
-    y = _flag_previous(x, _USER_KEYS, order, gap, page)
-    s, first = F.col("start_second"), F.col("__rn") == 1
-    return y.withColumns(
-        {
-            "previous_end_second": F.col("__pe"),
-            "gap_seconds": F.when(F.col("__pe").isNull(), F.lit(0).cast("long")).otherwise(s - F.col("__pe")),
-            "previous_page": F.col("__pp"),
-            "is_new_session": first | (F.col("__lf") == 1),
-            "session_number": (F.lit(1) + F.col("__lc")).cast("long"),
-        }
-    )
-
-
-def _previous_chunked(x: DataFrame, order: list[Column], gap: int, page: Column) -> DataFrame:
-    """Number collapsed hot rows (multiplicity ``__m``) per chunk, stitched across chunks.
+def _number_previous(x: DataFrame, order: list[Column], gap: int, page: Column) -> DataFrame:
+    """Number collapsed rows (multiplicity ``__m``) per chunk, stitched across chunks.
 
     Returns, per distinct row, what its first copy gets (``__n0``, ``__new0``,
     ``__pe0``, ``__pp0``) and ``__cn``, whether each further copy opens a
@@ -154,7 +98,7 @@ def _previous_chunked(x: DataFrame, order: list[Column], gap: int, page: Column)
     )
     y = y.withColumn("__wt", F.col("__lf") + (F.col("__m") - 1) * F.col("__cn"))
     y = y.withColumn("__lc", F.sum("__wt").over(running))
-    wc = _hot_chunk_window()
+    wc = _chunk_order()
     chunks = y.groupBy(*_KEYS).agg(
         F.max(F.when(F.col("__rn") == 1, s)).alias("__fs"),
         F.max_by(F.struct(F.col("end_second").alias("e"), page.alias("p")), F.col("__rn")).alias("__last"),
@@ -206,36 +150,14 @@ def _reach(dur_col: str) -> Column:
     return F.when(s.isNotNull(), s + F.floor(held / 1000).cast("long"))
 
 
-def _flag_merged(x: DataFrame, keys: list[str], order: list[Column], gap: int, carried: Column) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy(*order)
-    s = F.col("start_second")
-    latest = F.greatest(carried, F.max("__r").over(w.rowsBetween(Window.unboundedPreceding, -1)))
-    x = x.withColumn("__latest", latest)
-    new = s.isNull() | F.col("__latest").isNull() | ((s - F.col("__latest")) > gap)
-    return x.withColumn("__f", new.cast("int")).withColumn(
-        "__lc", F.sum("__f").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-
-
-def _merged_whole(x: DataFrame, order: list[Column], gap: int, dur_col: str) -> DataFrame:
-    y = _flag_merged(x.withColumn("__r", _reach(dur_col)), _USER_KEYS, order, gap, F.lit(None).cast("long"))
-    return y.withColumns(
-        {
-            "latest_end_second": F.col("__latest"),
-            "is_new_session": F.col("__f") == 1,
-            "session_number": F.col("__lc").cast("long"),
-        }
-    )
-
-
-def _merged_chunked(x: DataFrame, order: list[Column], gap: int, dur_col: str) -> DataFrame:
-    """Number collapsed hot rows under true idle time, per chunk, stitched across chunks.
+def _number_merged(x: DataFrame, order: list[Column], gap: int, dur_col: str) -> DataFrame:
+    """Number collapsed rows under true idle time, per chunk, stitched across chunks.
 
     A further copy of a row never opens a session unless its start is
     missing: the first copy's reach is at least its start.
     """
     x = x.withColumn("__r", _reach(dur_col))
-    wc = _hot_chunk_window()
+    wc = _chunk_order()
     reach = x.groupBy(*_KEYS).agg(F.max("__r").alias("__cm"))
     reach = reach.withColumn("__pm", F.max("__cm").over(wc.rowsBetween(Window.unboundedPreceding, -1)))
     w = Window.partitionBy(*_KEYS).orderBy(*order)
@@ -277,36 +199,22 @@ def _collapse(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("__m"))
 
 
-def _expand(z: DataFrame, piece: int) -> DataFrame:
-    """One row per copy, numbered ``__j`` from 0.
-
-    Rows with more than ``piece`` copies are first cut into pieces that are
-    spread over tasks by a shuffle, so no task emits more than about
-    ``piece`` copies of one row.
-    """
-    m = F.col("__m")
-    copies = F.sequence(F.lit(0).cast("long"), m - 1)
-    small = z.where(m <= piece).withColumn("__j", F.explode(copies))
-    pieces = F.sequence(F.lit(0).cast("long"), F.floor((m - 1) / piece).cast("long"))
-    big = (
-        z.where(m > piece)
-        .withColumn("__p", F.explode(pieces))
-        .repartition("__uk", "__p")
-        .withColumn("__j", F.explode(F.sequence(F.col("__p") * piece, F.least(m, (F.col("__p") + 1) * piece) - 1)))
-        .drop("__p")
-    )
-    return small.unionByName(big)
+def _expand(z: DataFrame) -> DataFrame:
+    """One row per copy, numbered ``__j`` from 0, generated piece by piece."""
+    pieces = F.sequence(F.lit(0).cast("long"), F.floor((F.col("__m") - 1) / _PIECE).cast("long"))
+    copies = F.sequence(F.col("__p") * _PIECE, F.least(F.col("__m"), (F.col("__p") + 1) * _PIECE) - 1)
+    return z.withColumn("__p", F.explode(pieces)).withColumn("__j", F.explode(copies)).drop("__p")
 
 
-def _sessionize(
+def sessionized(
     log: DataFrame,
-    rule: str,
-    gap_seconds: int,
-    split_rows: int | None,
-    user_col: str,
-    ts_col: str,
-    dur_col: str,
-) -> tuple[DataFrame, bool]:
+    rule: str = "previous",
+    gap_seconds: int = GAP_SECONDS,
+    grid_seconds: int = GRID_SECONDS,
+    user_col: str = "user_id",
+    ts_col: str = "timestamp",
+    dur_col: str = "duration_ms",
+) -> DataFrame:
     """Every log row with its spans, session flag and 1-based session number.
 
     Adds ``start_time``, ``start_second``, ``end_second``,
@@ -316,87 +224,21 @@ def _sessionize(
     ``latest_end_second``; and the user keys ``__un``/``__uk`` (NULL flag
     and filled text of the user) that later steps group and join on.
 
-    With ``split_rows`` set, one small job counts rows per user first.
-    When no user exceeds ``split_rows`` the plan is a single window pass
-    over a hash partitioning on the user; otherwise the rows of the hot
-    users take the chunked path and are unioned with the rest: their
-    identical rows are collapsed to one row with a count (so a mass of
-    copies does not pin one chunk), numbered with weighted running counts
-    and expanded back to one row per copy.  When the session has a
-    checkpoint folder, the hot rows are checkpointed there before and after
-    numbering.
-    ``split_rows=None`` skips the count and keeps every user whole.
+    ``grid_seconds`` changes the plan's task sizes, never the result.
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}, got {rule!r}")
-    base_cols = list(log.columns)
-    keyed = _user_keys(log, user_col)
-    hot = None
-    if split_rows is not None:
-        hot = hot_users(log, split_rows, user_col)
-        if hot.isEmpty():
-            hot = None
-
-    def spans_of(df: DataFrame) -> DataFrame:
-        return with_spans(df, ts_col, dur_col)
-
-    order = _order(spans_of(keyed), ts_col, dur_col)
+    rows = _with_chunks(with_spans(_collapse(_user_keys(log, user_col)), ts_col, dur_col), grid_seconds, dur_col)
+    order = _order(rows, ts_col, dur_col)
     page = F.col("page_id") if "page_id" in log.columns else F.lit(None).cast("string")
     if rule == "previous":
         extra = ["previous_end_second", "gap_seconds", "previous_page"]
+        copies = _previous_copies(_expand(_number_previous(rows, order, gap_seconds, page)), page)
     else:
         extra = ["latest_end_second"]
-
-    def number(rows: DataFrame) -> DataFrame:
-        if rule == "previous":
-            return _previous_whole(rows, order, gap_seconds, page)
-        return _merged_whole(rows, order, gap_seconds, dur_col)
-
-    def number_hot(rows: DataFrame) -> DataFrame:
-        if rule == "previous":
-            return _previous_chunked(rows, order, gap_seconds, page)
-        return _merged_chunked(rows, order, gap_seconds, dur_col)
-
-    def copies(rows: DataFrame) -> DataFrame:
-        if rule == "previous":
-            return _previous_copies(rows, page)
-        return _merged_copies(rows)
-
-    keep = base_cols + ["start_time", "start_second", "end_second"] + extra + ["is_new_session", "session_number", "__un", "__uk"]
-
-    if hot is None:
-        return number(spans_of(keyed)).select(*keep), False
-    hot_keys = F.broadcast(hot)
-    cold_rows = keyed.join(hot_keys.select(*_USER_KEYS), _USER_KEYS, "left_anti")
-    cold = number(spans_of(cold_rows)).select(*keep)
-    # Hot users: identical rows are collapsed with their number of copies,
-    # cut into time chunks, numbered per chunk and stitched, then expanded
-    # back to one row per copy.
-    hot_rows = _collapse(keyed.join(hot_keys.select(*_USER_KEYS), _USER_KEYS, "left_semi"))
-    chunked_rows = _with_chunks(spans_of(hot_rows), hot, split_rows, dur_col)
-    checkpointing = bool(log.sparkSession.sparkContext.getCheckpointDir())
-    if checkpointing:
-        # The hot rows feed both the per-chunk table and the rows it is joined
-        # back to; a reliable checkpoint in the shared folder computes them once.
-        chunked_rows = chunked_rows.checkpoint(eager=True)
-    numbered = number_hot(chunked_rows)
-    if checkpointing:
-        numbered = numbered.checkpoint(eager=True)
-    split = copies(_expand(numbered, split_rows)).select(*keep)
-    return cold.unionByName(split), True
-
-
-def sessionized(
-    log: DataFrame,
-    rule: str = "previous",
-    gap_seconds: int = GAP_SECONDS,
-    split_rows: int | None = DEFAULT_SPLIT_ROWS,
-    user_col: str = "user_id",
-    ts_col: str = "timestamp",
-    dur_col: str = "duration_ms",
-) -> DataFrame:
-    """Every log row with its spans, session flag and session number (see ``_sessionize``)."""
-    return _sessionize(log, rule, gap_seconds, split_rows, user_col, ts_col, dur_col)[0]
+        copies = _merged_copies(_expand(_number_merged(rows, order, gap_seconds, dur_col)))
+    spans = ["start_time", "start_second", "end_second"]
+    return copies.select(*log.columns, *spans, *extra, "is_new_session", "session_number", *_USER_KEYS)
 
 
 def action_end_time(log: DataFrame, ts_col: str = "timestamp", dur_col: str = "duration_ms") -> DataFrame:
@@ -404,9 +246,9 @@ def action_end_time(log: DataFrame, ts_col: str = "timestamp", dur_col: str = "d
     return with_spans(log, ts_col, dur_col).drop("start_time")
 
 
-def action_gaps(log: DataFrame, split_rows: int | None = DEFAULT_SPLIT_ROWS, user_col: str = "user_id") -> DataFrame:
+def action_gaps(log: DataFrame, grid_seconds: int = GRID_SECONDS, user_col: str = "user_id") -> DataFrame:
     """Log rows with spans, the previous action's end and the idle gap (0 when there is none)."""
-    x = sessionized(log, "previous", split_rows=split_rows, user_col=user_col)
+    x = sessionized(log, "previous", grid_seconds=grid_seconds, user_col=user_col)
     return x.select(*log.columns, "start_second", "end_second", "previous_end_second", "gap_seconds")
 
 
@@ -414,11 +256,11 @@ def sessionize(
     log: DataFrame,
     rule: str = "previous",
     gap_seconds: int = GAP_SECONDS,
-    split_rows: int | None = DEFAULT_SPLIT_ROWS,
+    grid_seconds: int = GRID_SECONDS,
     user_col: str = "user_id",
 ) -> DataFrame:
     """Log rows tagged with ``is_new_session`` and ``session_number`` under the given rule."""
-    x = sessionized(log, rule, gap_seconds, split_rows, user_col)
+    x = sessionized(log, rule, gap_seconds, grid_seconds, user_col)
     return x.select(*log.columns, "is_new_session", "session_number")
 
 
@@ -426,17 +268,17 @@ def _summary_with_keys(
     log: DataFrame,
     rule: str,
     gap_seconds: int,
-    split_rows: int | None,
+    grid_seconds: int,
     user_col: str,
-) -> tuple[DataFrame, bool]:
-    x, has_hot = _sessionize(log, rule, gap_seconds, split_rows, user_col, "timestamp", "duration_ms")
+) -> DataFrame:
+    x = sessionized(log, rule, gap_seconds, grid_seconds, user_col)
     action = F.col("action_type") if "action_type" in log.columns else F.lit(None).cast("string")
     agg = x.groupBy("__un", "__uk", user_col, "session_number").agg(
         F.min("start_second").alias("__lo"),
         F.max("end_second").alias("__hi"),
         F.count(action).alias("actions_per_session"),
     )
-    summary = agg.select(
+    return agg.select(
         "__un",
         "__uk",
         F.col(user_col).alias("user_id"),
@@ -446,18 +288,17 @@ def _summary_with_keys(
         "actions_per_session",
         (F.col("__hi") - F.col("__lo")).alias("session_duration_seconds"),
     )
-    return summary, has_hot
 
 
 def session_summary(
     log: DataFrame,
     rule: str = "previous",
     gap_seconds: int = GAP_SECONDS,
-    split_rows: int | None = DEFAULT_SPLIT_ROWS,
+    grid_seconds: int = GRID_SECONDS,
     user_col: str = "user_id",
 ) -> DataFrame:
     """One row per session: start, end, non-NULL actions and length (idle time included)."""
-    return _summary_with_keys(log, rule, gap_seconds, split_rows, user_col)[0].drop("__un", "__uk")
+    return _summary_with_keys(log, rule, gap_seconds, grid_seconds, user_col).drop("__un", "__uk")
 
 
 def session_report(
@@ -465,34 +306,19 @@ def session_report(
     rule: str = "previous",
     run_ts: _dt.datetime | Column | None = None,
     gap_seconds: int = GAP_SECONDS,
-    split_rows: int | None = DEFAULT_SPLIT_ROWS,
+    grid_seconds: int = GRID_SECONDS,
     user_col: str = "user_id",
 ) -> DataFrame:
     """Session report: one row per session with the user's mean session length, sorted by user.
 
-    Without hot users every user has at most ``split_rows`` rows, so the
-    mean is a window over the summary, which is already hash-partitioned
-    on the user: no further shuffle and no second pass over the log.  With
-    hot users the summary is checkpointed in the shared folder and the mean
-    is a partial aggregate joined back on the user; the join's skewed
-    partitions are split by adaptive execution, which a per-user window
-    could not do.
+    The mean is a partial aggregate joined back on the user.  The summary and
+    the means are checkpointed first: sessions are numbered once, and with
+    nothing between the join and its shuffles adaptive execution can split
+    the partition of a user with very many sessions.
     """
-    summary, has_hot = _summary_with_keys(log, rule, gap_seconds, split_rows, user_col)
-    if has_hot:
-        if log.sparkSession.sparkContext.getCheckpointDir():
-            # The summary feeds both the means and the join; one reliable
-            # checkpoint keeps the sessionization from running twice.
-            summary = summary.checkpoint(eager=True)
-        means = summary.groupBy("__un", "__uk").agg(
-            F.avg("session_duration_seconds").alias("avg_session_duration_seconds")
-        )
-        with_mean = summary.join(means, ["__un", "__uk"])
-    else:
-        per_user = Window.partitionBy("__un", "__uk")
-        with_mean = summary.withColumn(
-            "avg_session_duration_seconds", F.avg("session_duration_seconds").over(per_user)
-        )
+    summary = _summary_with_keys(log, rule, gap_seconds, grid_seconds, user_col).checkpoint()
+    means = summary.groupBy(*_USER_KEYS).agg(F.avg("session_duration_seconds").alias("avg_session_duration_seconds"))
+    with_mean = summary.join(means.checkpoint(), _USER_KEYS)
     report = (
         with_mean.select(
             "user_id",
@@ -507,38 +333,38 @@ def session_report(
     return with_audit_columns(report, run_ts)
 
 
-def user_avg_session_duration(log: DataFrame, split_rows: int | None = DEFAULT_SPLIT_ROWS, rule: str = "previous") -> DataFrame:
+def user_avg_session_duration(log: DataFrame, grid_seconds: int = GRID_SECONDS, rule: str = "previous") -> DataFrame:
     """Per user: number of sessions and mean session length."""
     return (
-        session_summary(log, rule, split_rows=split_rows)
+        session_summary(log, rule, grid_seconds=grid_seconds)
         .groupBy("user_id")
         .agg(F.count(F.lit(1)).alias("sessions"), F.avg("session_duration_seconds").alias("avg_session_duration_seconds"))
     )
 
 
-def avg_actions_per_session(log: DataFrame, split_rows: int | None = DEFAULT_SPLIT_ROWS, rule: str = "previous") -> DataFrame:
+def avg_actions_per_session(log: DataFrame, grid_seconds: int = GRID_SECONDS, rule: str = "previous") -> DataFrame:
     """Per user: sessions, actions and actions per session."""
     return (
-        session_summary(log, rule, split_rows=split_rows)
+        session_summary(log, rule, grid_seconds=grid_seconds)
         .groupBy("user_id")
         .agg(F.count(F.lit(1)).alias("sessions"), F.sum("actions_per_session").alias("actions"))
         .withColumn("avg_actions_per_session", F.col("actions") / F.col("sessions"))
     )
 
 
-def session_length_histogram(log: DataFrame, split_rows: int | None = DEFAULT_SPLIT_ROWS, rule: str = "previous") -> DataFrame:
+def session_length_histogram(log: DataFrame, grid_seconds: int = GRID_SECONDS, rule: str = "previous") -> DataFrame:
     """Number of sessions (and their distinct users) for each session size in actions."""
     return (
-        session_summary(log, rule, split_rows=split_rows)
+        session_summary(log, rule, grid_seconds=grid_seconds)
         .groupBy("actions_per_session")
         .agg(F.count(F.lit(1)).alias("sessions"), F.count_distinct("user_id").alias("users"))
     )
 
 
-def sessions_per_day(log: DataFrame, split_rows: int | None = DEFAULT_SPLIT_ROWS, rule: str = "previous") -> DataFrame:
+def sessions_per_day(log: DataFrame, grid_seconds: int = GRID_SECONDS, rule: str = "previous") -> DataFrame:
     """Sessions begun per calendar day, their users and mean length."""
     return (
-        session_summary(log, rule, split_rows=split_rows)
+        session_summary(log, rule, grid_seconds=grid_seconds)
         .groupBy(F.to_date("session_start").alias("session_date"))
         .agg(
             F.count(F.lit(1)).alias("sessions"),
@@ -551,7 +377,7 @@ def sessions_per_day(log: DataFrame, split_rows: int | None = DEFAULT_SPLIT_ROWS
 def sessions_by_device(
     log: DataFrame,
     users: DataFrame,
-    split_rows: int | None = DEFAULT_SPLIT_ROWS,
+    grid_seconds: int = GRID_SECONDS,
     rule: str = "previous",
 ) -> DataFrame:
     """Sessions, users and mean session size and length per device type.
@@ -560,7 +386,7 @@ def sessions_by_device(
     the join with the user extract sees one row per user, not per session.
     """
     per_user = (
-        session_summary(log, rule, split_rows=split_rows)
+        session_summary(log, rule, grid_seconds=grid_seconds)
         .where(F.col("user_id").isNotNull())
         .groupBy("user_id")
         .agg(
@@ -585,7 +411,7 @@ def sessions_by_device(
 
 def session_duration_quantiles(
     log: DataFrame,
-    split_rows: int | None = DEFAULT_SPLIT_ROWS,
+    grid_seconds: int = GRID_SECONDS,
     accuracy: int = 10_000,
     rule: str = "previous",
 ) -> DataFrame:
@@ -596,7 +422,7 @@ def session_duration_quantiles(
     """
     q = F.percentile_approx("session_duration_seconds", [0.5, 0.9, 0.99], accuracy)
     return (
-        session_summary(log, rule, split_rows=split_rows)
+        session_summary(log, rule, grid_seconds=grid_seconds)
         .where(F.col("session_start").isNotNull() & F.col("session_duration_seconds").isNotNull())
         .groupBy(F.trunc(F.to_date("session_start"), "month").alias("month_start"))
         .agg(F.count(F.lit(1)).alias("sessions"), q.alias("_q"))
@@ -610,9 +436,9 @@ def session_duration_quantiles(
     )
 
 
-def page_transition_counts(log: DataFrame, split_rows: int | None = DEFAULT_SPLIT_ROWS) -> DataFrame:
+def page_transition_counts(log: DataFrame, grid_seconds: int = GRID_SECONDS) -> DataFrame:
     """Counts of consecutive page pairs inside one session (default rule), with distinct users."""
-    x = sessionized(log, "previous", split_rows=split_rows)
+    x = sessionized(log, "previous", grid_seconds=grid_seconds)
     return (
         x.where(
             F.col("user_id").isNotNull()

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from footfall.operators.activity import daily_active_users, monthly_active_users
 from footfall.operators.enrich import enrich
 from footfall.operators.quality import quality_report, require_columns
-from footfall.operators.sessions import DEFAULT_SPLIT_ROWS, SESSION_SUMMARY_CTE_SQL, session_report
+from footfall.operators.sessions import GRID_SECONDS, SESSION_SUMMARY_CTE_SQL, session_report
 from footfall.sources.files import read_csv, read_parquet, write_parquet
 from footfall.sources.schemas import INTERACTIONS_SCHEMA, METADATA_SCHEMA
 
@@ -43,7 +43,7 @@ def run_batch_on(
     run_ts: _dt.datetime | None = None,
     strict: bool = False,
     join_strategy: str = "auto",
-    split_rows: int | None = DEFAULT_SPLIT_ROWS,
+    grid_seconds: int = GRID_SECONDS,
     parallel_writes: int = 4,
 ) -> DataFrame:
     """Run the checks and write the four outputs under ``out_dir``; return rows written per output.
@@ -60,7 +60,7 @@ def run_batch_on(
     outputs = {
         "daily_active_users": daily_active_users(log.select("user_id", "timestamp"), run_ts),
         "monthly_active_users": monthly_active_users(log.select("user_id", "timestamp"), run_ts),
-        "session_report": session_report(log, run_ts=run_ts, split_rows=split_rows),
+        "session_report": session_report(log, run_ts=run_ts, grid_seconds=grid_seconds),
         "enriched_interactions": enrich(log, users, strategy=join_strategy),
     }
     with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
@@ -87,7 +87,7 @@ def run_batch(
     strict: bool = False,
     input_format: str = "parquet",
     join_strategy: str = "auto",
-    split_rows: int | None = DEFAULT_SPLIT_ROWS,
+    grid_seconds: int = GRID_SECONDS,
     parallel_writes: int = 4,
 ) -> DataFrame:
     """Read both inputs by path (``parquet`` or ``csv``) and run the batch job."""
@@ -98,7 +98,7 @@ def run_batch(
         users = read_csv(spark, users_path, METADATA_SCHEMA)
     else:
         raise ValueError(f"input_format must be 'parquet' or 'csv', got {input_format!r}")
-    return run_batch_on(spark, log, users, out_dir, run_ts, strict, join_strategy, split_rows, parallel_writes)
+    return run_batch_on(spark, log, users, out_dir, run_ts, strict, join_strategy, grid_seconds, parallel_writes)
 
 
 # Reference SQL (DuckDB) for the tests: rows written per output.

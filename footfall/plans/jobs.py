@@ -10,9 +10,11 @@ returned rows are exactly what was written.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 import zlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.operators import activity as A
 from footfall.operators import enrich as E
@@ -58,7 +60,8 @@ def _out(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def _publish(spark: SparkSession, df: DataFrame, data_dir: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    path = _out(spark, data_dir, name)
+    """Write a result to a folder of its own, so that a later run leaves it readable."""
+    path = f"{_out(spark, data_dir, name)}/run-{uuid.uuid4().hex}"
     write_parquet(df, path, partition_by=partition_by)
     return spark.read.parquet(path)
 
@@ -161,19 +164,19 @@ def session_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- sessions ---------------------------------------------------------------------
 
 
-def session_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The session report under the default rule, published as Parquet.
+def _in_user_order(report: DataFrame) -> DataFrame:
+    """A table of several files is read back in any order, so the rows are sorted once more."""
+    return report.orderBy(F.col("user_id").asc_nulls_first())
+
 
-    The report is sorted by user before it is written, so the published
-    files hold the rows in user order; the table read back is returned
-    without sorting it a second time.
-    """
-    return _publish(spark, S.session_report(_log(spark, data_dir), "previous"), data_dir, "session_report")
+def session_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The session report under the default rule, published as Parquet, in user order."""
+    return _in_user_order(_publish(spark, S.session_report(_log(spark, data_dir), "previous"), data_dir, "session_report"))
 
 
 def session_report_merged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session report with sessions split by true idle time, published as Parquet in user order."""
-    return _publish(spark, S.session_report(_log(spark, data_dir), "merged"), data_dir, "session_report_merged")
+    return _in_user_order(_publish(spark, S.session_report(_log(spark, data_dir), "merged"), data_dir, "session_report_merged"))
 
 
 def action_end_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """Where jobs write, and small versioned tables for upserts.
 
 Outputs and lineage cuts go under the shared folder that the cluster
-names in ``spark.checkpoint.dir`` (or, when that is unset, the SQL
-warehouse folder), never a machine-local temporary folder, so any
+names in ``spark.checkpoint.dir``, never a machine-local one, so any
 executor can read them back after a node is lost.
 """
 
@@ -13,12 +12,8 @@ from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, else the SQL warehouse folder."""
-    root = (
-        spark.conf.get("spark.checkpoint.dir", None)
-        or spark.sparkContext.getCheckpointDir()
-        or spark.conf.get("spark.sql.warehouse.dir", None)
-    )
+    """The cluster's shared checkpoint folder."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     return root.rstrip("/")

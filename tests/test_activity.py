@@ -70,3 +70,18 @@ def test_new_and_returning_users(spark):
             ("u2", "2023-01-02 11:00:00", "edit", "p", 1), (None, "2023-01-03 11:00:00", "edit", "p", 1)]
     got = {r.activity_date: (r.new_users, r.active_users, r.returning_users) for r in A.new_users_daily(_log(spark, rows)).collect()}
     assert got == {dt.date(2023, 1, 1): (1, 1, 0), dt.date(2023, 1, 2): (1, 2, 1)}
+
+
+def test_arrival_lag_ignores_daylight_saving(spark):
+    """The test session's zone skips 02:00 to 03:00 on 2023-03-12."""
+    rows = [
+        ("2023-03-12 02:30:00", "2023-03-12 03:30:00.0", 3600),
+        ("2023-03-12 01:59:30", "2023-03-12 02:00:30.0", 60),
+        ("2023-03-12 12:00:01", "2023-03-12 11:59:59.5", -1),
+        ("2023-03-12 12:00:00", "2023-03-12 12:00:01.999999", 1),
+        ("1969-12-31 23:59:59", "1970-01-01 00:00:00.5", 1),
+        (None, "2023-03-12 12:00:00", None),
+    ]
+    log = spark.createDataFrame(rows, "timestamp string, arrived string, expected long")
+    log = log.withColumn("ingest_time", F.col("arrived").cast("timestamp_ntz"))
+    assert all(r.lag_seconds == r.expected for r in A.with_arrival_lag(log).collect())

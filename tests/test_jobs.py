@@ -6,6 +6,7 @@ import glob
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from footfall.plans import jobs
 from footfall.plans.storage import output_path
@@ -24,3 +25,25 @@ def test_published_session_report_is_in_user_order(spark, tiny):
     assert keys == sorted(keys)
     assert len(users) == df.count()
     assert output_path(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir").rstrip("/"))
+
+
+@pytest.mark.parametrize("job", [jobs.session_report, jobs.session_report_merged])
+def test_returned_report_of_many_files_is_in_user_order(spark, tiny, job):
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.openCostInBytes": "0"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        report = job(spark, tiny)
+        assert len(report.inputFiles()) >= 8
+        users = [r.user_id for r in report.collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert users == sorted(users, key=lambda u: (u is not None, u or ""))
+
+
+def test_a_second_run_leaves_the_first_result_readable(spark, tiny):
+    first = jobs.daily_active_users(spark, tiny)
+    second = jobs.daily_active_users(spark, tiny)
+    assert first.count() == second.count() > 0

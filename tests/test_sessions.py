@@ -82,11 +82,11 @@ def test_gaps_and_end_seconds(spark):
 
 
 @pytest.mark.parametrize("rule", ["previous", "merged"])
-def test_split_hot_users_matches_one_window(spark, odd, rule):
+def test_grid_width_never_changes_sessions(spark, odd, rule):
     """Cutting users into chunks gives exactly the rows of one window per user."""
     log = spark.read.parquet(f"{odd}/user_interactions.parquet")
-    whole = S.sessionized(log, rule, split_rows=None).drop("__un", "__uk")
-    split = S.sessionized(log, rule, split_rows=40).drop("__un", "__uk")
+    whole = S.sessionized(log, rule, grid_seconds=10**9).drop("__un", "__uk")
+    split = S.sessionized(log, rule, grid_seconds=3600).drop("__un", "__uk")
     assert whole.exceptAll(split).count() == 0
     assert split.exceptAll(whole).count() == 0
 
@@ -119,10 +119,43 @@ def test_report_sorted_by_user_and_one_stamp(spark, tiny):
 
 
 @pytest.mark.parametrize("rule", ["previous", "merged"])
-def test_report_with_hot_users_matches_whole(spark, odd, rule):
+def test_grid_width_never_changes_the_report(spark, odd, rule):
     log = spark.read.parquet(f"{odd}/user_interactions.parquet")
-    whole = S.session_report(log, rule, run_ts=BASE, split_rows=None)
-    split = S.session_report(log, rule, run_ts=BASE, split_rows=300)
+    whole = S.session_report(log, rule, run_ts=BASE, grid_seconds=10**9)
+    split = S.session_report(log, rule, run_ts=BASE, grid_seconds=1000)
     assert whole.exceptAll(split).count() == 0 and split.exceptAll(whole).count() == 0
     users = [r.user_id for r in split.collect()]
     assert users == sorted(users, key=lambda u: (u is not None, u or ""))
+
+
+@pytest.mark.parametrize("rule", ["previous", "merged"])
+def test_integer_users_and_a_missing_one(spark, rule):
+    """Made-up actions: whole-number ids work like text ids, NULL included."""
+    rows = [(1, 0, 500), (1, 60, 500), (1, 9000, 500), (None, 0, 500), (None, 50, 500), (2, 5, 500)]
+    log = spark.createDataFrame([(u, f"2023-05-01 {s // 3600:02}:{s // 60 % 60:02}:{s % 60:02}", "edit", d) for u, s, d in rows], "user_id int, timestamp string, action_type string, duration_ms int")
+    as_text = S.session_report(log.withColumn("user_id", F.col("user_id").cast("string")), rule, run_ts=BASE).collect()
+    found = S.session_report(log, rule, run_ts=BASE).collect()
+    assert [(r.user_id and str(r.user_id), *r[1:]) for r in found] == [tuple(r) for r in as_text]
+    assert [r.actions_per_session for r in found] == [2, 2, 1, 1]
+
+
+def test_mean_join_splits_a_skewed_user(spark, odd):
+    """With lowered thresholds, adaptive execution splits the busiest user's sessions."""
+    log = spark.read.parquet(f"{odd}/user_interactions.parquet")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k in before:
+        spark.conf.set(k, settings[k])
+    try:
+        report = S.session_report(log, run_ts=BASE)
+        report.collect()
+        assert "skew=true" in report._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

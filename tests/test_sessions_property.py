@@ -73,12 +73,12 @@ def test_matches_brute_force(spark, seed, rule):
     rows = _random_log(rng, rng.randint(20, 120))
     log = spark.createDataFrame(rows, SCHEMA)
     expected = _brute_force(rows, rule)
-    for split_rows in (None, 5):
+    for grid_seconds in (10**9, 86_400, 700):
         extra = ["session_number", "is_new_session"]
         if rule == "previous":
             extra += ["previous_end_second", "previous_page"]
-        got = S.sessionized(log, rule, split_rows=split_rows).select(*log.columns, *extra).collect()
-        assert sorted((tuple(r) for r in got), key=repr) == expected, split_rows
+        got = S.sessionized(log, rule, grid_seconds=grid_seconds).select(*log.columns, *extra).collect()
+        assert sorted((tuple(r) for r in got), key=repr) == expected, grid_seconds
 
 
 @pytest.mark.parametrize("seed", range(3))
@@ -90,9 +90,9 @@ def test_many_identical_copies_match_brute_force(spark, seed, rule):
     rows = [r for r in base for _ in range(rng.choice([1, 1, 2, 7, 40]))]
     log = spark.createDataFrame(rows, SCHEMA)
     expected = _brute_force(rows, rule)
-    for split_rows in (None, 3):
+    for grid_seconds in (10**9, 60):
         extra = ["session_number", "is_new_session"]
         if rule == "previous":
             extra += ["previous_end_second", "previous_page"]
-        got = S.sessionized(log, rule, split_rows=split_rows).select(*log.columns, *extra).collect()
-        assert sorted((tuple(r) for r in got), key=repr) == expected, split_rows
+        got = S.sessionized(log, rule, grid_seconds=grid_seconds).select(*log.columns, *extra).collect()
+        assert sorted((tuple(r) for r in got), key=repr) == expected, grid_seconds
