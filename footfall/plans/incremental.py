@@ -1,19 +1,18 @@
 """Stored-table maintenance: re-send merges, incremental DAU and last-seen upserts.
 
-The stored log is a Parquet folder partitioned by ``source`` and ``day``.
-The initial load lands in ``source=base``; each re-send of a time window
-lands in its own ``source=resend_<from>_<to>`` partition, written by one
-dynamic-overwrite job, which is the single commit of the merge.  Reading
-the stored log drops base rows whose start lies in a re-sent window (rows
-with a missing start stay) and adds every re-sent row.  Re-applying a
-re-send rewrites only its own partition with the same rows, so the result
-does not change, and no base file is ever rewritten.
+The stored log keeps its rows partitioned by ``source`` and ``day``: the first
+load is ``base``, and every re-send of a time window is a source of its own.
+One row in ``resends`` then commits the re-send. Reading the log drops the rows
+that later re-sends replace: those that start in a later window, and all rows
+of an earlier re-send of the same window. So a re-send that is applied again
+changes nothing, an empty one leaves its window empty, one that breaks off
+counts for nothing, and no file is ever rewritten.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-from functools import reduce
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,20 +20,12 @@ from pyspark.sql import functions as F
 from footfall.functions.time import parse_wall_time
 from footfall.operators.activity import daily_active_users
 from footfall.operators.common import PARSED_LOG_SQL, START_TIME_SQL
-from footfall.plans.storage import commit_version, latest_version, read_latest
+from footfall.plans.storage import commit_version, read_latest, read_rows
 from footfall.sources.schemas import INTERACTION_COLUMNS
 
-_STAMP = "%Y%m%d%H%M%S"
-
-
-def _source_name(window: tuple[_dt.datetime, _dt.datetime]) -> str:
-    lo, hi = window
-    return f"resend_{lo.strftime(_STAMP)}_{hi.strftime(_STAMP)}"
-
-
-def _window_of(source: str) -> tuple[_dt.datetime, _dt.datetime]:
-    _, lo, hi = source.split("_")
-    return _dt.datetime.strptime(lo, _STAMP), _dt.datetime.strptime(hi, _STAMP)
+_TIME = "%Y-%m-%d %H:%M:%S"
+_RESENDS = "number long, source string, low string, high string"
+Span = tuple[_dt.datetime, _dt.datetime]
 
 
 def _with_day(df: DataFrame, ts_col: str) -> DataFrame:
@@ -49,48 +40,36 @@ def store_log(log: DataFrame, path: str, ts_col: str = "timestamp") -> None:
         .hint("rebalance", "day")
         .write.mode("overwrite")
         .partitionBy("source", "day")
-        .parquet(path)
+        .parquet(f"{path}/rows")
     )
+    # A new base starts without re-sends.
+    log.sparkSession.createDataFrame([], _RESENDS).write.mode("overwrite").parquet(f"{path}/resends")
 
 
-def apply_resend(
-    resend: DataFrame,
-    path: str,
-    window: tuple[_dt.datetime, _dt.datetime],
-    ts_col: str = "timestamp",
-) -> None:
-    """Replace the window in the stored log by the re-sent rows, as one write job."""
-    (
-        _with_day(resend, ts_col)
-        .withColumn("source", F.lit(_source_name(window)))
-        .hint("rebalance", "day")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source", "day")
-        .parquet(path)
-    )
-
-
-def resend_windows(spark: SparkSession, path: str) -> list[tuple[_dt.datetime, _dt.datetime]]:
-    """Windows replaced so far: one per re-send partition (a handful of rows)."""
-    sources = spark.read.parquet(path).select("source").distinct().where(F.col("source") != "base").collect()
-    return sorted(_window_of(r.source) for r in sources)
+def apply_resend(resend: DataFrame, path: str, window: Span, ts_col: str = "timestamp") -> None:
+    """Replace the window in the stored log by the re-sent rows, in one commit."""
+    spark = resend.sparkSession
+    source = f"resend-{uuid.uuid4().hex}"
+    rows = _with_day(resend, ts_col).withColumn("source", F.lit(source)).hint("rebalance", "day")
+    rows.write.mode("append").partitionBy("source", "day").parquet(f"{path}/rows")
+    number = len(read_rows(spark, f"{path}/resends")) + 1
+    commit = spark.createDataFrame([(number, source, *(t.strftime(_TIME) for t in window))], _RESENDS)
+    commit.coalesce(1).write.mode("append").parquet(f"{path}/resends")
 
 
 def read_stored_log(spark: SparkSession, path: str, ts_col: str = "timestamp", keep_day: bool = False) -> DataFrame:
     """The stored log with every re-sent window applied."""
-    stored = spark.read.parquet(path)
-    windows = resend_windows(spark, path)
-    start = parse_wall_time(ts_col)
-    replaced = [
-        (start >= F.lit(lo.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz"))
-        & (start < F.lit(hi.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz"))
-        for lo, hi in windows
-    ]
-    keep_base = F.col("source") == "base"
-    if replaced:
-        keep_base = keep_base & ~F.coalesce(reduce(lambda a, b: a | b, replaced), F.lit(False))
-    out = stored.where(keep_base | (F.col("source") != "base"))
+    stored = spark.read.parquet(f"{path}/rows")
+    resends = sorted(read_rows(spark, f"{path}/resends"))
+    start, source = parse_wall_time(ts_col), F.col("source")
+    keep, later, replaced = F.lit(False), F.lit(False), set()
+    for r in reversed(resends):
+        if (r.low, r.high) not in replaced:
+            keep = keep | ((source == r.source) & ~later)
+            inside = (start >= F.lit(r.low).cast("timestamp_ntz")) & (start < F.lit(r.high).cast("timestamp_ntz"))
+            later = later | F.coalesce(inside, F.lit(False))
+            replaced.add((r.low, r.high))
+    out = stored.where(keep | ((source == "base") & ~later))
     cols = [c for c in INTERACTION_COLUMNS if c in out.columns]
     return out.select(*cols, *(["day"] if keep_day else []))
 
@@ -106,25 +85,30 @@ def store_daily_active_users(log: DataFrame, path: str) -> None:
     )
 
 
-def refresh_daily_active_users(
-    spark: SparkSession,
-    log_path: str,
-    dau_path: str,
-    window: tuple[_dt.datetime, _dt.datetime],
-) -> None:
-    """Recompute daily active users for the window's days and the NULL day only.
+def read_daily_active_users(spark: SparkSession, path: str) -> DataFrame:
+    """The stored daily actives; a NULL count marks a day that a refresh left without rows."""
+    return spark.read.parquet(path).where(F.col("dau").isNotNull()).select("interaction_date", "dau")
 
-    The stored log is read with partition pruning on ``day``; only the
-    affected date partitions of the stored table are overwritten.
+
+def refresh_daily_active_users(spark: SparkSession, log_path: str, dau_path: str, window: Span) -> None:
+    """Recompute daily active users for the days that re-sends of the window touch.
+
+    These are the window's days, the NULL day, and the days of rows that any
+    re-send of the window brought. Only their partitions of the stored log are
+    read, and only their partitions of the stored table are rewritten.
     """
-    lo, hi = window
-    days = F.col("day").isNull() | (
-        (F.col("day") >= F.lit(lo.date())) & (F.col("day") <= F.lit((hi - _dt.timedelta(microseconds=1)).date()))
-    )
-    touched = read_stored_log(spark, log_path, keep_day=True).where(days).drop("day")
+    low, high = (t.strftime(_TIME) for t in window)
+    sources = [r.source for r in read_rows(spark, f"{log_path}/resends") if (r.low, r.high) == (low, high)]
+    brought = spark.read.parquet(f"{log_path}/rows").where(F.col("source").isin(sources)).select("day").distinct()
+    last = (window[1] - _dt.timedelta(microseconds=1)).date()
+    span = {window[0].date() + _dt.timedelta(days=k) for k in range((last - window[0].date()).days + 1)}
+    days = sorted(span | {r.day for r in brought.collect() if r.day is not None})  # calendar days, so a short list
+    touched = read_stored_log(spark, log_path, keep_day=True).where(F.col("day").isNull() | F.col("day").isin(days)).drop("day")
+    listed = spark.createDataFrame([(d,) for d in [None, *days]], "day date")
+    counts = daily_active_users(touched).select("interaction_date", "dau")
     (
-        daily_active_users(touched)
-        .select("interaction_date", "dau")
+        listed.join(counts, F.col("day").eqNullSafe(F.col("interaction_date")), "left")
+        .select("dau", F.col("day").alias("interaction_date"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("interaction_date")
@@ -156,12 +140,8 @@ def upsert_last_seen(spark: SparkSession, path: str, batch: DataFrame) -> DataFr
     """
     update = last_seen_batch(batch)
     current = read_latest(spark, path)
-    if current is None:
-        merged = update
-        version = 1
-    else:
-        version = (latest_version(spark, path) or 0) + 1
-        merged = (
+    if current is not None:
+        update = (
             current.unionByName(update)
             .groupBy("user_id")
             .agg(
@@ -170,7 +150,7 @@ def upsert_last_seen(spark: SparkSession, path: str, batch: DataFrame) -> DataFr
                 F.max("last_ingest_time").alias("last_ingest_time"),
             )
         )
-    return commit_version(merged, path, version)
+    return commit_version(update, path)
 
 
 # Reference SQL (DuckDB) for the tests.

@@ -9,7 +9,6 @@ returned rows are exactly what was written.
 
 from __future__ import annotations
 
-import datetime as _dt
 import uuid
 import zlib
 
@@ -53,15 +52,20 @@ def _resend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _out(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Output folder of a job over one input folder; a rerun over the same inputs replaces it."""
+    """Folder of a job's outputs over one input folder."""
     base = data_dir.rstrip("/")
     tag = f"{base.rsplit('/', 1)[-1]}-{zlib.crc32(base.encode()):08x}"
     return output_path(spark, f"{tag}/{name}")
 
 
+def _new(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A folder for this run alone."""
+    return f"{_out(spark, data_dir, name)}/run-{uuid.uuid4().hex}"
+
+
 def _publish(spark: SparkSession, df: DataFrame, data_dir: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write a result to a folder of its own, so that a later run leaves it readable."""
-    path = f"{_out(spark, data_dir, name)}/run-{uuid.uuid4().hex}"
+    path = _new(spark, data_dir, name)
     write_parquet(df, path, partition_by=partition_by)
     return spark.read.parquet(path)
 
@@ -372,7 +376,7 @@ def duplicate_metadata_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_redelivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log, apply the re-sent week as one commit, and read the merged log."""
-    path = _out(spark, data_dir, "stored_log")
+    path = _new(spark, data_dir, "stored_log")
     I.store_log(_log(spark, data_dir), path)
     I.apply_resend(_resend(spark, data_dir), path, R.RESEND_WINDOW)
     return I.read_stored_log(spark, path)
@@ -380,19 +384,19 @@ def merge_redelivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_dau_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log and its daily actives, merge the re-send, and rewrite only the touched days."""
-    log_path = _out(spark, data_dir, "stored_log_for_refresh")
-    dau_path = _out(spark, data_dir, "stored_daily_active_users")
+    log_path = _new(spark, data_dir, "stored_log_for_refresh")
+    dau_path = _new(spark, data_dir, "stored_daily_active_users")
     log = _log(spark, data_dir)
     I.store_log(log, log_path)
     I.store_daily_active_users(log, dau_path)
     I.apply_resend(_resend(spark, data_dir), log_path, R.RESEND_WINDOW)
     I.refresh_daily_active_users(spark, log_path, dau_path, R.RESEND_WINDOW)
-    return spark.read.parquet(dau_path).select("interaction_date", "dau")
+    return I.read_daily_active_users(spark, dau_path)
 
 
 def user_last_seen_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the log, then the re-send, into a fresh per-user last-seen table."""
-    path = f"{_out(spark, data_dir, 'user_last_seen')}/{_dt.datetime.now(_dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}"
+    path = _new(spark, data_dir, "user_last_seen")
     I.upsert_last_seen(spark, path, _log(spark, data_dir))
     I.upsert_last_seen(spark, path, _resend(spark, data_dir))
     return read_latest(spark, path)

@@ -7,8 +7,10 @@ executor can read them back after a node is lost.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -24,27 +26,31 @@ def output_path(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/footfall/{name}"
 
 
-def latest_version(spark: SparkSession, path: str) -> int | None:
-    """Highest committed ``version=N`` folder under ``path``, or None when there is none."""
+def read_rows(spark: SparkSession, path: str) -> list:
+    """All rows of a small Parquet log of commits, none when it doesn't exist yet."""
     try:
-        found = spark.read.parquet(path).agg(F.max("version")).first()[0]
-    except Exception as exc:  # an empty or missing folder has no versions yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
+        return spark.read.parquet(path).collect()
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return []
         raise
-    return None if found is None else int(found)
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
-    """The latest committed version of a versioned table, without the version column."""
-    v = latest_version(spark, path)
-    if v is None:
-        return None
-    return spark.read.parquet(f"{path}/version={v}")
-
-
-def commit_version(df: DataFrame, path: str, version: int) -> DataFrame:
-    """Write ``df`` as ``version=N``; the folder becomes visible only when the job commits."""
-    target = f"{path}/version={version}"
-    df.write.mode("overwrite").parquet(target)
-    return df.sparkSession.read.parquet(target)
+    """The latest committed version of a versioned table, or None when there is none."""
+    commits = read_rows(spark, f"{path}/commits")
+    return spark.read.parquet(f"{path}/data/{max(commits).folder}") if commits else None
+
+
+def commit_version(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the table's next version.
+
+    The data goes to a folder of its own; one row in ``commits`` then makes it
+    the current version, so a write that breaks off changes nothing.
+    """
+    spark = df.sparkSession
+    commits, folder = read_rows(spark, f"{path}/commits"), uuid.uuid4().hex
+    df.write.parquet(f"{path}/data/{folder}")
+    version = max(commits).version + 1 if commits else 1
+    spark.createDataFrame([(version, folder)], "version long, folder string").coalesce(1).write.mode("append").parquet(f"{path}/commits")
+    return spark.read.parquet(f"{path}/data/{folder}")

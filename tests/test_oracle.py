@@ -137,7 +137,7 @@ def test_incremental_refresh_matches_full_recompute(spark, odd, scratch_dir):
     for _ in range(2):
         incremental.apply_resend(resend, log_path, reconcile.RESEND_WINDOW)
         incremental.refresh_daily_active_users(spark, log_path, dau_path, reconcile.RESEND_WINDOW)
-        ok, msg = compare(spark.read.parquet(dau_path), odd, incremental.INCREMENTAL_DAU_REFRESH_SQL)
+        ok, msg = compare(incremental.read_daily_active_users(spark, dau_path), odd, incremental.INCREMENTAL_DAU_REFRESH_SQL)
         assert ok, msg
         ok, msg = compare(incremental.read_stored_log(spark, log_path), odd, reconcile.MERGE_REDELIVERY_SQL)
         assert ok, msg
