@@ -9,6 +9,7 @@ an archive again gives the same records.
 
 from __future__ import annotations
 
+import gzip
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -23,6 +24,8 @@ ARC_FIELDS = {1: 4, 2: 9}
 _ARC = "archive string, offset long, url string, ip string, date string, mime string, truncated boolean, http binary, payload binary"
 _WARC = "record_id string, type string, date string, url string, payload_digest string, payload_length long, refers_to string, refers_to_url string, payload binary"
 _BATCH_BYTES = 8 << 20
+#: Archives are mostly kept in this form; reading takes plain files too.
+GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 #: Smallest payload that a revisit record replaces.
 REVISIT_BYTES = 1000
 
@@ -39,6 +42,11 @@ def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*held), schema.types)], schema=schema)
 
 
+def _plain(data: pa.Scalar) -> bytes:
+    data = data.as_py()
+    return gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data
+
+
 def _schema(ddl: str) -> pa.Schema:
     kinds = {"string": pa.string(), "long": pa.int64(), "boolean": pa.bool_(), "binary": pa.binary()}
     return pa.schema([(name, kinds[kind]) for name, kind in (x.split() for x in ddl.split(", "))])
@@ -107,7 +115,7 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = (r for name, data in zip(batch.column(0), batch.column(1)) for r in arc_records(name.as_py(), data.as_py()))
+            rows = (r for name, data in zip(batch.column(0), batch.column(1)) for r in arc_records(name.as_py(), _plain(data)))
             yield from _batches(rows, _schema(_ARC))
 
     return _files(spark, path).mapInArrow(parse, _ARC)
@@ -118,7 +126,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _batches((r for data in batch.column(1) for r in warc_records(data.as_py())), _schema(_WARC))
+            yield from _batches((r for data in batch.column(1) for r in warc_records(_plain(data))), _schema(_WARC))
 
     return _files(spark, path).mapInArrow(parse, _WARC)
 
@@ -140,10 +148,9 @@ def write_warc(records: DataFrame, path: str, newest: Column) -> None:
         stamp.alias("stamp"), "url", "ip", "mime", "truncated", "http", "payload",
         F.sha1("payload").alias("digest"), F.octet_length("payload").alias("size"), newest.alias("newest"),
     )
-    rows = saved(rows, "records")
     keeper = F.max(F.struct("newest", "record_id", "url", "stamp")).alias("keeper")
     shared = rows.where(F.col("size") >= REVISIT_BYTES).groupBy("digest").agg(keeper, F.count("*").alias("n")).where("n > 1").drop("n")
-    rows = rows.join(shared.hint("shuffle_hash"), "digest", "left")
+    rows = rows.join(saved(shared, "shared-payloads"), "digest", "left")
     again = F.col("keeper.record_id").isNotNull() & (F.col("keeper.record_id") != F.col("record_id"))
     web = F.octet_length("http") > 0
     block = F.concat(F.col("http").cast("string"), F.when(again, F.lit("")).otherwise(F.col("payload").cast("string")))
@@ -171,4 +178,4 @@ def write_warc(records: DataFrame, path: str, newest: Column) -> None:
         field("Content-Length", F.octet_length(block).cast("string")),
         F.lit("\r\n"), block, F.lit("\r\n"),
     )
-    rows.select(text.alias("value")).write.option("lineSep", "\r\n").text(path)
+    rows.select(text.alias("value")).write.options(lineSep="\r\n", **GZIP).text(path)
