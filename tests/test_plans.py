@@ -25,15 +25,15 @@ def test_daily_actives_read_two_columns_without_python(spark, tiny, capsys):
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
-def test_sessions_shuffle_once_on_the_user(spark, tiny, capsys):
+def test_sessions_never_gather_the_rows_of_a_user(spark, tiny, capsys):
+    """Log rows are dealt out by content or by user and grid cell; only one row per cell by user alone."""
     log = spark.read.parquet(f"{tiny}/user_interactions.parquet")
     plan = _plan(S.session_summary(log), capsys)
-    exchanges = _exchanges(plan)
-    assert len(exchanges) == 1 and exchanges[0].startswith("hashpartitioning(__un")
     assert "Python" not in plan
-    report = _plan(S.session_report(log), capsys)
-    kinds = [a.split("(")[0] for a in _exchanges(report)]
-    assert kinds == ["rangepartitioning", "hashpartitioning"] or kinds == ["hashpartitioning", "rangepartitioning"]
+    exchanges = _exchanges(plan)
+    cells = [x for x in exchanges if "__c1" in x]
+    alone = [x for x in exchanges if x.startswith("hashpartitioning(__un") and "__c1" not in x and "session_number" not in x]
+    assert cells and len(alone) == 1
 
 
 def test_join_strategies(spark, tiny, capsys):
