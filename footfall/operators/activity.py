@@ -53,6 +53,30 @@ def monthly_active_users(
     return with_audit_columns(out, run_ts)
 
 
+def user_growth_monthly(log: DataFrame) -> DataFrame:
+    """Per month: active users, and how many are new, stayed, came back or left since the month before.
+
+    Months without actions have rows too.  Users meet as distinct (user, month)
+    pairs; the running steps after that see one row per month.
+    """
+    pairs = log.select("user_id", month_start(start_date()).alias("month_start")).dropna().distinct()
+    before = F.lag("month_start").over(Window.partitionBy("user_id").orderBy("month_start"))
+    stayed = F.col("before") == F.add_months("month_start", -1)
+    months = pairs.withColumn("before", before).groupBy("month_start").agg(
+        F.count(F.lit(1)).alias("active_users"),
+        F.count_if(F.col("before").isNull()).alias("new_users"),
+        F.count_if(stayed).alias("retained_users"),
+        F.count_if(~stayed).alias("returning_users"),
+    )
+    in_order = Window.orderBy("month_start")
+    until = F.coalesce(F.add_months(F.lead("month_start").over(in_order), -1), F.col("month_start"))
+    each = months.withColumn("until", until).withColumn("month", F.explode(F.expr("sequence(month_start, until, interval 1 month)")))
+    counts = ["active_users", "new_users", "retained_users", "returning_users"]
+    full = each.select(F.col("month").alias("month_start"), *[F.when(F.col("month") == F.col("month_start"), F.col(c)).otherwise(0).alias(c) for c in counts])
+    lost = F.coalesce(F.lag("active_users").over(in_order), F.lit(0)) - F.col("retained_users")
+    return full.withColumn("lost_users", lost)
+
+
 def week_start(date: Column) -> Column:
     """Monday on or before the date (pure date arithmetic, no time zone involved)."""
     return F.date_sub(date, (F.dayofweek(date) + 5) % 7)
@@ -452,3 +476,22 @@ last AS (
 ends AS (SELECT max(last_active_date) AS end_date FROM last)
 SELECT user_id, last_active_date, CAST(end_date - last_active_date AS INTEGER) AS days_inactive
 FROM last, ends WHERE end_date - last_active_date >= 30"""
+
+USER_GROWTH_MONTHLY_SQL = (
+    "WITH " + PARSED_LOG_SQL + """,
+pairs AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('month', start_time) AS DATE) AS month FROM parsed
+  WHERE user_id IS NOT NULL AND start_time IS NOT NULL
+),
+months AS (SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month_start FROM pairs),
+flagged AS (
+  SELECT p.*, p.month = min(p.month) OVER (PARTITION BY p.user_id) AS is_new, b.user_id IS NOT NULL AS stayed, a.user_id IS NULL AS leaves
+  FROM pairs p
+  LEFT JOIN pairs b ON b.user_id = p.user_id AND b.month = p.month - INTERVAL 1 MONTH
+  LEFT JOIN pairs a ON a.user_id = p.user_id AND a.month = p.month + INTERVAL 1 MONTH
+)
+SELECT month_start, count(f.user_id) AS active_users, count(*) FILTER (WHERE is_new) AS new_users,
+       count(*) FILTER (WHERE stayed) AS retained_users, count(*) FILTER (WHERE NOT stayed AND NOT is_new) AS returning_users,
+       (SELECT count(*) FROM flagged g WHERE g.leaves AND g.month = month_start - INTERVAL 1 MONTH) AS lost_users
+FROM months LEFT JOIN flagged f ON f.month = month_start GROUP BY month_start"""
+)

@@ -21,7 +21,8 @@ hour suits logs in which one account acts millions of times a day).
 Windows run per cell, in parallel; a small table with one row per user and
 cell carries what crosses a cell's edge (the last action's end, the
 running maximum of ends, the number of sessions opened so far), and one
-join stitches it back.  The result is exactly that of a single window per
+join stitches it back.  The numbered cells are written once to the shared
+folder, as both the small table and the join read them.  The result is exactly that of a single window per
 user, whatever the width.  Identical rows are collapsed to one row with a
 count before that and expanded afterwards, so a mass of copies does not
 fill a cell; distinct rows of one user that share a start second stay in
@@ -37,6 +38,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.audit import with_audit_columns
 from footfall.operators.common import MIN_LONG, SPANS_SQL, USER_ORDER_SQL, wall_time_from_epoch, with_spans
+from footfall.plans.storage import stored
 
 GAP_SECONDS = 1200
 #: Width of the time grid on which every user's actions are cut for numbering.
@@ -97,7 +99,7 @@ def _number_previous(x: DataFrame, order: list[Column], gap: int, page: Column)
         {"__lf": F.when(F.col("__rn") == 1, 0).otherwise(local_new.cast("int")), "__cn": copy_new.cast("long")}
     )
     y = y.withColumn("__wt", F.col("__lf") + (F.col("__m") - 1) * F.col("__cn"))
-    y = y.withColumn("__lc", F.sum("__wt").over(running))
+    y = stored(y.withColumn("__lc", F.sum("__wt").over(running)), "numbered-cells")
     wc = _chunk_order()
     chunks = y.groupBy(*_KEYS).agg(
         F.max(F.when(F.col("__rn") == 1, s)).alias("__fs"),
@@ -168,6 +170,7 @@ def _number_merged(x: DataFrame, order: list[Column], gap: int, dur_col: str) ->
     y = y.withColumns({"__f": new.cast("long"), "__cn": s.isNull().cast("long")})
     y = y.withColumn("__wt", F.col("__f") + (F.col("__m") - 1) * F.col("__cn"))
     y = y.withColumn("__lc", F.sum("__wt").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    y = stored(y, "numbered-cells")
     counts = y.groupBy(*_KEYS).agg(F.max("__lc").alias("__cf"))
     counts = counts.withColumn(
         "__off",
@@ -271,12 +274,18 @@ def _summary_with_keys(
     grid_seconds: int,
     user_col: str,
 ) -> DataFrame:
-    x = sessionized(log, rule, gap_seconds, grid_seconds, user_col)
-    action = F.col("action_type") if "action_type" in log.columns else F.lit(None).cast("string")
+    """One row per session with its user keys.
+
+    Rows that agree in start and duration open the same sessions in any order,
+    and of an action only its presence counts (missing ones come first, as in
+    the full order), so no other column is read.
+    """
+    acted = F.when(F.col("action_type").isNotNull(), F.lit("")).alias("action_type")
+    x = sessionized(log.select(user_col, "timestamp", "duration_ms", acted), rule, gap_seconds, grid_seconds, user_col)
     agg = x.groupBy("__un", "__uk", user_col, "session_number").agg(
         F.min("start_second").alias("__lo"),
         F.max("end_second").alias("__hi"),
-        F.count(action).alias("actions_per_session"),
+        F.count("action_type").alias("actions_per_session"),
     )
     return agg.select(
         "__un",
@@ -312,13 +321,13 @@ def session_report(
     """Session report: one row per session with the user's mean session length, sorted by user.
 
     The mean is a partial aggregate joined back on the user.  The summary and
-    the means are checkpointed first: sessions are numbered once, and with
+    the means are stored first: sessions are numbered once, and with
     nothing between the join and its shuffles adaptive execution can split
     the partition of a user with very many sessions.
     """
-    summary = _summary_with_keys(log, rule, gap_seconds, grid_seconds, user_col).checkpoint()
+    summary = stored(_summary_with_keys(log, rule, gap_seconds, grid_seconds, user_col), "session-summary")
     means = summary.groupBy(*_USER_KEYS).agg(F.avg("session_duration_seconds").alias("avg_session_duration_seconds"))
-    with_mean = summary.join(means.checkpoint(), _USER_KEYS)
+    with_mean = summary.join(stored(means, "session-means"), _USER_KEYS)
     report = (
         with_mean.select(
             "user_id",

@@ -9,19 +9,16 @@ collisions that make a register-only HyperLogLog miss by one in twenty; at
 0.8 %, so a 5 % bound is over six standard errors.  A sketch never exceeds
 2^k bytes.
 
-Heavy hitters use a Misra-Gries summary.  Each task folds its Arrow
-batches into at most ``k`` counters (``mapInPandas``); the per-task
-summaries are summed by value in one small shuffle.  A task's counters undercount its rows by at most
-``N_task / (k + 1)``, so the summed counters undercount the whole log by at
-most ``N / (k + 1)``, and no per-value count over the whole log is ever
-built.
+Heavy hitters use Spark's frequent-items sketch (``approx_top_k``): one pass,
+with a bounded number of counters per task, so no per-value count over the
+whole log is ever built.  With ``4 / error`` tracked items, an estimate is
+off by less than ``error`` times the row count.
 """
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,21 +64,6 @@ def approx_distinct_pages_per_day(log: DataFrame, lg_config_k: int = DEFAULT_LG_
     )
 
 
-def _misra_gries(column: str, k: int):
-    def fold(batches):
-        counters = pd.Series(dtype="int64")
-        for pdf in batches:
-            values = pdf[column].dropna()
-            counters = counters.add(values.value_counts(), fill_value=0)
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        out = pd.DataFrame({column: counters.index.astype(object), "c": counters.to_numpy(dtype="int64")})
-        yield out
-
-    return fold
-
-
 def heavy_hitters(
     df: DataFrame,
     column: str,
@@ -91,17 +73,17 @@ def heavy_hitters(
     """Values occurring in at least ``support`` of the non-NULL rows, with estimated counts.
 
     Every value at or above ``support`` is reported, none below
-    ``support - error``, and each estimate undercounts the exact count by
-    at most ``error`` times the non-NULL row count.
+    ``support - 2 * error``, and each estimate is within ``error`` times the
+    non-NULL row count of the exact count.
     """
     if not 0 < error < support:
         raise ValueError("need 0 < error < support")
-    k = math.ceil(1 / error)
-    schema = f"`{column}` string, c long"
-    summed = df.select(column).mapInPandas(_misra_gries(column, k), schema).groupBy(column).agg(F.sum("c").alias("c"))
-    # Non-NULL values: one count over the column, in the JVM.
-    n = df.select(F.count(column)).scalar()
-    return summed.where(F.col("c") >= F.lit(support - error) * n).select(column, F.col("c").alias("actions_estimate"))
+    least = support - error
+    top = F.call_function("approx_top_k", F.col(column), F.lit(math.ceil(1 / least)), F.lit(math.ceil(4 / error)))
+    found = df.where(F.col(column).isNotNull()).agg(top.alias("top"), F.count(F.lit(1)).alias("n"))
+    return found.select(F.explode("top").alias("t"), "n").where(F.col("t.count") >= F.lit(least) * F.col("n")).select(
+        F.col("t.item").alias(column), F.col("t.count").alias("actions_estimate")
+    )
 
 
 def approx_top_pages(log: DataFrame, support: float = 0.002, error: float = 0.0005) -> DataFrame:

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators import activity as A
+from footfall.operators import capacity as C
 from footfall.operators import enrich as E
+from footfall.operators import history as H
 from footfall.operators import quality as Q
 from footfall.operators import reconcile as R
 from footfall.operators import segments as G
@@ -33,6 +35,7 @@ from footfall.sources.typed import interactions_typed, metadata_typed
 LOG = "user_interactions"
 USERS = "user_metadata"
 RESEND = "interaction_redelivery"
+VERSIONS = "user_metadata_versions"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -51,6 +54,10 @@ def _resend(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, RESEND))
 
 
+def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_parquet(spark, table_path(data_dir, VERSIONS))
+
+
 def _out(spark: SparkSession, data_dir: str, name: str) -> str:
     """Folder of a job's outputs over one input folder."""
     base = data_dir.rstrip("/")
@@ -115,6 +122,10 @@ def new_users_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.new_users_daily(_log(spark, data_dir))
 
 
+def user_growth_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.user_growth_monthly(_log(spark, data_dir))
+
+
 def user_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.user_activity_profile(_log(spark, data_dir))
 
@@ -223,6 +234,14 @@ def sessions_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.sessions_by_device(_log(spark, data_dir), _users(spark, data_dir))
 
 
+def session_report_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.session_report_by_day(_log(spark, data_dir))
+
+
+def peak_concurrent_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.peak_concurrent_users(_log(spark, data_dir))
+
+
 def page_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.page_transition_counts(_log(spark, data_dir))
 
@@ -246,6 +265,16 @@ def enrich_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish(spark, joined, data_dir, "enrich_interactions")
 
 
+def enrich_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log with the attributes users had at the time, published as Parquet."""
+    return _publish(spark, H.enrich_as_of(_log(spark, data_dir), _versions(spark, data_dir)), data_dir, "enrich_as_of")
+
+
+def user_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What held for each user from when to when."""
+    return H.user_attribute_history(_versions(spark, data_dir))
+
+
 def enrich_broadcast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enrichment join with the user extract broadcast after a row-count check."""
     return E.enrich(_log(spark, data_dir), _users(spark, data_dir), strategy="broadcast", hot_share=0.001)

@@ -26,6 +26,17 @@ def output_path(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/footfall/{name}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new shared folder and read it back.
+
+    Later steps then share one computation, read only the columns they use,
+    and a lost executor costs a re-read instead of a re-run.
+    """
+    path = output_path(df.sparkSession, f"steps/{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_rows(spark: SparkSession, path: str) -> list:
     """All rows of a small Parquet log of commits, none when it doesn't exist yet."""
     try:

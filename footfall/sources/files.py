@@ -89,9 +89,13 @@ def read_csv(
     )
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write CSV with one header line per file, replacing the folder."""
-    df.write.mode(mode).options(**_CSV_WRITE).csv(path)
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", max_file_rows: int = 1_000_000) -> None:
+    """Write CSV with one header line per file, replacing the folder.
+
+    Values may span lines, so a file is read by one task; ``max_file_rows``
+    keeps that task small.
+    """
+    df.write.mode(mode).options(**_CSV_WRITE, maxRecordsPerFile=max_file_rows).csv(path)
 
 
 # Reference SQL (DuckDB) for the tests: a round trip returns the table unchanged.

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("user_interactions", "user_metadata", "interaction_redelivery")
+TABLES = ("user_interactions", "user_metadata", "interaction_redelivery", "user_metadata_versions")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

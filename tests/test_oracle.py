@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from footfall.operators import activity, enrich, quality, reconcile, sessions
+from footfall.operators import activity, capacity, enrich, history, quality, reconcile, sessions
 from footfall.operators import sessions as S
 from footfall.operators.activity import daily_active_users, monthly_active_users
 from footfall.plans import incremental
@@ -14,6 +14,7 @@ from tests.oracle import compare
 LOG = "user_interactions"
 USERS = "user_metadata"
 RESEND = "interaction_redelivery"
+VERSIONS = "user_metadata_versions"
 
 
 def _t(spark, d, name):
@@ -35,6 +36,11 @@ CASES = {
     "daily_actions_by_type": (lambda s, d: activity.daily_actions_by_type(_t(s, d, LOG)), activity.DAILY_ACTIONS_BY_TYPE_SQL),
     "app_version_adoption": (lambda s, d: activity.app_version_adoption(_t(s, d, LOG)), activity.APP_VERSION_ADOPTION_SQL),
     "new_users_daily": (lambda s, d: activity.new_users_daily(_t(s, d, LOG)), activity.NEW_USERS_DAILY_SQL),
+    "user_growth_monthly": (lambda s, d: activity.user_growth_monthly(_t(s, d, LOG)), activity.USER_GROWTH_MONTHLY_SQL),
+    "peak_concurrent_users": (lambda s, d: capacity.peak_concurrent_users(_t(s, d, LOG)), capacity.PEAK_CONCURRENT_USERS_SQL),
+    "session_report_by_day": (lambda s, d: capacity.session_report_by_day(_t(s, d, LOG)), capacity.SESSION_REPORT_BY_DAY_SQL),
+    "enrich_as_of": (lambda s, d: history.enrich_as_of(_t(s, d, LOG), _t(s, d, VERSIONS)), history.ENRICH_AS_OF_SQL),
+    "user_attribute_history": (lambda s, d: history.user_attribute_history(_t(s, d, VERSIONS)), history.USER_ATTRIBUTE_HISTORY_SQL),
     "user_activity_profile": (lambda s, d: activity.user_activity_profile(_t(s, d, LOG)), activity.USER_ACTIVITY_PROFILE_SQL),
     "cohort_retention_monthly": (
         lambda s, d: activity.cohort_retention_monthly(_t(s, d, LOG), _t(s, d, USERS)),

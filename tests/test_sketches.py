@@ -42,7 +42,7 @@ def test_heavy_hitters_guarantees(spark, sf001, odd):
         assert all(abs(exact[p] - got[p]) <= 0.0005 * n for p in got)
 
 
-def test_misra_gries_reduces_many_partitions(spark):
+def test_heavy_hitters_over_many_partitions(spark):
     # Made-up skewed values: value i occurs i times, spread over 16 partitions.
     df = spark.range(1, 301).select(F.explode(F.array_repeat(F.col("id").cast("string"), F.col("id").cast("int"))).alias("v"))
     df = df.repartition(16)
