@@ -82,7 +82,7 @@ def _counted(least: float):
         np.fill_diagonal(links, False)
         if (mine != mine[0]).any():
             links &= mine[:, None] != mine[None, :]
-        return pa.table({"id": table["id"], "n": links.sum(axis=1)})
+        return pa.table({"id": table["id"], "n": links @ table["copies"].to_numpy()})
 
     return count
 
@@ -118,21 +118,29 @@ def similar_vectors(
     usable = usable.withColumn("v", F.transform("v", lambda x: x / F.col("top")))  # so that squares neither overflow nor vanish
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x))
     usable = usable.withColumn("norm", norm).select("id", "label", F.transform("v", lambda x: x / F.col("norm")).alias("vector"))
-    usable = saved(usable, "vectors")
+    usable = saved(usable.withColumns({"h1": F.xxhash64("vector"), "h2": F.xxhash64(F.lit(1), "vector")}), "vectors")
+
+    # Equal vectors are compared as one, which counts for all of them.
+    equal = ["label", "h1", "h2"]
+    alike = saved(usable.groupBy(*equal).agg(F.min("id").alias("first"), F.count("*").alias("copies")), "distinct-vectors")
+    single = usable.join(alike.select(F.col("first").alias("id"), "copies"), "id").select("id", "label", "vector", "copies")
 
     partitions = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed = usable.mapInArrow(_keyed(passes), _ROWS)
+    keyed = single.mapInArrow(_keyed(passes), _ROWS)
     order = ["pass", "label", "key", "id"]
     links = keyed.repartitionByRange(partitions, *order).sortWithinPartitions(*order).mapInArrow(_neighbours(window, least), "src long, dst long")
     groups = components(links)
 
     blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / F.lit(block)).alias("blocks"))
-    members = usable.join(groups.withColumnRenamed("node", "id"), "id").join(blocks, "component")
+    members = single.join(groups.withColumnRenamed("node", "id"), "id").join(blocks, "component")
     members = members.withColumn("mine", F.pmod(F.xxhash64("id"), F.col("blocks")))
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    members = members.select("component", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"), "id", "mine", "vector")
-    counts = members.groupBy("component", "low", "high").applyInArrow(_counted(least), "id long, n long").groupBy("id").agg(F.sum("n").alias("n_links"))
-    found = counts.join(groups.withColumnRenamed("node", "id"), "id")
-    return every.select("id").join(found, "id", "left").select(
+    members = members.select("component", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"), "id", "mine", "vector", "copies")
+    counts = members.groupBy("component", "low", "high").applyInArrow(_counted(least), "id long, n long").groupBy("id").agg(F.sum("n").alias("others"))
+    found = alike.join(counts.join(groups.withColumnRenamed("node", "id"), "id").withColumnRenamed("id", "first"), "first", "left").select(
+        *equal, (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), F.coalesce("component", "first").alias("component")
+    )
+    linked = usable.select("id", *equal).join(saved(found, "vector-links"), equal).select("id", "n_links", "component")
+    return every.select("id").join(linked, "id", "left").select(
         "id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "id").alias("component")
     )
