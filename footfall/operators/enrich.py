@@ -8,8 +8,8 @@ strategies give the same multiset of rows:
     below ``spark.sql.autoBroadcastJoinThreshold`` and otherwise plans a
     shuffle join, whose skewed partitions adaptive execution splits.
 ``broadcast``
-    Broadcast the extract after checking that it holds at most
-    ``broadcast_max_rows`` rows; above that the salted join is used.
+    Broadcast the extract after checking that it takes at most
+    ``broadcast_max_bytes``; above that the salted join is used.
 ``salted``
     Shuffle join on (user, salt).  Each salted log row gets a salt from its
     row id, so even identical copies spread over ``buckets`` tasks; each
@@ -26,7 +26,13 @@ from pyspark.sql import functions as F
 from footfall.operators.common import PARSED_LOG_SQL, unique_name
 
 STRATEGIES = ("auto", "broadcast", "salted")
-DEFAULT_BROADCAST_MAX_ROWS = 5_000_000
+DEFAULT_BROADCAST_MAX_BYTES = 256 << 20
+
+
+def _size(table: DataFrame) -> int:
+    """Bytes of all values written as text, and 16 more for each."""
+    row = sum((F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) + 16 for c in table.columns), F.lit(0).cast("long"))
+    return table.agg(F.sum(row)).first()[0] or 0
 
 
 def _attributes(log: DataFrame, users: DataFrame, key: str) -> list[str]:
@@ -99,7 +105,7 @@ def enrich(
     strategy: str = "auto",
     buckets: int = 10,
     key: str = "user_id",
-    broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+    broadcast_max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES,
     hot_share: float | None = None,
 ) -> DataFrame:
     """Log columns in table order, then the extract's other columns, for every matching pair."""
@@ -111,9 +117,9 @@ def enrich(
     right_key = unique_name(f"{key}_r", set(log.columns) | set(users.columns))
     right = users.select(F.col(key).alias(right_key), *attrs)
     if strategy == "broadcast":
-        # The size check is one count over the extract; a larger extract
+        # The size check is one pass over the extract; a larger extract
         # would not fit every executor, so fall back to the salted join.
-        if users.limit(broadcast_max_rows + 1).count() > broadcast_max_rows:
+        if _size(users) > broadcast_max_bytes:
             return enrich_salted(log, users, buckets, key, hot_share)
         right = F.broadcast(right)
     joined = log.join(right, log[key] == right[right_key], "inner")

@@ -42,20 +42,35 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_parquet(spark, table_path(data_dir, name))
+
+
+def _checked(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """The named tables, or one error that names every required column they lack."""
+    tables = {name: _table(spark, data_dir, name) for name in names}
+    Q.require_columns(tables, {name: Q.REQUIRED_COLUMNS[LOG if name == RESEND else name] for name in names})
+    return list(tables.values())
+
+
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_parquet(spark, table_path(data_dir, LOG))
+    return _checked(spark, data_dir, LOG)[0]
 
 
 def _users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_parquet(spark, table_path(data_dir, USERS))
+    return _checked(spark, data_dir, USERS)[0]
 
 
-def _resend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_parquet(spark, table_path(data_dir, RESEND))
+def _log_and_users(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return _checked(spark, data_dir, LOG, USERS)
+
+
+def _log_and_resend(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return _checked(spark, data_dir, LOG, RESEND)
 
 
 def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_parquet(spark, table_path(data_dir, VERSIONS))
+    return _table(spark, data_dir, VERSIONS)
 
 
 def _out(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -103,11 +118,11 @@ def dau_mau_stickiness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dau_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.dau_by_country(_log(spark, data_dir), _users(spark, data_dir))
+    return A.dau_by_country(*_log_and_users(spark, data_dir))
 
 
 def mau_by_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.mau_by_subscription(_log(spark, data_dir), _users(spark, data_dir))
+    return A.mau_by_subscription(*_log_and_users(spark, data_dir))
 
 
 def daily_actions_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +146,7 @@ def user_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_retention_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.cohort_retention_monthly(_log(spark, data_dir), _users(spark, data_dir))
+    return A.cohort_retention_monthly(*_log_and_users(spark, data_dir))
 
 
 def hourly_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,7 +246,7 @@ def sessions_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sessions_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.sessions_by_device(_log(spark, data_dir), _users(spark, data_dir))
+    return S.sessions_by_device(*_log_and_users(spark, data_dir))
 
 
 def session_report_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,7 +268,7 @@ def user_behavior_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subscription_tier_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tier predictions and upgrade scores for users with a known tier."""
-    return G.subscription_tier_classifier(_log(spark, data_dir), _users(spark, data_dir))
+    return G.subscription_tier_classifier(*_log_and_users(spark, data_dir))
 
 
 # --- enrichment -------------------------------------------------------------------
@@ -261,7 +276,7 @@ def subscription_tier_classifier(spark: SparkSession, data_dir: str) -> DataFram
 
 def enrich_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log joined to user attributes, published as Parquet."""
-    joined = E.enrich(_log(spark, data_dir), _users(spark, data_dir), strategy="auto")
+    joined = E.enrich(*_log_and_users(spark, data_dir), strategy="auto")
     return _publish(spark, joined, data_dir, "enrich_interactions")
 
 
@@ -276,23 +291,23 @@ def user_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_broadcast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The enrichment join with the user extract broadcast after a row-count check."""
-    return E.enrich(_log(spark, data_dir), _users(spark, data_dir), strategy="broadcast", hot_share=0.001)
+    """The enrichment join with the user extract broadcast after a check of its size."""
+    return E.enrich(*_log_and_users(spark, data_dir), strategy="broadcast", hot_share=0.001)
 
 
 def enrich_interactions_salted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.enrich(_log(spark, data_dir), _users(spark, data_dir), strategy="salted", buckets=10, hot_share=0.001)
+    return E.enrich(*_log_and_users(spark, data_dir), strategy="salted", buckets=10, hot_share=0.001)
 
 
 def unmatched_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log rows without a user extract row, written beside the enriched log."""
-    out = E.unmatched_interactions(_log(spark, data_dir), _users(spark, data_dir))
+    out = E.unmatched_interactions(*_log_and_users(spark, data_dir))
     return _publish(spark, out, data_dir, "unmatched_interactions")
 
 
 def enriched_log_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched log written partitioned by action date; returns the folder read back."""
-    joined = E.enrich(_log(spark, data_dir), _users(spark, data_dir)).withColumn("activity_date", start_date("timestamp"))
+    joined = E.enrich(*_log_and_users(spark, data_dir)).withColumn("activity_date", start_date("timestamp"))
     return _publish(spark, joined, data_dir, "enriched_log_by_date", partition_by=["activity_date"])
 
 
@@ -328,7 +343,7 @@ def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the user extract twice to one folder; the second write replaces the first, so rows are not doubled."""
-    users = _users(spark, data_dir)
+    users = _table(spark, data_dir, USERS)
     path = _out(spark, data_dir, "parquet_sink")
     write_parquet(users, path)
     write_parquet(users, path)
@@ -337,7 +352,7 @@ def parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the log as CSV twice (the second replaces the first) and read it back typed."""
-    log = _log(spark, data_dir)
+    log = _table(spark, data_dir, LOG)
     path = _out(spark, data_dir, "csv_sink")
     write_csv(log, path)
     write_csv(log, path)
@@ -348,7 +363,7 @@ def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {LOG: _log(spark, data_dir), USERS: _users(spark, data_dir)}
+    return {name: _table(spark, data_dir, name) for name in (LOG, USERS)}
 
 
 def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -359,7 +374,9 @@ def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.null_report(_inputs(spark, data_dir))
+    tables = _inputs(spark, data_dir)
+    Q.require_columns(tables)
+    return Q.null_report(tables)
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -373,11 +390,11 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.table_profile({LOG: _log(spark, data_dir), USERS: _users(spark, data_dir), RESEND: _resend(spark, data_dir)})
+    return Q.table_profile({name: _table(spark, data_dir, name) for name in (LOG, USERS, RESEND)})
 
 
 def table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.resend_diff(_log(spark, data_dir), _resend(spark, data_dir))
+    return R.resend_diff(*_log_and_resend(spark, data_dir))
 
 
 def invalid_timestamp_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -406,8 +423,9 @@ def duplicate_metadata_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_redelivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log, apply the re-sent week as one commit, and read the merged log."""
     path = _new(spark, data_dir, "stored_log")
-    I.store_log(_log(spark, data_dir), path)
-    I.apply_resend(_resend(spark, data_dir), path, R.RESEND_WINDOW)
+    log, resend = _log_and_resend(spark, data_dir)
+    I.store_log(log, path)
+    I.apply_resend(resend, path, R.RESEND_WINDOW)
     return I.read_stored_log(spark, path)
 
 
@@ -415,10 +433,10 @@ def incremental_dau_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log and its daily actives, merge the re-send, and rewrite only the touched days."""
     log_path = _new(spark, data_dir, "stored_log_for_refresh")
     dau_path = _new(spark, data_dir, "stored_daily_active_users")
-    log = _log(spark, data_dir)
+    log, resend = _log_and_resend(spark, data_dir)
     I.store_log(log, log_path)
     I.store_daily_active_users(log, dau_path)
-    I.apply_resend(_resend(spark, data_dir), log_path, R.RESEND_WINDOW)
+    I.apply_resend(resend, log_path, R.RESEND_WINDOW)
     I.refresh_daily_active_users(spark, log_path, dau_path, R.RESEND_WINDOW)
     return I.read_daily_active_users(spark, dau_path)
 
@@ -426,8 +444,8 @@ def incremental_dau_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_last_seen_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the log, then the re-send, into a fresh per-user last-seen table."""
     path = _new(spark, data_dir, "user_last_seen")
-    I.upsert_last_seen(spark, path, _log(spark, data_dir))
-    I.upsert_last_seen(spark, path, _resend(spark, data_dir))
+    for batch in _log_and_resend(spark, data_dir):
+        I.upsert_last_seen(spark, path, batch)
     return read_latest(spark, path)
 
 

@@ -53,6 +53,14 @@ def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(f"{path}/data/{max(commits).folder}") if commits else None
 
 
+def empty_old_versions(spark: SparkSession, path: str) -> None:
+    """Overwrite every version but the latest with an empty table, so that no file keeps its rows."""
+    *old, latest = sorted(read_rows(spark, f"{path}/commits"))
+    nothing = spark.createDataFrame([], spark.read.parquet(f"{path}/data/{latest.folder}").schema)
+    for commit in old:
+        nothing.write.mode("overwrite").parquet(f"{path}/data/{commit.folder}")
+
+
 def commit_version(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as the table's next version.
 

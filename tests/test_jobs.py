@@ -8,6 +8,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from footfall.operators.quality import MissingColumnsError
 from footfall.plans import jobs
 from footfall.plans.storage import output_path
 
@@ -47,3 +48,16 @@ def test_a_second_run_leaves_the_first_result_readable(spark, tiny):
     first = jobs.daily_active_users(spark, tiny)
     second = jobs.daily_active_users(spark, tiny)
     assert first.count() == second.count() > 0
+
+
+def test_jobs_name_all_missing_columns_before_they_start(spark, tiny, scratch_dir):
+    log = spark.read.parquet(f"{tiny}/user_interactions.parquet")
+    users = spark.read.parquet(f"{tiny}/user_metadata.parquet")
+    log.drop("action_type", "page_id").write.parquet(f"{scratch_dir}/a/user_interactions.parquet")
+    users.drop("country").write.parquet(f"{scratch_dir}/a/user_metadata.parquet")
+    with pytest.raises(MissingColumnsError, match="action_type.*page_id"):
+        jobs.session_report(spark, f"{scratch_dir}/a")
+    with pytest.raises(MissingColumnsError, match="action_type.*page_id.*country"):
+        jobs.dau_by_country(spark, f"{scratch_dir}/a")
+    log.drop("app_version").write.parquet(f"{scratch_dir}/b/user_interactions.parquet")
+    assert jobs.session_report(spark, f"{scratch_dir}/b").count() == jobs.session_report(spark, tiny).count()

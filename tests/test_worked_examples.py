@@ -10,7 +10,6 @@ from footfall.operators.activity import daily_active_users, monthly_active_users
 from footfall.operators.enrich import enrich
 from footfall.operators.sessions import session_report
 
-# Made-up actions and user names for the test.
 ROWS = [
     ("1", "2024-12-01 10:00:00", 300000, "create"),
     ("1", "2024-12-01 10:18:00", 200000, "share"),
@@ -55,6 +54,21 @@ def test_session_report(spark):
     ]
 
 
+def test_session_report_over_integer_ids_and_a_null_user(spark):
+    rows = [(int(user), *rest) for user, *rest in ROWS] + [(None, "2024-12-03 16:00:00", 1000, "share")]
+    log = spark.createDataFrame(rows, SCHEMA.replace("user_id string", "user_id long"))
+    got = [(r.user_id, r.session_id, r.actions_per_session, r.avg_session_duration_seconds) for r in session_report(log).collect()]
+    assert got == [
+        (None, None, 1, 1.0),
+        (1, "1-1", 2, 560.0),
+        (1, "1-2", 1, 560.0),
+        (1, "1-3", 1, 560.0),
+        (2, "2-1", 1, 100.0),
+        (3, "3-1", 1, 200.0),
+        (3, "3-2", 1, 200.0),
+    ]
+
+
 def test_enrichment_keeps_every_match(spark):
     users = spark.createDataFrame([("1", "Kevin"), ("2", "Jane"), ("3", "Alice")], "user_id string, user_name string")
     names = {"1": "Kevin", "2": "Jane", "3": "Alice"}
