@@ -28,6 +28,22 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1) if len(column) else np.zeros((0, 1))
 
 
+def _unit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Vectors at length 1, without those that are empty, zero or hold a null or non-finite number."""
+    for batch in batches:
+        sizes = batch.column(2).value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+        for size in np.unique(sizes[sizes > 0]):
+            rows = batch.filter(pa.array(sizes == size))
+            x = _matrix(rows.column(2))  # a null is NaN here
+            top = np.abs(x).max(axis=1)
+            sound = np.isfinite(top) & (top > 0)
+            x = x[sound] / top[sound, None]  # so that squares neither overflow nor vanish
+            x /= np.sqrt((x * x).sum(axis=1, keepdims=True))
+            rows = rows.filter(pa.array(sound))
+            vectors = pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1, dtype=np.int32) * np.int32(size)), pa.array(x.ravel()))
+            yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), vectors], ["id", "label", "vector"])
+
+
 def _keyed(passes: int):
     """Each unit vector once for every pass, with the sides of that pass's planes as its key."""
 
@@ -112,12 +128,7 @@ def similar_vectors(
     numbers = F.col(vector_col).cast("array<double>")
     every = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("string").alias("label"), numbers.alias("v"))
     every = every.where("id is not null").dropDuplicates(["id"])
-    top = F.aggregate("v", F.lit(0.0), lambda a, x: F.greatest(a, F.abs(x)))
-    sound = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = every.where(F.col("label").isNotNull() & sound).withColumn("top", top).where("top > 0")
-    usable = usable.withColumn("v", F.transform("v", lambda x: x / F.col("top")))  # so that squares neither overflow nor vanish
-    norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x))
-    usable = usable.withColumn("norm", norm).select("id", "label", F.transform("v", lambda x: x / F.col("norm")).alias("vector"))
+    usable = every.where("label is not null and v is not null").mapInArrow(_unit, "id long, label string, vector array<double>")
     usable = saved(usable.withColumns({"h1": F.xxhash64("vector"), "h2": F.xxhash64(F.lit(1), "vector")}), "vectors")
 
     # Equal vectors are compared as one, which counts for all of them.
