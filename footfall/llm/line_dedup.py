@@ -1,8 +1,9 @@
 """Removal of line blocks that an earlier document holds too, by pairwise alignment.
 
 Documents that share a telling line are aligned with patience diff, and the
-aligned common blocks go from the later document. A line tells when it has
-enough words to be rare by chance and stands once in its document. It pairs a
+aligned common blocks go from the later document. Blocks that stand in another
+order there follow, by their telling lines. A line tells when it has enough
+words to be rare by chance and stands once in its document. It pairs a
 document with the first one that holds it, so there are never more pairs than
 lines, however many documents share one.
 """
@@ -105,6 +106,26 @@ def aligned_blocks(old: list[int], new: list[int]) -> list[tuple[int, int]]:
     return sorted(blocks)
 
 
+def shared_lines(old: list[int], new: list[int], sizes: list[int], min_words: int) -> list[int]:
+    """Places in `new` of its blocks of at least `min_words` words that `old` has too, in any order.
+
+    What patience diff leaves has moved: a block grows from each telling line
+    that is left, beside a place where `old` has that line.
+    """
+    gone = {k for a, b in aligned_blocks(old, new) if sum(sizes[a:b]) >= min_words for k in range(a, b)}
+    place = {x: i for i, x in reversed([*enumerate(old)])}
+    for j, x in enumerate(new):
+        if j in gone or sizes[j] < min_words or x not in place:
+            continue
+        shift, low, high = place[x] - j, j, j + 1
+        while low > max(0, -shift) and low - 1 not in gone and old[low - 1 + shift] == new[low - 1]:
+            low -= 1
+        while high < min(len(new), len(old) - shift) and high not in gone and old[high + shift] == new[high]:
+            high += 1
+        gone.update(range(low, high))
+    return sorted(gone)
+
+
 def _aligned(min_words: int):
     """The lines that each later document loses to an earlier one."""
 
@@ -112,9 +133,8 @@ def _aligned(min_words: int):
         for batch in batches:
             ids, earlier, gone = [], [], []
             for i, other, new, old, size in zip(*(batch.column(k).to_pylist() for k in range(5))):
-                size = np.frombuffer(size, np.int32)
-                blocks = aligned_blocks(np.frombuffer(old, np.int64).tolist(), np.frombuffer(new, np.int64).tolist())
-                lost = [k for a, b in blocks if size[a:b].sum() >= min_words for k in range(a, b)]
+                old, new = np.frombuffer(old, np.int64).tolist(), np.frombuffer(new, np.int64).tolist()
+                lost = shared_lines(old, new, np.frombuffer(size, np.int32).tolist(), min_words)
                 if lost:
                     ids.append(i), earlier.append(other), gone.append(lost)
             yield pa.RecordBatch.from_arrays(

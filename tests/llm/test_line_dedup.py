@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from footfall.llm.line_dedup import aligned_blocks, without_shared_lines
+from footfall.llm.line_dedup import aligned_blocks, shared_lines, without_shared_lines
 
 
 def test_blocks_are_common_and_in_order():
@@ -26,6 +26,14 @@ def test_blocks_are_common_and_in_order():
     assert aligned_blocks([1, 1], [1, 1]) == []
 
 
+def test_blocks_in_another_order_go_too(spark):
+    assert shared_lines([1, 2, 3, 4], [3, 4, 9, 1, 2], [5, 1, 5, 1, 5], 5) == [0, 1, 3, 4]
+    assert shared_lines([1, 2, 3], [3, 2, 1], [5, 2, 5], 5) == [0, 2]
+    a, b, c = ("the first made up line number one", "then a second line of text here", "one more line that is rather long")
+    docs = spark.createDataFrame([(1, f"{a}\n{b}\n{c}"), (2, f"{c}\nits own\n{b}\n{a}")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in without_shared_lines(docs).collect()} == {1: f"{a}\n{b}\n{c}", 2: "its own"}
+
+
 def test_shared_blocks_stay_in_the_first_document_only(spark):
     a, b, c, d = ("the first made up line number one", "then a second line of text here", "short", "one more line that is rather long")
     rows = [
