@@ -1,11 +1,11 @@
 """Removal of line blocks that an earlier document holds too, by pairwise alignment.
 
-Documents that share a telling line are aligned with patience diff, and the
+Documents that share a telling run are aligned with patience diff, and the
 aligned common blocks go from the later document. Blocks that stand in another
-order there follow, by their telling lines. A line tells when it has enough
-words to be rare by chance and stands once in its document. It pairs a
-document with the first one that holds it, so there are never more pairs than
-lines, however many documents share one.
+order there, or whose lines repeat, follow by their telling runs. A run tells
+when its lines together have just enough words to be rare by chance; often it
+is a single line. It pairs a document with the first one that holds it, so
+there are never more pairs than runs, however many documents share one.
 """
 
 from __future__ import annotations
@@ -44,20 +44,38 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, ["id", "lines", "sizes"])
 
 
+def telling_runs(codes: np.ndarray, sizes: np.ndarray, counts: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(start, end, code) of the runs of lines by which documents may be known.
+
+    These are the shortest runs of at least `min_words` words that begin or end
+    at each line with words, within documents of `counts` lines. Any block with
+    that many words consists of such runs, but for empty lines at its ends.
+    """
+    total, bounds = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]), np.cumsum(counts)
+    line, least = np.flatnonzero(sizes > 0), max(1, min_words)
+    first, last = np.repeat(bounds - counts, counts)[line], np.repeat(bounds, counts)[line]
+    end = np.searchsorted(total, total[line] + least)
+    start = np.searchsorted(total, total[line + 1] - least, "right") - 1
+    down, up = end <= last, start >= first
+    n = len(codes) + 1
+    start, end = np.divmod(np.unique(np.concatenate([line[down] * n + end[down], start[up] * n + line[up] + 1])), n)
+    return start, end, range_codes(np.ascontiguousarray(codes).view(np.uint8), start * 8, end * 8).view(np.int64)
+
+
 def _telling(min_words: int):
-    """The lines by which a document may be known: long enough, and once in it."""
+    """The codes of each document's telling runs."""
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             codes, counts = unpacked(batch.column(1), np.int64)
-            sizes, _ = unpacked(batch.column(2), np.int32)
-            owner = np.repeat(np.arange(len(counts)), counts)
-            order = np.lexsort((codes, owner))
-            same = (codes[order][1:] == codes[order][:-1]) & (owner[order][1:] == owner[order][:-1])
-            once = ~(np.append(same, False) | np.insert(same, 0, False)) if len(codes) else np.zeros(0, bool)
-            keep = order[once & (sizes[order] >= min_words)]
+            start, _, run = telling_runs(codes, unpacked(batch.column(2), np.int32)[0], counts, min_words)
+            owner = np.searchsorted(np.cumsum(counts), start, "right")
+            order = np.lexsort((run, owner))
+            run, owner = run[order], owner[order]
+            new = np.ones(len(run), bool)
+            new[1:] = (run[1:] != run[:-1]) | (owner[1:] != owner[:-1])
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            yield pa.RecordBatch.from_arrays([pa.array(ids[owner[keep]]), pa.array(codes[keep])], ["id", "line"])
+            yield pa.RecordBatch.from_arrays([pa.array(ids[owner[new]]), pa.array(run[new])], ["id", "run"])
 
     return pick
 
@@ -107,17 +125,21 @@ def aligned_blocks(old: list[int], new: list[int]) -> list[tuple[int, int]]:
 
 
 def shared_lines(old: list[int], new: list[int], sizes: list[int], min_words: int) -> list[int]:
-    """Places in `new` of its blocks of at least `min_words` words that `old` has too, in any order.
+    """Places in `new` of its blocks of at least `min_words` words that `old` has too, in any order and however often.
 
-    What patience diff leaves has moved: a block grows from each telling line
-    that is left, beside a place where `old` has that line.
+    What patience diff leaves has moved or repeats: a block grows from each
+    telling run that is left, beside the first place where `old` has that run.
     """
     gone = {k for a, b in aligned_blocks(old, new) if sum(sizes[a:b]) >= min_words for k in range(a, b)}
-    place = {x: i for i, x in reversed([*enumerate(old)])}
-    for j, x in enumerate(new):
-        if j in gone or sizes[j] < min_words or x not in place:
+    words, held = dict(zip(new, sizes)), set(old)
+    if not any(x in held and j not in gone for j, x in enumerate(new)):
+        return sorted(gone)
+    runs = [telling_runs(np.array(x, np.int64), np.array([words.get(y, 0) for y in x]), np.array([len(x)]), min_words) for x in (old, new)]
+    place = {run: i for i, run in zip(runs[0][0][::-1].tolist(), runs[0][2][::-1].tolist())}
+    for j, end, run in zip(*(x.tolist() for x in runs[1])):
+        if run not in place or all(k in gone for k in range(j, end)):
             continue
-        shift, low, high = place[x] - j, j, j + 1
+        shift, low, high = place[run] - j, j, end
         while low > max(0, -shift) and low - 1 not in gone and old[low - 1 + shift] == new[low - 1]:
             low -= 1
         while high < min(len(new), len(old) - shift) and high not in gone and old[high + shift] == new[high]:
@@ -162,17 +184,17 @@ def without_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     All columns stay; `text_col` is what is left, its lines in order. Three
     columns join them, in place of any of these names: n_lines, n_removed and
-    earlier, the ids of the documents that hold the removed lines. Only blocks
-    of at least `min_words` words go. A line is the text between line feeds,
+    earlier, the ids of the documents that hold the removed lines. All blocks
+    of at least `min_words` words go, and no shorter ones. A line is the text between line feeds,
     compared byte by byte. A null text stays null and has 0 lines; rows without
     an id stay as they are. Rows that share an id don't affect each other.
     """
     key = F.col(id_col).cast("long")
     texts = docs.select(key.alias("id"), F.col(text_col).alias("text")).where("id is not null")
     lines = saved(texts.mapInArrow(_lines, "id long, lines binary, sizes binary"), "lines")
-    told = lines.mapInArrow(_telling(min_words), "id long, line long")
-    first = saved(told.groupBy("line").agg(F.min("id").alias("earlier"), F.max("id").alias("last")).where("earlier < last"), "first")
-    pairs = saved(told.join(first, "line").where("id > earlier").select("id", "earlier").distinct(), "pairs")
+    told = lines.mapInArrow(_telling(min_words), "id long, run long")
+    first = saved(told.groupBy("run").agg(F.min("id").alias("earlier"), F.max("id").alias("last")).where("earlier < last"), "first")
+    pairs = saved(told.join(first, "run").where("id > earlier").select("id", "earlier").distinct(), "pairs")
     new = lines.select("id", F.col("lines").alias("new"), "sizes")
     old = lines.select(F.col("id").alias("earlier"), F.col("lines").alias("old"))
     gone = pairs.join(old, "earlier").join(new, "id").select("id", "earlier", "new", "old", "sizes")

@@ -34,6 +34,28 @@ def test_blocks_in_another_order_go_too(spark):
     assert {r.doc_id: r.text for r in without_shared_lines(docs).collect()} == {1: f"{a}\n{b}\n{c}", 2: "its own"}
 
 
+def test_every_shared_block_goes():
+    rng = random.Random(6)
+    for _ in range(2000):
+        old, new = ([rng.randint(0, 6) for _ in range(rng.randint(0, 14))] for _ in range(2))
+        words = [rng.randint(1, 6) for _ in range(7)]
+        expected = set()
+        for a in range(len(new)):
+            for b in range(a + 1, len(new) + 1):
+                if sum(words[x] for x in new[a:b]) >= 5 and any(old[i : i + b - a] == new[a:b] for i in range(len(old))):
+                    expected.update(range(a, b))
+        assert shared_lines(old, new, [words[x] for x in new], 5) == sorted(expected)
+    assert shared_lines([1, 1], [1, 1], [5, 5], 5) == [0, 1]
+
+
+def test_blocks_of_short_or_repeated_lines_go(spark):
+    verse = "red sky\n\nat night\n\nblue sea\nby day"
+    refrain = "\n".join(["sing it all over once again"] * 3)
+    rows = [(1, verse), (2, verse), (3, f"its own\n{verse}\nred sky"), (4, refrain), (5, refrain), (6, "red sky\nby day")]
+    left = {r.doc_id: r.text for r in without_shared_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert left == {1: verse, 2: "", 3: "its own\nred sky", 4: refrain, 5: "", 6: "red sky\nby day"}
+
+
 def test_shared_blocks_stay_in_the_first_document_only(spark):
     a, b, c, d = ("the first made up line number one", "then a second line of text here", "short", "one more line that is rather long")
     rows = [
