@@ -41,8 +41,8 @@ def drop_leaked_tests(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that the mix uses, with their words in it and their place in training."""
-    plan = mixing.curriculum(docs).where("taken > 0").select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken", "position")
-    return docs.join(plan, "doc_id").orderBy("position", "doc_id")
+    plan = mixing.curriculum(docs, whole=True).where("taken > 0")
+    return plan.select("row.*", "size", "source_size", "target", "taken", "position").orderBy("position", "doc_id")
 
 
 STAGES = [

@@ -56,6 +56,7 @@ def curriculum(
     slopes: tuple[float, ...] = (-0.5, 0.5, 0.0),
     budget: float = 1.5,
     most: float = 2.0,
+    whole: bool = False,
 ) -> DataFrame:
     """Every document with what the mix takes of it, and when, in training order.
 
@@ -67,9 +68,12 @@ def curriculum(
 
     A source's weight at moment t is its target x (1 + slope x (2t - 1)); slopes
     go round like weights. A null text has no words, a null source is a source
-    of its own, and repeated rows count each time. Other columns are ignored.
+    of its own, and repeated rows count each time. Other columns are ignored,
+    unless `whole` asks for each document's row in a last column, row.
     """
-    sized = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
+    row = ["row"] if whole else []
+    rows = [F.struct(*docs.columns).alias(c) for c in row]
+    sized = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"), *rows)
     sized = sized.withColumn("draw", F.xxhash64("id", "source")).withColumn("part", F.pmod("draw", F.lit(_PARTS)))
     parts = sized.groupBy("source", "part").agg(F.sum("size").alias("words"))
     begun = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -81,7 +85,7 @@ def curriculum(
     within = Window.partitionBy("source", "part").orderBy("draw", "id", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = sized.withColumn("until", F.sum("size").over(within)).alias("d")
     placed = placed.join(parts.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")) & (F.col("d.part") == F.col("p.part")))
-    placed = placed.select("d.id", "d.source", "size", "source_size", "kind", "target", (F.col("before") + F.col("until") - F.col("size")).alias("start"))
+    placed = placed.select("d.id", "d.source", "size", "source_size", "kind", "target", (F.col("before") + F.col("until") - F.col("size")).alias("start"), *row)
 
     words, rounds = F.floor("target"), F.lit(int(-(-most // 1)))
     taken = F.aggregate(
@@ -94,4 +98,4 @@ def curriculum(
     share = F.col("start") / F.col("target")
     moment = 2 * share / (1 - slope + F.sqrt((1 - slope) * (1 - slope) + 4 * slope * share))
     result = placed.withColumn("taken", taken).withColumn("position", F.when(F.col("taken") > 0, moment))
-    return result.select("id", "source", "size", "source_size", "target", "taken", "position").orderBy(F.col("position").asc_nulls_last(), "id")
+    return result.select("id", "source", "size", "source_size", "target", "taken", "position", *row).orderBy(F.col("position").asc_nulls_last(), "id")

@@ -51,6 +51,14 @@ def test_each_stage_does_its_job(spark, scratch_dir):
     assert corpus_pipeline.run(spark, scratch_dir).count() == len(ids["mixing"])
 
 
+def test_the_mix_keeps_rows_without_an_id_and_rows_that_repeat_one(spark):
+    rows = [(None, "one two three"), (None, "four five"), (7, "six seven"), (7, "eight nine ten"), (8, "eleven twelve")]
+    docs = spark.createDataFrame([(i, t, "a") for i, t in rows], "doc_id long, text string, source string")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    assert mixed.columns == ["doc_id", "text", "source", "size", "source_size", "target", "taken", "position"]
+    assert sorted(r.text for r in mixed.collect()) == sorted(t for _, t in rows)
+
+
 def test_scores_of_odd_rows(spark):
     rng = random.Random(2)
     docs = spark.createDataFrame([(i, ("vile words " if i % 2 else "fine words ") + sentence(rng, 5)) for i in range(60)], "doc_id long, text string")
