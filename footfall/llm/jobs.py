@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import chat, decontaminate, licenses, line_dedup, mixing, ngram_join, substring_dedup, toxicity, vector_dedup
+from footfall.llm import chat, decontaminate, licenses, line_dedup, mixing, ngram_join, sentencepiece_ids, substring_dedup, toxicity, vector_dedup
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -65,3 +65,12 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector with its close ones of the same label, its group, and whether it stays."""
     found = vector_dedup.similar_vectors(_table(spark, data_dir, "embeddings"))
     return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept"))
+
+
+def tokenised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of SentencePiece tokens, with digests of their ids and of the text they decode to."""
+    rows = sentencepiece_ids.token_ids(_table(spark, data_dir, "documents"), sentencepiece_ids.read_model())
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return rows.select(
+        F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )

@@ -154,6 +154,19 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray,
         yield w.first, np.bincount(owner[new], minlength=len(counts)), codes[new]
 
 
+def joined_texts(w: Words, keep: np.ndarray) -> pa.Array:
+    """Each text's words that `keep` marks, unchanged and joined by single spaces."""
+    text = np.repeat(np.arange(w.texts()), np.diff(w.bounds))[keep]
+    length = (w.end - w.start)[keep] + 1
+    ends = np.cumsum(length)
+    inner = np.arange(length.sum()) - np.repeat(ends - length, length)
+    data = np.append(w.data, np.uint8(32))[np.repeat(w.start[keep], length) + inner]
+    data[ends - 1] = 32
+    size = np.bincount(text, length, w.texts()).astype(np.int64)
+    last = np.cumsum(size)[size > 0] - 1  # no space after a text's last word
+    return packed(np.delete(data, last), np.maximum(size - 1, 0)).cast(pa.string())
+
+
 def packed(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     """Cut an array into consecutive parts of the given counts, as a binary column."""
     values = np.ascontiguousarray(values)
