@@ -2,9 +2,9 @@
 
 SentencePiece turns spaces into markers and lets pieces begin with them. If no
 piece has a marker after another character, no merge crosses the start of a
-marked word, so a text's ids are those of its marked words in order. Texts are
-read once and written as places in a block's list of distinct marked words; the words
-of all blocks are segmented once each, and their ids go back to the places.
+marked word, so a text's ids are those of its marked words in order. Each block of
+texts becomes a table of its distinct marked words and the places they stand at;
+every word of the table is segmented once, and its ids go back to its places.
 """
 
 from __future__ import annotations
@@ -12,21 +12,20 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.frames import saved
-from footfall.llm.words import packed, range_codes, text_bytes, unpacked
+from footfall.llm.words import packed, range_codes, text_bytes
 
 _MARK = "\N{LOWER ONE EIGHTH BLOCK}"
-#: Bytes of text in one block.
-_BLOCK = 8 << 20
-_IDS = pa.list_(pa.int32())
+#: Bytes of text whose words share one table.
+_BLOCK = 2 << 20
 
 
 @lru_cache(maxsize=2)
@@ -64,74 +63,51 @@ def _marked_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.
     return start, np.searchsorted(bounds, start, "right") - 1
 
 
-def _placed(model: bytes):
-    """Two kinds of rows for each block of texts: a text's places in the block's words, and the words."""
-
-    def block(number: int, ids: pa.Array, texts: list[str]) -> pa.RecordBatch:
-        marked = pa.array(_model(model).normalize(texts), pa.large_string())
-        data, bounds = text_bytes(marked)
-        start, text = _marked_words(data, bounds)
-        end = np.append(start[1:], len(data))
-        _, first, place = np.unique(range_codes(data, start, end), return_index=True, return_inverse=True)
-        counts = np.bincount(text, minlength=len(texts))
-        length = (end - start)[first]
-        at = np.repeat(start[first], length) + np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
-        words = packed(data[at], length).cast(pa.string())
-        n, k = len(texts), len(words)
-        columns = [
-            pa.array(np.full(n + k, number)),
-            pa.concat_arrays([ids, pa.nulls(k, ids.type)]),
-            pa.concat_arrays([packed(place.astype(np.int32), counts), pa.nulls(k, pa.binary())]),
-            pa.concat_arrays([pa.nulls(n, pa.string()), words]),
-            pa.concat_arrays([pa.nulls(n, pa.int32()), pa.array(np.arange(k), pa.int32())]),
-        ]
-        return pa.RecordBatch.from_arrays(columns, ["block", "id", "places", "word", "place"])
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
+def _distinct(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[list[str], np.ndarray]:
+    """The distinct words of the given byte ranges, and each range's place among them."""
+    _, first, place = np.unique(range_codes(data, start, end), return_index=True, return_inverse=True)
+    length = (end - start)[first]
+    at = np.repeat(start[first], length) + np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
+    return packed(data[at], length).cast(pa.string()).to_pylist(), place
+
+
+def _segmented(model: sentencepiece.SentencePieceProcessor, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The joined ids of marked words and the count of each: a word is what the model makes of the text after its first marker."""
+    ids = model.encode([w[1:].replace(_MARK, " ") for w in words], num_threads=1)
+    alone = [model.piece_to_id(_MARK)]  # the encoder sets no marker before an empty text
+    ids = [i or alone for i in ids]
+    return np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64, len(ids))
+
+
+def _encoded(model: sentencepiece.SentencePieceProcessor, texts: list[str], end: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The joined ids of texts and where each text's begin."""
+    data, bounds = text_bytes(pa.array(model.normalize(texts), pa.large_string()))
+    start, text = _marked_words(data, bounds)
+    words, place = _distinct(data, start, np.append(start[1:], len(data)))
+    known, size = _segmented(model, words)
+    length = size[place]
+    after = np.cumsum(length)
+    ids = known[np.repeat((np.cumsum(size) - size)[place] - after + length, length) + np.arange(length.sum())]
+    edges = np.concatenate([[0], after])[np.searchsorted(text, np.arange(len(texts) + 1))]
+    if end:
+        ids, edges = np.insert(ids, edges[1:], model.eos_id()), edges + np.arange(len(edges))
+    return ids, edges
+
+
+def _ids(data: bytes, end: bool):
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = _model(data)
         for batch in batches:
-            size = pa.compute.binary_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False)
-            group = np.cumsum(size, dtype=np.int64) // _BLOCK
-            for a, b in zip(cuts := np.flatnonzero(np.diff(group, prepend=-1)), np.append(cuts[1:], len(batch))):
-                part = batch.slice(a, b - a)
-                yield block(number, part.column(0), part.column(1).fill_null("").to_pylist())
-                number += 1
+            size = pc.binary_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False)
+            block = np.cumsum(size, dtype=np.int64) // _BLOCK
+            cuts = [*np.flatnonzero(np.diff(block, prepend=-1)), len(batch)]
+            for a, b in zip(cuts[:-1], cuts[1:]):
+                ids, edges = _encoded(model, batch.column(1).slice(a, b - a).fill_null("").to_pylist(), end)
+                column = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(ids, pa.int32()))
+                decoded = [model.decode(ids[i:j].tolist()) for i, j in zip(edges[:-1], edges[1:])]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), column, pa.array(decoded, pa.string())], ["id", "ids", "decoded"])
 
-    return place
-
-
-def _segmented(model: bytes):
-    """The ids of each marked word: that of the text after its first marker, which the model sets itself."""
-
-    def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [w[1:].replace(_MARK, " ") for w in batch.column(0).to_pylist()]
-            ids = _model(model).encode(texts, num_threads=1)
-            alone = [_model(model).piece_to_id(_MARK)]  # the encoder sets no marker before an empty text
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([i or alone for i in ids], _IDS)], ["word", "ids"])
-
-    return segment
-
-
-def _joined(model: bytes, end: bool):
-    def join(texts: pa.Table, words: pa.Table) -> pa.Table:
-        words = words.sort_by("place")
-        known = words["ids"].combine_chunks() if len(words) else pa.array([], _IDS)
-        size, ids = known.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64), known.flatten().to_numpy()
-        first = np.cumsum(size) - size
-        place, counts = unpacked(texts["places"], np.int32)
-        length = size[place]
-        edges = np.concatenate([[0], np.cumsum(length)])[np.concatenate([[0], np.cumsum(counts)])]
-        at = np.repeat(first[place], length) + np.arange(edges[-1]) - np.repeat(np.cumsum(length) - length, length)
-        ids = ids[at]
-        if end:
-            ids = np.insert(ids, edges[1:], _model(model).eos_id())
-            edges = edges + np.arange(len(edges))
-        found = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(ids, pa.int32()))
-        decoded = [_model(model).decode(ids[a:b].tolist()) for a, b in zip(edges[:-1], edges[1:])]
-        return pa.table({"id": texts["id"], "ids": found, "decoded": pa.array(decoded, pa.string())})
-
-    return join
+    return encode
 
 
 def token_ids(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text", end: bool = True) -> DataFrame:
@@ -139,14 +115,9 @@ def token_ids(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: s
 
     end appends the model's end id. A null text counts as empty and has the end id
     alone. Every row gives one row: rows without an id keep their null and
-    repeated rows repeat. Other columns are ignored. The texts are read once;
-    what is shuffled is four bytes a word and each block's distinct words.
+    repeated rows repeat. Other columns are ignored. Texts are encoded where they
+    lie; nothing is shuffled.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    rows = saved(texts.mapInArrow(_placed(model), f"block long, id {kind}, places binary, word string, place int"), "marked-words")
-    words = rows.where("word is not null").select("block", "word", "place")
-    known = words.select("word").distinct().mapInArrow(_segmented(model), "word string, ids array<int>")
-    words = words.join(known, "word").select(F.col("block").alias("of"), "place", "ids")
-    places = rows.where("word is null").select("block", "id", "places")
-    return places.groupBy("block").cogroup(words.groupBy("of")).applyInArrow(_joined(model, end), f"id {kind}, ids array<int>, decoded string")
+    return texts.mapInArrow(_ids(model, end), f"id {kind}, ids array<int>, decoded string")
