@@ -157,16 +157,15 @@ def without_toxic(docs: DataFrame, chain: Chain, text_col: str = "text", thresho
     """docs without those whose last category, given all before it, is at least `threshold` likely.
 
     All columns stay as they are. Documents are scored where they lie, in one
-    pass without a shuffle.
+    pass without a shuffle, and only their texts leave the JVM. A null or wordless
+    text is judged by what the classifiers say of no words at all.
     """
-    kept = f"p_{chain.links[-1].label}"
-    judge = _scores(chain)
+    judge, last = _scores(chain), f"p_{chain.links[-1].label}"
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = pa.RecordBatch.from_arrays([pa.array(np.arange(len(batch))), batch.column(place)], ["id", "text"])
-            said = np.concatenate([part[kept].to_numpy() for part in judge(iter([texts]))] or [np.zeros(0)])
-            yield batch.filter(pa.array(said < threshold))
+    @F.arrow_udf("double")
+    def probability(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for part in texts:
+            rows = pa.RecordBatch.from_arrays([pa.array(np.arange(len(part))), part], ["id", "text"])
+            yield pa.concat_arrays([said[last] for said in judge(iter([rows]))] or [pa.array([], pa.float64())])
 
-    place = docs.columns.index(text_col)
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.where(probability(text_col) < threshold)
