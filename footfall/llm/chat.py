@@ -20,11 +20,14 @@ from pyspark.sql import functions as F
 from footfall.llm.frames import saved
 
 ROLES = ("system", "user", "assistant")
-MERGE, INSERT, RELABEL, NAME = 1.0, 1.5, 2.0, 0.5
+#: Giving a known speaker's words to another costs more than any merge with an empty reply.
+MERGE, INSERT, RELABEL, NAME = 1.0, 1.5, 4.0, 0.5
+#: Bytes of text in a stretch.
+_STRETCH = 8 << 20
 #: State 0 is the start; state k is after a message of ROLES[k - 1].
 _NEXT = {0: (1, 2), 1: (2,), 2: (3,), 3: (2,)}
 _END = {1: (2, 3), 2: (3,), 3: ()}
-_PIECES = "conv_id long, turn long, role string, change string, rendered string"
+_PIECES = "conv_id long, turn long, role string, change string, rendered string, position long"
 
 
 def _move(state: int, role: int) -> tuple[float, tuple[int, ...]] | None:
@@ -83,13 +86,14 @@ def _crossings(table: pa.Table) -> pa.Table:
     for a, b in dict.fromkeys([chats[0], chats[-1]]):
         roles = table["role"][a:b].to_pylist()
         costs = [best_path(roles, s, e)[0] for s in range(4) for e in range(4)]
-        rows.append((table["conv_id"][a].as_py(), table["stretch"][a].as_py(), costs))
-    ids, stretches, costs = zip(*rows)
-    return pa.table({"conv_id": pa.array(ids), "stretch": pa.array(stretches, pa.int32()), "costs": pa.array(costs, pa.list_(pa.float64()))})
+        rows.append((table["conv_id"][a].as_py(), table["stretch"][a].as_py(), costs, b - a))
+    ids, stretches, costs, sizes = zip(*rows)
+    types = {"conv_id": pa.int64(), "stretch": pa.int32(), "costs": pa.list_(pa.float64()), "turns": pa.int64()}
+    return pa.table({name: pa.array(x, t) for (name, t), x in zip(types.items(), (ids, stretches, costs, sizes))})
 
 
 def _joined(table: pa.Table) -> pa.Table:
-    """The states in which the best repair of a chat enters and leaves each of its stretches."""
+    """The states in which the best repair of a chat enters and leaves each of its stretches, and its turns before them."""
     table = table.sort_by("stretch")
     cost, back = np.array([0.0, np.inf, np.inf, np.inf]), []
     for costs in table["costs"].to_pylist():
@@ -102,9 +106,16 @@ def _joined(table: pa.Table) -> pa.Table:
         at = int(links[at])
         states.append(at)
     states = states[::-1]
-    n = len(table)
+    n, turns = len(table), table["turns"].to_numpy()
     return pa.table(
-        {"conv_id": table["conv_id"], "stretch": table["stretch"], "enter": pa.array(states[:-1], pa.int32()), "leave": pa.array(states[1:], pa.int32()), "last": pa.array([k == n - 1 for k in range(n)])}
+        {
+            "conv_id": table["conv_id"],
+            "stretch": table["stretch"],
+            "enter": pa.array(states[:-1], pa.int32()),
+            "leave": pa.array(states[1:], pa.int32()),
+            "last": pa.array([k == n - 1 for k in range(n)]),
+            "passed": pa.array(np.cumsum(turns) - turns),
+        }
     )
 
 
@@ -119,7 +130,7 @@ def _rendered(table: pa.Table) -> pa.Table:
     for a, b in _chats(table):
         rows = table.slice(a, b - a)
         given = rows["role"].to_pylist()
-        enter, leave, last = (rows[k][0].as_py() for k in ("enter", "leave", "last"))
+        enter, leave, last, passed = (rows[k][0].as_py() for k in ("enter", "leave", "last", "passed"))
         before = enter or 0
         _, states = best_path(given, before, leave)
         for k, (conv, turn, role, text, state) in enumerate(zip(rows["conv_id"].to_pylist(), rows["turn"].to_pylist(), given, rows["text"].to_pylist(), states)):
@@ -128,32 +139,33 @@ def _rendered(table: pa.Table) -> pa.Table:
             head = "\n\n" if merged else ("<|im_end|>\n" if before else "") + _empty(inserted) + f"<|im_start|>{ROLES[state - 1]}\n"
             tail = "<|im_end|>\n" + _empty(_END[state]) if k == len(states) - 1 and last is not False else ""
             changes = ["merge"] * merged + ["relabel"] * (role != ROLES[state - 1]) + ["insert"] * bool(inserted or tail and _END[state])
-            out.append((conv, turn, ROLES[state - 1], "+".join(changes) or "keep", head + (text or "").replace("<|", "< |") + tail))
+            out.append((conv, turn, ROLES[state - 1], "+".join(changes) or "keep", head + (text or "").replace("<|", "< |") + tail, (passed or 0) + k))
             before = state
-    columns = zip(*out) if out else [[]] * 5
-    types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string()]
-    return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["conv_id", "turn", "role", "change", "rendered"])
+    columns = zip(*out) if out else [[]] * 6
+    types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.int64()]
+    return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["conv_id", "turn", "role", "change", "rendered", "position"])
 
 
 def repaired_chats(turns: DataFrame) -> DataFrame:
-    """(conv_id, turn, role, change, rendered): the repaired chats, one row per given turn.
+    """(conv_id, turn, role, change, rendered, position): the repaired chats, one row per given turn.
 
-    A chat's rendered texts, put together in order of turn, are the whole chat
-    in ChatML; this also works for chats that no single row could hold. change
+    A chat's rendered texts, put together in order of position (from 0), are the whole
+    chat in ChatML; this also works for chats that no single row could hold. change
     says what the repair did: keep, or merge, relabel and insert. Turns with the
-    same number go by role, then text; a null turn comes last, a null text is
+    same number go by role, then by a hash of the text; a null turn comes last, a null text is
     empty, and a null or unknown role gets the role that fits. Repeated rows
     are turns of their own. "<|" in a text becomes "< |", so that it can't pass
     for a marker. Rows without conv_id are left out; other columns are ignored.
     """
     rows = turns.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), "role", "text").where("conv_id is not null")
     keys = [F.col("conv_id"), F.col("turn").asc_nulls_last(), F.col("role"), F.xxhash64("text")]
-    stretches = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    stretches = max(int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1 + size // _STRETCH)
     rows = rows.withColumn("tie", F.monotonically_increasing_id()).repartitionByRange(stretches, *keys, "tie").sortWithinPartitions(*keys, "tie")
     rows = saved(rows.withColumn("stretch", F.spark_partition_id()).withColumn("place", F.monotonically_increasing_id()).drop("tie"), "turns")
 
-    ends = rows.select("conv_id", "place", "stretch", "role").groupBy("stretch").applyInArrow(_crossings, "conv_id long, stretch int, costs array<double>")
+    ends = rows.select("conv_id", "place", "stretch", "role").groupBy("stretch").applyInArrow(_crossings, "conv_id long, stretch int, costs array<double>, turns long")
     parts = ends.withColumn("n", F.count("*").over(Window.partitionBy("conv_id"))).where("n > 1").drop("n")
-    passes = parts.groupBy("conv_id").applyInArrow(_joined, "conv_id long, stretch int, enter int, leave int, last boolean")
+    passes = parts.groupBy("conv_id").applyInArrow(_joined, "conv_id long, stretch int, enter int, leave int, last boolean, passed long")
     known = rows.join(passes, ["conv_id", "stretch"], "left")
     return known.groupBy("stretch").applyInArrow(_rendered, _PIECES)

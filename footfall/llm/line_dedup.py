@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from footfall.llm.frames import saved
+from footfall.llm.memory import frugal
 from footfall.llm.words import packed, range_codes, unpacked, words
 
 
@@ -191,14 +192,14 @@ def without_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     key = F.col(id_col).cast("long")
     texts = docs.select(key.alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    lines = saved(texts.mapInArrow(_lines, "id long, lines binary, sizes binary"), "lines")
-    told = lines.mapInArrow(_telling(min_words), "id long, run long")
+    lines = saved(texts.mapInArrow(frugal(_lines), "id long, lines binary, sizes binary"), "lines")
+    told = lines.mapInArrow(frugal(_telling(min_words)), "id long, run long")
     first = saved(told.groupBy("run").agg(F.min("id").alias("earlier"), F.max("id").alias("last")).where("earlier < last"), "first")
     pairs = saved(told.join(first, "run").where("id > earlier").select("id", "earlier").distinct(), "pairs")
     new = lines.select("id", F.col("lines").alias("new"), "sizes")
     old = lines.select(F.col("id").alias("earlier"), F.col("lines").alias("old"))
     gone = pairs.join(old, "earlier").join(new, "id").select("id", "earlier", "new", "old", "sizes")
-    gone = gone.mapInArrow(_aligned(min_words), "id long, earlier long, gone array<int>")
+    gone = gone.mapInArrow(frugal(_aligned(min_words)), "id long, earlier long, gone array<int>")
     gone = gone.groupBy("id").agg(F.array_sort(F.collect_set("earlier")).alias("earlier"), F.array_distinct(F.flatten(F.collect_list("gone"))).alias("gone"))
 
     names = [c for c in docs.columns if c not in ("n_lines", "n_removed", "earlier")]

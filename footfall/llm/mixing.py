@@ -60,7 +60,7 @@ def curriculum(
 ) -> DataFrame:
     """Every document with what the mix takes of it, and when, in training order.
 
-    Columns: id, source, size (words), source_size, target (the source's words
+    Columns: id, size (words), source_size, target (the source's words
     in the mix), taken (this document's words in the mix, repeats counted) and
     position, from 0 to 1, of its first use; null if it isn't used. The mix
     reads each source's documents in a fixed random order, from the start again
@@ -98,4 +98,4 @@ def curriculum(
     share = F.col("start") / F.col("target")
     moment = 2 * share / (1 - slope + F.sqrt((1 - slope) * (1 - slope) + 4 * slope * share))
     result = placed.withColumn("taken", taken).withColumn("position", F.when(F.col("taken") > 0, moment))
-    return result.select("id", "source", "size", "source_size", "target", "taken", "position", *row).orderBy(F.col("position").asc_nulls_last(), "id")
+    return result.select("id", "size", "source_size", "target", "taken", "source", "position", *row).orderBy(F.col("position").asc_nulls_last(), "id")

@@ -21,12 +21,15 @@ from pyspark.sql import functions as F
 
 from footfall.llm.frames import saved
 from footfall.llm.graph import components
+from footfall.llm.memory import frugal, give_back
 from footfall.llm.words import mixed, packed, shingle_sets, unpacked
 
 _SEGMENTS = "fragment int, ids binary, sizes binary, counts binary, codes binary"
 _SHARED = "bucket int, ids binary, sizes binary, counts binary, codes binary, ranks binary"
 _SETS = "id long, size long, whole boolean, key long, codes binary, prefix array<long>"
-_FLUSH = 2_000_000
+_FLUSH = 500_000
+#: Bytes of text for each fragment of the shingle order.
+_FRAGMENT = 8 << 20
 #: Columns of the overlap matrix that are filled and multiplied at a time.
 _WIDTH = 4096
 
@@ -55,7 +58,7 @@ def _segments(width: int, fragments: int):
             packed(sizes[order].astype(np.int32), rows),
             packed(codes[moved], np.bincount(place.astype(np.int64), minlength=fragments)),
         ]
-        return pa.RecordBatch.from_arrays(columns, ["fragment", "ids", "sizes", "counts", "codes"])
+        return pa.RecordBatch.from_arrays(columns, ["fragment", "ids", "sizes", "counts", "codes"]).filter(pa.array(rows > 0))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: tuple[list, list, list] = ([], [], [])
@@ -109,7 +112,8 @@ def _shared(buckets: int):
             packed(codes[keep][moved], values),
             packed(np.log2(holders[keep][moved]).astype(np.uint8), values),
         ]
-        return pa.Table.from_arrays(columns, ["bucket", "ids", "sizes", "counts", "codes", "ranks"])
+        give_back()
+        return pa.Table.from_arrays(columns, ["bucket", "ids", "sizes", "counts", "codes", "ranks"]).filter(pa.array(rows > 0))
 
     return share
 
@@ -153,6 +157,7 @@ def _gathered(percent: int):
             packed(codes, counts),
             pa.ListArray.from_arrays(pa.array(offsets), pa.array(codes[first].view(np.int64))),
         ]
+        give_back()
         return pa.Table.from_arrays(columns, ["id", "size", "whole", "key", "codes", "prefix"])
 
     return gather
@@ -207,15 +212,14 @@ def similar_groups(
     alone. Ids are whole numbers; rows without one are left out, and rows that
     repeat an id and its text count once. Other columns are ignored.
 
-    fragments: cuts of the shingle order and buckets of documents, the session's shuffle partitions by
-    default. block: documents of a cluster that are compared at a time; larger
+    fragments: cuts of the shingle order and buckets of documents; by default as many as keep
+    each small enough for a task, whatever the size of docs. block: documents of a cluster that are compared at a time; larger
     clusters are compared block against block in separate tasks, each of which
     returns one link per document at most.
     """
-    spark = docs.sparkSession
-    fragments = fragments or int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    segments = texts.mapInArrow(_segments(width, fragments), _SEGMENTS)
+    fragments = fragments or 1 + (texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0) // _FRAGMENT
+    segments = texts.mapInArrow(frugal(_segments(width, fragments)), _SEGMENTS)
     shared = segments.groupBy("fragment").applyInArrow(_shared(fragments), _SHARED)
     sets = saved(shared.groupBy("bucket").applyInArrow(_gathered(percent), _SETS), "shingles")
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.frames import saved
+from footfall.llm.memory import frugal
 from footfall.llm.words import Words, range_codes, words
 
 #: Label columns in chain order, with the value that counts as positive: low quality, then toxic.
@@ -24,6 +25,8 @@ CATEGORIES = {"quality": 0, "toxic": 1}
 TOXIC = 0.3
 _SIZE = 1 << 20
 _STEMS = (4, 5, 6)
+#: Bytes of text whose features are in memory at a time.
+_CHUNK = 1 << 19
 _FOLDS = 3
 
 
@@ -56,7 +59,7 @@ def _features(w: Words) -> tuple[np.ndarray, np.ndarray]:
 def _held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column(0).to_numpy(zero_copy_only=False)
-        for w in words(batch.column(1), lower=True):
+        for w in words(batch.column(1), lower=True, chunk_bytes=_CHUNK):
             text, feature = _features(w)
             yield pa.RecordBatch.from_arrays([pa.array(ids[w.first + text]), pa.array(feature)], ["id", "feature"])
 
@@ -97,7 +100,7 @@ def train(
     marked = labels.select(F.col(id_col).cast("long").alias("id"), *((F.col(c) == v).cast("int").alias(f"is_{c}") for c, v in categories.items()))
     marked = marked.dropna().dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(sample)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("text is not null").join(F.broadcast(marked), "id")
-    held = saved(texts.select("id", "text").mapInArrow(_held, "id long, feature long").distinct(), "features")
+    held = saved(texts.select("id", "text").mapInArrow(frugal(_held), "id long, feature long").distinct(), "features")
     rows = texts.select("id", *names).distinct().orderBy("id").toPandas()
     total, positive = len(rows), rows[names].sum()
     counts = held.join(F.broadcast(marked), "id").groupBy("feature").agg(F.count("*").alias("n"), *(F.sum(c).alias(c) for c in names))
@@ -127,7 +130,7 @@ def _scores(chain: Chain):
         column = np.full(_SIZE, -1)
         column[chain.features] = np.arange(size)
         for batch in batches:
-            for w in words(batch.column(1), lower=True):
+            for w in words(batch.column(1), lower=True, chunk_bytes=_CHUNK):
                 text, feature = _features(w)
                 known = column[feature] >= 0
                 text, feature = text[known], column[feature[known]]
@@ -150,7 +153,7 @@ def scores(docs: DataFrame, chain: Chain, id_col: str = "doc_id", text_col: str
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(_scores(chain), ", ".join([f"id {kind}", *(f"p_{x.label} double" for x in chain.links)]))
+    return texts.mapInArrow(frugal(_scores(chain)), ", ".join([f"id {kind}", *(f"p_{x.label} double" for x in chain.links)]))
 
 
 def without_toxic(docs: DataFrame, chain: Chain, text_col: str = "text", threshold: float = TOXIC) -> DataFrame:

@@ -44,10 +44,11 @@ def test_chats_read_back_in_legal_order(spark):
     found = chat.repaired_chats(turns).collect()
     assert len(found) == len(rows) - 1
     chats, given = defaultdict(list), defaultdict(list)
-    for r in sorted(found, key=lambda r: (r.conv_id, r.turn is None, r.turn or 0, not r.rendered.startswith("<"))):
+    for r in sorted(found, key=lambda r: (r.conv_id, r.position)):
         chats[r.conv_id].append(r.rendered)
     for i, t, role, _ in rows:
         given[i].append(role)
+    assert all(sorted(r.position for r in found if r.conv_id == i) == list(range(len(g))) for i, g in given.items() if i is not None)
     for i, parts in chats.items():
         whole = "".join(parts)
         messages = re.findall(r"<\|im_start\|>(\w+)\n(.*?)<\|im_end\|>\n", whole, re.S)
@@ -59,3 +60,8 @@ def test_chats_read_back_in_legal_order(spark):
     cost = sum(c.count("merge") * chat.MERGE + c.count("relabel") * chat.RELABEL + c.count("insert") * chat.INSERT for c in changes)
     assert cost == chat.best_path(given[99])[0]
     assert chat.repaired_chats(turns.limit(0)).count() == 0
+
+
+def test_known_speakers_keep_their_words():
+    for given in (["user", "user"], ["user", "user", "user"], ["user", "assistant", "assistant", "user", "user"], ["system", "assistant"]):
+        assert [chat.ROLES[k - 1] for k in chat.best_path(given)[1]] == given
