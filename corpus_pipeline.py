@@ -34,9 +34,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def drop_leaked_tests(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Reject documents that hold a passage of a test set."""
+    """Reject documents that hold five words or more of a test set's passage; shorter items occur by chance."""
     leaks = decontaminate.leaked_passages(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return docs.join(leaks.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(leaks.where("equal >= 5").select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
