@@ -267,25 +267,80 @@ def sessionize(
     return x.select(*log.columns, "is_new_session", "session_number")
 
 
-def _summary_with_keys(
-    log: DataFrame,
-    rule: str,
-    gap_seconds: int,
-    grid_seconds: int,
-    user_col: str,
-) -> DataFrame:
-    """One row per session with its user keys.
-
-    Rows that agree in start and duration open the same sessions in any order,
-    and of an action only its presence counts (missing ones come first, as in
-    the full order), so no other column is read.
+def _pieces(log: DataFrame, rule: str, gap: int, grid_seconds: int, user_col: str) -> DataFrame:
+    """The part of each session that lies in one grid cell, numbered ``__lc`` from 0 within the cell.
+
+    ``__lo``, ``__hi`` and ``__n`` are its first start, latest end and actions,
+    ``__le`` the end of its last action (under ``merged`` the latest end so far
+    counts, ``__r``). Rows that agree in start and duration open the same
+    sessions in any order, and of an action only its presence counts (missing
+    ones come first, as in the full order), so no other column is read. A cell's
+    first row opens nothing here; that depends on the cells before it.
     """
-    acted = F.when(F.col("action_type").isNotNull(), F.lit("")).alias("action_type")
-    x = sessionized(log.select(user_col, "timestamp", "duration_ms", acted), rule, gap_seconds, grid_seconds, user_col)
-    agg = x.groupBy("__un", "__uk", user_col, "session_number").agg(
+    rows = with_spans(_user_keys(log.select(user_col, "timestamp", "duration_ms", "action_type"), user_col))
+    rows = _with_chunks(rows, grid_seconds, "duration_ms").withColumns({"__a": F.col("action_type").isNotNull().cast("int"), "__r": _reach("duration_ms")})
+    rows = rows.select(*_KEYS, user_col, "start_second", "end_second", "duration_ms", "__a", "__r")
+    w = Window.partitionBy(*_KEYS).orderBy(*(F.col(c).asc_nulls_first() for c in ("start_second", "duration_ms", "__a")))
+    s = F.col("start_second")
+    earlier = F.lag("end_second").over(w) if rule == "previous" else F.max("__r").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    rows = rows.withColumns({"__rn": F.row_number().over(w), "__pe": earlier})
+    new = F.col("__pe").isNull() | ((s - F.col("__pe")) > gap)
+    new = new | ((s - F.col("__pe")) == 0) if rule == "previous" else new | s.isNull()
+    opens = F.when(F.col("__rn") > 1, F.coalesce(new, F.lit(False)).cast("long")).otherwise(0)
+    rows = rows.withColumn("__lc", F.sum(opens).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return rows.groupBy(*_KEYS, user_col, "__lc").agg(
         F.min("start_second").alias("__lo"),
         F.max("end_second").alias("__hi"),
-        F.count("action_type").alias("actions_per_session"),
+        F.sum("__a").alias("__n"),
+        F.max_by("end_second", "__rn").alias("__le"),
+        F.max("__r").alias("__r"),
+    )
+
+
+def _numbered_previous(pieces: DataFrame, gap: int) -> DataFrame:
+    """Pieces with their session's number under the default rule."""
+    w = _chunk_order()
+    cells = pieces.groupBy(*_KEYS).agg(
+        F.max(F.when(F.col("__lc") == 0, F.col("__lo"))).alias("__fs"), F.max_by("__le", "__lc").alias("__le"), F.max("__lc").alias("__cf")
+    )
+    idle = F.col("__fs") - F.lag("__le").over(w)
+    opens = F.lag("__le").over(w).isNull() | (idle == 0) | (idle > gap)
+    cells = cells.withColumn("__ff", F.coalesce(opens, F.lit(False)).cast("long"))
+    before = F.sum(F.col("__ff") + F.col("__cf")).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    cells = cells.select(*_KEYS, (F.coalesce(before, F.lit(0)) + F.col("__ff")).alias("__off"))
+    return pieces.join(cells, _KEYS).withColumn("session_number", F.col("__off") + F.col("__lc"))
+
+
+def _numbered_merged(pieces: DataFrame, gap: int) -> DataFrame:
+    """Pieces with their session's number under true idle time.
+
+    A piece that starts within the gap after the latest end of earlier cells
+    continues a session; those are a cell's first pieces.
+    """
+    earlier = _chunk_order().rowsBetween(Window.unboundedPreceding, -1)
+    reach = pieces.groupBy(*_KEYS).agg(F.max("__r").alias("__cm")).select(*_KEYS, F.max("__cm").over(earlier).alias("__pm"))
+    lo, pm = F.col("__lo"), F.col("__pm")
+    opens = (lo.isNull() | pm.isNull() | ((lo - pm) > gap)).cast("long")
+    pieces = pieces.join(reach, _KEYS).withColumn("__f", opens)
+    counts = pieces.groupBy(*_KEYS).agg(F.sum("__f").alias("__cf"), F.count(F.lit(1)).alias("__all"))
+    before = F.coalesce(F.sum("__cf").over(earlier), F.lit(0))
+    counts = counts.select(*_KEYS, (before + F.col("__cf") - F.col("__all")).alias("__off"), before.alias("__before"))
+    number = F.greatest(F.col("__off") + F.col("__lc") + 1, F.col("__before"))
+    return pieces.join(counts, _KEYS).withColumn("session_number", number)
+
+
+def _summary_with_keys(log: DataFrame, rule: str, gap_seconds: int, grid_seconds: int, user_col: str) -> DataFrame:
+    """One row per session with its user keys.
+
+    Sessions are summed up within grid cells, where their rows are; only these
+    pieces are stored, numbered across cells and put together.
+    """
+    if rule not in RULES:
+        raise ValueError(f"rule must be one of {RULES}, got {rule!r}")
+    pieces = stored(_pieces(log, rule, gap_seconds, grid_seconds, user_col), "session-pieces")
+    numbered = (_numbered_previous if rule == "previous" else _numbered_merged)(pieces, gap_seconds)
+    agg = numbered.groupBy(*_USER_KEYS, user_col, "session_number").agg(
+        F.min("__lo").alias("__lo"), F.max("__hi").alias("__hi"), F.sum("__n").alias("actions_per_session")
     )
     return agg.select(
         "__un",
