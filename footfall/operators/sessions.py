@@ -303,9 +303,7 @@ def _numbered_previous(pieces: DataFrame, gap: int) -> DataFrame:
     cells = pieces.groupBy(*_KEYS).agg(
         F.max(F.when(F.col("__lc") == 0, F.col("__lo"))).alias("__fs"), F.max_by("__le", "__lc").alias("__le"), F.max("__lc").alias("__cf")
     )
-    idle = F.col("__fs") - F.lag("__le").over(w)
-    opens = F.lag("__le").over(w).isNull() | (idle == 0) | (idle > gap)
-    cells = cells.withColumn("__ff", F.coalesce(opens, F.lit(False)).cast("long"))
+    cells = cells.withColumn("__ff", _opens(F.col("__fs"), F.lag("__le").over(w), gap).cast("long"))
     before = F.sum(F.col("__ff") + F.col("__cf")).over(w.rowsBetween(Window.unboundedPreceding, -1))
     cells = cells.select(*_KEYS, (F.coalesce(before, F.lit(0)) + F.col("__ff")).alias("__off"))
     return pieces.join(cells, _KEYS).withColumn("session_number", F.col("__off") + F.col("__lc"))
@@ -500,19 +498,35 @@ def session_duration_quantiles(
     )
 
 
-def page_transition_counts(log: DataFrame, grid_seconds: int = GRID_SECONDS) -> DataFrame:
-    """Counts of consecutive page pairs inside one session (default rule), with distinct users."""
-    x = sessionized(log, "previous", grid_seconds=grid_seconds)
-    return (
-        x.where(
-            F.col("user_id").isNotNull()
-            & ~F.col("is_new_session")
-            & F.col("previous_page").isNotNull()
-            & F.col("page_id").isNotNull()
-        )
-        .groupBy(F.col("previous_page").alias("from_page"), F.col("page_id").alias("to_page"))
-        .agg(F.count(F.lit(1)).alias("transitions"), F.count_distinct("user_id").alias("users"))
+def _opens(start: Column, previous_end: Column, gap: int) -> Column:
+    """Whether an action opens a session under the default rule."""
+    idle = start - previous_end
+    return F.coalesce(previous_end.isNull() | (idle == 0) | (idle > gap), F.lit(False))
+
+
+def page_transition_counts(log: DataFrame, grid_seconds: int = GRID_SECONDS, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """Counts of consecutive page pairs inside one session (default rule), with distinct users.
+
+    Pairs are counted within grid cells; where a user's cells follow each other,
+    the last action of one and the first of the next make one more pair.
+    """
+    rows = with_spans(_user_keys(log, "user_id").where("user_id is not null"))
+    rows = _with_chunks(rows, grid_seconds, "duration_ms")
+    w = Window.partitionBy(*_KEYS).orderBy(*_order(rows, "timestamp", "duration_ms"))
+    rows = rows.withColumns({"__rn": F.row_number().over(w), "__pe": F.lag("end_second").over(w), "from_page": F.lag("page_id").over(w)})
+    start, first = F.col("start_second"), F.col("__rn") == 1
+    inner = rows.where(~first & ~_opens(start, F.col("__pe"), gap_seconds)).select("__uk", "from_page", F.col("page_id").alias("to_page"))
+    cells = rows.groupBy(*_KEYS).agg(
+        F.max(F.when(first, start)).alias("start"),
+        F.max(F.when(first, F.col("page_id"))).alias("to_page"),
+        F.max_by("end_second", "__rn").alias("end"),
+        F.max_by("page_id", "__rn").alias("page"),
     )
+    cells = cells.withColumns({"__pe": F.lag("end").over(_chunk_order()), "from_page": F.lag("page").over(_chunk_order())})
+    edges = cells.where(~_opens(F.col("start"), F.col("__pe"), gap_seconds)).select("__uk", "from_page", "to_page")
+    pairs = inner.union(edges).where("from_page is not null and to_page is not null")
+    per_user = pairs.groupBy("from_page", "to_page", "__uk").agg(F.count(F.lit(1)).alias("n"))
+    return per_user.groupBy("from_page", "to_page").agg(F.sum("n").alias("transitions"), F.count(F.lit(1)).alias("users"))
 
 
 # Reference SQL (DuckDB) for the tests.  Sessions under the default rule:
