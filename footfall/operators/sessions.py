@@ -49,6 +49,8 @@ RULES = ("previous", "merged")
 # Internal key columns: NULL flag and filled text of the user, chunk ids.
 _KEYS = ["__un", "__uk", "__c1", "__c2"]
 _USER_KEYS = ["__un", "__uk"]
+#: Pieces of sessions depend on the rows of their own user and cell alone.
+CELL_KEYS = ["__un", "__uk", "__c1"]
 
 
 def _order(df: DataFrame, ts_col: str, dur_col: str) -> list[Column]:
@@ -267,7 +269,14 @@ def sessionize(
     return x.select(*log.columns, "is_new_session", "session_number")
 
 
-def _pieces(log: DataFrame, rule: str, gap: int, grid_seconds: int, user_col: str) -> DataFrame:
+def with_cells(log: DataFrame, grid_seconds: int = GRID_SECONDS, user_col: str = "user_id") -> DataFrame:
+    """Log rows with their spans and the user and grid cell (``CELL_KEYS``) that they belong to."""
+    return _with_chunks(with_spans(_user_keys(log, user_col)), grid_seconds, "duration_ms")
+
+
+def session_pieces(
+    log: DataFrame, rule: str = "previous", gap: int = GAP_SECONDS, grid_seconds: int = GRID_SECONDS, user_col: str = "user_id"
+) -> DataFrame:
     """The part of each session that lies in one grid cell, numbered ``__lc`` from 0 within the cell.
 
     ``__lo``, ``__hi`` and ``__n`` are its first start, latest end and actions,
@@ -277,8 +286,7 @@ def _pieces(log: DataFrame, rule: str, gap: int, grid_seconds: int, user_col: st
     ones come first, as in the full order), so no other column is read. A cell's
     first row opens nothing here; that depends on the cells before it.
     """
-    rows = with_spans(_user_keys(log.select(user_col, "timestamp", "duration_ms", "action_type"), user_col))
-    rows = _with_chunks(rows, grid_seconds, "duration_ms").withColumns({"__a": F.col("action_type").isNotNull().cast("int"), "__r": _reach("duration_ms")})
+    rows = with_cells(log.select(user_col, "timestamp", "duration_ms", "action_type"), grid_seconds, user_col).withColumns({"__a": F.col("action_type").isNotNull().cast("int"), "__r": _reach("duration_ms")})
     rows = rows.select(*_KEYS, user_col, "start_second", "end_second", "duration_ms", "__a", "__r")
     w = Window.partitionBy(*_KEYS).orderBy(*(F.col(c).asc_nulls_first() for c in ("start_second", "duration_ms", "__a")))
     s = F.col("start_second")
@@ -335,7 +343,10 @@ def _summary_with_keys(log: DataFrame, rule: str, gap_seconds: int, grid_seconds
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}, got {rule!r}")
-    pieces = stored(_pieces(log, rule, gap_seconds, grid_seconds, user_col), "session-pieces")
+    return _joined_pieces(stored(session_pieces(log, rule, gap_seconds, grid_seconds, user_col), "session-pieces"), rule, gap_seconds, user_col)
+
+
+def _joined_pieces(pieces: DataFrame, rule: str, gap_seconds: int, user_col: str) -> DataFrame:
     numbered = (_numbered_previous if rule == "previous" else _numbered_merged)(pieces, gap_seconds)
     agg = numbered.groupBy(*_USER_KEYS, user_col, "session_number").agg(
         F.min("__lo").alias("__lo"), F.max("__hi").alias("__hi"), F.sum("__n").alias("actions_per_session")
@@ -378,7 +389,16 @@ def session_report(
     nothing between the join and its shuffles adaptive execution can split
     the partition of a user with very many sessions.
     """
-    summary = stored(_summary_with_keys(log, rule, gap_seconds, grid_seconds, user_col), "session-summary")
+    return _report(_summary_with_keys(log, rule, gap_seconds, grid_seconds, user_col), run_ts)
+
+
+def report_from_pieces(pieces: DataFrame, run_ts: _dt.datetime | Column | None = None, rule: str = "previous", gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """The session report of a log whose stored ``session_pieces`` are given."""
+    return _report(_joined_pieces(pieces, rule, gap_seconds, "user_id"), run_ts)
+
+
+def _report(summary: DataFrame, run_ts: _dt.datetime | Column | None) -> DataFrame:
+    summary = stored(summary, "session-summary")
     means = summary.groupBy(*_USER_KEYS).agg(F.avg("session_duration_seconds").alias("avg_session_duration_seconds"))
     with_mean = summary.join(stored(means, "session-means"), _USER_KEYS)
     report = (
@@ -510,8 +530,7 @@ def page_transition_counts(log: DataFrame, grid_seconds: int = GRID_SECONDS, gap
     Pairs are counted within grid cells; where a user's cells follow each other,
     the last action of one and the first of the next make one more pair.
     """
-    rows = with_spans(_user_keys(log, "user_id").where("user_id is not null"))
-    rows = _with_chunks(rows, grid_seconds, "duration_ms")
+    rows = with_cells(log.where("user_id is not null"), grid_seconds)
     w = Window.partitionBy(*_KEYS).orderBy(*_order(rows, "timestamp", "duration_ms"))
     rows = rows.withColumns({"__rn": F.row_number().over(w), "__pe": F.lag("end_second").over(w), "from_page": F.lag("page_id").over(w)})
     start, first = F.col("start_second"), F.col("__rn") == 1

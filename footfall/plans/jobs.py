@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators import activity as A
+from footfall.operators import audience as U
 from footfall.operators import capacity as C
 from footfall.operators import enrich as E
 from footfall.operators import history as H
+from footfall.operators import journeys as J
 from footfall.operators import quality as Q
 from footfall.operators import reconcile as R
 from footfall.operators import segments as G
@@ -27,6 +29,7 @@ from footfall.operators import sketches as K
 from footfall.operators.common import start_date
 from footfall.plans import incremental as I
 from footfall.plans.batch import run_batch
+from footfall.plans.scheduled import run_by_month
 from footfall.plans.storage import output_path, read_latest
 from footfall.sources.files import read_csv, read_parquet, write_csv, write_parquet
 from footfall.sources.schemas import INTERACTIONS_SCHEMA, METADATA_SCHEMA
@@ -460,3 +463,38 @@ def activity_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
         table_path(data_dir, USERS),
         _out(spark, data_dir, "activity_batch_run"),
     )
+
+
+# --- journeys and audience ------------------------------------------------------
+
+
+def view_edit_share_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return J.view_edit_share_funnel(_log(spark, data_dir))
+
+
+def frequent_page_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return J.frequent_page_paths(_log(spark, data_dir))
+
+
+def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return J.page_importance(_log(spark, data_dir))
+
+
+def shared_account_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return U.shared_account_report(_log(spark, data_dir))
+
+
+def monthly_actives_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly actives for every mix of attributes, published as Parquet."""
+    return _publish(spark, U.monthly_actives_cube(*_log_and_users(spark, data_dir)), data_dir, "monthly_actives_cube")
+
+
+def monthly_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users that any two months share, from published sketches of each day's users."""
+    return U.monthly_audience_overlap(_publish(spark, U.daily_user_sketches(_log(spark, data_dir)), data_dir, "daily_user_sketches"))
+
+
+def activity_scheduled_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch job run once per month of arrival, each time with that month's rows alone."""
+    log, users = _log_and_users(spark, data_dir)
+    return run_by_month(spark, log, users, _new(spark, data_dir, "scheduled"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from footfall.operators import activity, capacity, enrich, history, quality, reconcile, sessions
+from footfall.operators import activity, audience, capacity, enrich, history, journeys, quality, reconcile, sessions
 from footfall.operators import sessions as S
 from footfall.operators.activity import daily_active_users, monthly_active_users
 from footfall.plans import incremental
@@ -38,6 +38,16 @@ CASES = {
     "new_users_daily": (lambda s, d: activity.new_users_daily(_t(s, d, LOG)), activity.NEW_USERS_DAILY_SQL),
     "user_growth_monthly": (lambda s, d: activity.user_growth_monthly(_t(s, d, LOG)), activity.USER_GROWTH_MONTHLY_SQL),
     "peak_concurrent_users": (lambda s, d: capacity.peak_concurrent_users(_t(s, d, LOG)), capacity.PEAK_CONCURRENT_USERS_SQL),
+    "view_edit_share_funnel": (lambda s, d: journeys.view_edit_share_funnel(_t(s, d, LOG)), journeys.VIEW_EDIT_SHARE_FUNNEL_SQL),
+    "shared_account_report": (lambda s, d: audience.shared_account_report(_t(s, d, LOG)), audience.SHARED_ACCOUNT_REPORT_SQL),
+    "monthly_actives_cube": (
+        lambda s, d: audience.monthly_actives_cube(_t(s, d, LOG), _t(s, d, USERS)),
+        audience.MONTHLY_ACTIVES_CUBE_SQL,
+    ),
+    "monthly_audience_overlap": (
+        lambda s, d: audience.monthly_audience_overlap(audience.daily_user_sketches(_t(s, d, LOG))),
+        audience.MONTHLY_AUDIENCE_OVERLAP_SQL,
+    ),
     "session_report_by_day": (lambda s, d: capacity.session_report_by_day(_t(s, d, LOG)), capacity.SESSION_REPORT_BY_DAY_SQL),
     "enrich_as_of": (lambda s, d: history.enrich_as_of(_t(s, d, LOG), _t(s, d, VERSIONS)), history.ENRICH_AS_OF_SQL),
     "user_attribute_history": (lambda s, d: history.user_attribute_history(_t(s, d, VERSIONS)), history.USER_ATTRIBUTE_HISTORY_SQL),
