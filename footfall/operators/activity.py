@@ -181,6 +181,58 @@ def dau_by_country(log: DataFrame, users: DataFrame, user_col: str = "user_id",
     )
 
 
+def unusual_days(log: DataFrame, around: int = 17, threshold: float = 4.5) -> DataFrame:
+    """Daily actives split into trend, weekday pattern and rest, and the days whose rest stands out.
+
+    Dates without actions count as 0. The trend is the median of the dates up to
+    ``around`` days away, the weekday's effect the median of what that leaves, and a day is
+    unusual if its rest exceeds ``threshold`` times the median size of all rests.
+    After the count per day, each step sees one row per calendar date.
+    """
+    found = log.where("user_id is not null").select(start_date().alias("d"), "user_id").groupBy("d").agg(F.count_distinct("user_id").alias("dau"))
+    span = log.agg(F.min(start_date()).alias("low"), F.max(start_date()).alias("high")).where("low is not null")
+    dates = span.select(F.explode(F.sequence("low", "high")).alias("activity_date"))
+    days = dates.join(found, F.col("activity_date") == F.col("d"), "left").select("activity_date", F.coalesce("dau", F.lit(0).cast("long")).alias("dau"))
+    every = Window.partitionBy(F.lit(0))
+    near = F.array_sort(F.collect_list("dau").over(every.orderBy("activity_date").rowsBetween(-around, around)))
+    days = days.withColumn("near", near).withColumn("n", F.size("near"))
+    days = days.withColumn("trend", F.expr("(near[(n - 1) div 2] + near[n div 2]) / 2")).drop("near", "n")
+    days = days.withColumn("weekday_effect", F.median(F.col("dau") - F.col("trend")).over(Window.partitionBy(F.weekday("activity_date"))))
+    days = days.withColumn("rest", F.col("dau") - F.col("trend") - F.col("weekday_effect"))
+    return days.withColumn("unusual", F.abs("rest") > threshold * F.median(F.abs("rest")).over(every))
+
+
+def user_lifetime_curve(log: DataFrame, gone_after: int = 30) -> DataFrame:
+    """Share of users still active after each number of days, by the product-limit estimate.
+
+    A user whose last date lies at least ``gone_after`` days before the log's last one has left;
+    the others count as present up to their last date only. After one row per
+    user, the running steps see one row per number of days.
+    """
+    spans = log.where("user_id is not null").select("user_id", start_date().alias("d")).where("d is not null")
+    spans = spans.groupBy("user_id").agg(F.min("d").alias("first"), F.max("d").alias("last"))
+    latest = spans.agg(F.max("last").alias("end"))
+    left = F.date_diff(latest.select("end").scalar(), "last") >= gone_after
+    ages = spans.groupBy(F.date_diff("last", "first").alias("lifetime_days")).agg(F.count_if(left).alias("left_users"), F.count_if(~left).alias("still_active"))
+    order = Window.partitionBy(F.lit(0)).orderBy("lifetime_days")
+    ages = ages.withColumn("at_risk", F.sum(F.col("left_users") + F.col("still_active")).over(order.rowsBetween(Window.currentRow, Window.unboundedFollowing)))
+    stay = F.product(1 - F.col("left_users") / F.col("at_risk")).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return ages.select("lifetime_days", "at_risk", "left_users", "still_active", stay.alias("surviving_share"))
+
+
+def dau_revisions(log: DataFrame) -> DataFrame:
+    """How each day's actives grew by arrival date, and which share of the final figure was known by then.
+
+    A user becomes known for a day with the first of their rows to arrive.
+    """
+    first = log.where("user_id is not null").select("user_id", "ingest_time", start_date().alias("interaction_date")).where("interaction_date is not null")
+    first = first.groupBy("interaction_date", "user_id").agg(F.min("ingest_time").alias("seen"))
+    added = first.groupBy("interaction_date", F.to_date("seen").alias("known_on")).agg(F.count(F.lit(1)).alias("added_users"))
+    day = Window.partitionBy("interaction_date")
+    so_far = F.sum("added_users").over(day.orderBy("known_on").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return added.withColumn("dau", so_far).withColumn("final_share", F.col("dau") / F.sum("added_users").over(day))
+
+
 def mau_by_subscription(log: DataFrame, users: DataFrame, user_col: str = "user_id", ts_col: str = "timestamp") -> DataFrame:
     """Distinct active users per calendar month and cleaned tier over the inner-joined log."""
     d = start_date(ts_col)
@@ -495,3 +547,49 @@ SELECT month_start, count(f.user_id) AS active_users, count(*) FILTER (WHERE is_
        (SELECT count(*) FROM flagged g WHERE g.leaves AND g.month = month_start - INTERVAL 1 MONTH) AS lost_users
 FROM months LEFT JOIN flagged f ON f.month = month_start GROUP BY month_start"""
 )
+
+UNUSUAL_DAYS_SQL = (
+    "WITH "
+    + PARSED_LOG_SQL
+    + """,
+days AS (SELECT CAST(unnest(generate_series(min(start_time)::DATE, max(start_time)::DATE, INTERVAL 1 DAY)) AS DATE) AS activity_date FROM parsed),
+counted AS (
+  SELECT d.activity_date, count(DISTINCT p.user_id) AS dau FROM days d LEFT JOIN parsed p ON CAST(p.start_time AS DATE) = d.activity_date GROUP BY 1
+),
+trended AS (SELECT *, median(dau) OVER (ORDER BY activity_date ROWS BETWEEN 17 PRECEDING AND 17 FOLLOWING) AS trend FROM counted),
+weekly AS (SELECT *, median(dau - trend) OVER (PARTITION BY dayofweek(activity_date)) AS weekday_effect FROM trended),
+rested AS (SELECT *, dau - trend - weekday_effect AS rest FROM weekly)
+SELECT *, abs(rest) > 4.5 * median(abs(rest)) OVER () AS unusual FROM rested"""
+)
+
+USER_LIFETIME_CURVE_SQL = (
+    "WITH "
+    + PARSED_LOG_SQL
+    + """,
+spans AS (
+  SELECT user_id, min(start_time)::DATE AS first, max(start_time)::DATE AS last FROM parsed
+  WHERE user_id IS NOT NULL AND start_time IS NOT NULL GROUP BY 1
+),
+ages AS (
+  SELECT CAST(last - first AS INTEGER) AS lifetime_days, count_if((SELECT max(last) FROM spans) - last >= 30) AS left_users,
+         count_if((SELECT max(last) FROM spans) - last < 30) AS still_active FROM spans GROUP BY 1
+),
+risks AS (SELECT *, sum(left_users + still_active) OVER (ORDER BY lifetime_days DESC) AS at_risk FROM ages)
+SELECT a.lifetime_days, any_value(a.at_risk) AS at_risk, any_value(a.left_users) AS left_users,
+       any_value(a.still_active) AS still_active, product(1 - b.left_users / b.at_risk) AS surviving_share
+FROM risks a JOIN risks b ON b.lifetime_days <= a.lifetime_days GROUP BY 1"""
+)
+
+DAU_REVISIONS_SQL = (
+    "WITH "
+    + PARSED_LOG_SQL
+    + """,
+seen AS (
+  SELECT CAST(start_time AS DATE) AS interaction_date, user_id, min(ingest_time)::DATE AS known_on FROM parsed
+  WHERE start_time IS NOT NULL AND user_id IS NOT NULL GROUP BY 1, 2
+),
+moments AS (SELECT DISTINCT interaction_date, known_on FROM seen)
+SELECT m.interaction_date, m.known_on, count_if(s.known_on = m.known_on) AS added_users, count_if(s.known_on <= m.known_on) AS dau,
+       count_if(s.known_on <= m.known_on) / count(*) AS final_share
+FROM moments m JOIN seen s USING (interaction_date) GROUP BY ALL"""
+)

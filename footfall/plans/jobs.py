@@ -29,6 +29,7 @@ from footfall.operators import sketches as K
 from footfall.operators.common import start_date
 from footfall.plans import incremental as I
 from footfall.plans.batch import run_batch
+from footfall.plans.correction import correct_outputs
 from footfall.plans.scheduled import run_by_month
 from footfall.plans.storage import output_path, read_latest
 from footfall.sources.files import read_csv, read_parquet, write_csv, write_parquet
@@ -498,3 +499,26 @@ def activity_scheduled_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch job run once per month of arrival, each time with that month's rows alone."""
     log, users = _log_and_users(spark, data_dir)
     return run_by_month(spark, log, users, _new(spark, data_dir, "scheduled"))
+
+
+def redelivery_correction_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the batch job's outputs, merge the re-sent week into the stored log, and correct all four."""
+    path, log_path = (_new(spark, data_dir, name) for name in ("corrected_outputs", "stored_log_for_correction"))
+    log, resend = _log_and_resend(spark, data_dir)
+    users = _users(spark, data_dir)
+    correct_outputs(spark, log, users, path)
+    I.store_log(log, log_path)
+    I.apply_resend(resend, log_path, R.RESEND_WINDOW)
+    return correct_outputs(spark, I.read_stored_log(spark, log_path), users, path)
+
+
+def unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.unusual_days(_log(spark, data_dir))
+
+
+def user_lifetime_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.user_lifetime_curve(_log(spark, data_dir))
+
+
+def dau_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.dau_revisions(_log(spark, data_dir))

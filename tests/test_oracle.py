@@ -48,6 +48,9 @@ CASES = {
         lambda s, d: audience.monthly_audience_overlap(audience.daily_user_sketches(_t(s, d, LOG))),
         audience.MONTHLY_AUDIENCE_OVERLAP_SQL,
     ),
+    "unusual_days": (lambda s, d: activity.unusual_days(_t(s, d, LOG)), activity.UNUSUAL_DAYS_SQL),
+    "user_lifetime_curve": (lambda s, d: activity.user_lifetime_curve(_t(s, d, LOG)), activity.USER_LIFETIME_CURVE_SQL),
+    "dau_revisions": (lambda s, d: activity.dau_revisions(_t(s, d, LOG)), activity.DAU_REVISIONS_SQL),
     "session_report_by_day": (lambda s, d: capacity.session_report_by_day(_t(s, d, LOG)), capacity.SESSION_REPORT_BY_DAY_SQL),
     "enrich_as_of": (lambda s, d: history.enrich_as_of(_t(s, d, LOG), _t(s, d, VERSIONS)), history.ENRICH_AS_OF_SQL),
     "user_attribute_history": (lambda s, d: history.user_attribute_history(_t(s, d, VERSIONS)), history.USER_ATTRIBUTE_HISTORY_SQL),
