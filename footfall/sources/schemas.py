@@ -31,3 +31,12 @@ INTERACTIONS_SCHEMA = T.StructType(
 )
 
 METADATA_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in METADATA_COLUMNS])
+
+VERSIONS_SCHEMA = T.StructType(
+    [
+        T.StructField("user_id", T.StringType()),
+        T.StructField("updated_at", T.TimestampNTZType()),
+        T.StructField("version", T.LongType()),
+        *(T.StructField(c, T.StringType()) for c in METADATA_COLUMNS if c != "user_id"),
+    ]
+)

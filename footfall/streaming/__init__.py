@@ -7,6 +7,7 @@ many micro-batches as the source limits allow, and stops.  Restarting with
 the same checkpoint resumes after the last committed batch.
 """
 
+from footfall.streaming.changes import stream_activity_after_change
 from footfall.streaming.jobs import (
     stream_daily_active_users,
     stream_daily_active_users_watermarked,
@@ -15,6 +16,7 @@ from footfall.streaming.jobs import (
 )
 
 __all__ = [
+    "stream_activity_after_change",
     "stream_daily_active_users",
     "stream_daily_active_users_watermarked",
     "stream_enrich",
