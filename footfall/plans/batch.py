@@ -29,6 +29,7 @@ from footfall.operators.activity import daily_active_users, monthly_active_users
 from footfall.operators.enrich import enrich
 from footfall.operators.quality import quality_report, require_columns
 from footfall.operators.sessions import GRID_SECONDS, SESSION_SUMMARY_CTE_SQL, session_report
+from footfall.plans.storage import temporary_steps
 from footfall.sources.files import read_csv, read_parquet, write_parquet
 from footfall.sources.schemas import INTERACTIONS_SCHEMA, METADATA_SCHEMA
 
@@ -50,23 +51,25 @@ def run_batch_on(
 
     The four writes are independent Spark jobs; up to ``parallel_writes`` of
     them are submitted at once so that small outputs do not wait behind the
-    session report and the enriched log.  Any failed write is raised.
+    session report and the enriched log.  Any failed write is raised.  Nothing
+    but the outputs and the quality report stays behind.
     """
     require_columns({"user_interactions": log, "user_metadata": users})
     run_ts = run_ts or _dt.datetime.now(_dt.timezone.utc)
     report = quality_report(spark, log, users, strict=strict)
     write_parquet(report, f"{out_dir}/quality_report")
 
-    outputs = {
-        "daily_active_users": daily_active_users(log.select("user_id", "timestamp"), run_ts),
-        "monthly_active_users": monthly_active_users(log.select("user_id", "timestamp"), run_ts),
-        "session_report": session_report(log, run_ts=run_ts, grid_seconds=grid_seconds),
-        "enriched_interactions": enrich(log, users, strategy=join_strategy),
-    }
-    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
-        pending = [pool.submit(write_parquet, df, f"{out_dir}/{name}") for name, df in outputs.items()]
-        for job in pending:
-            job.result()
+    with temporary_steps(spark):
+        outputs = {
+            "daily_active_users": daily_active_users(log.select("user_id", "timestamp"), run_ts),
+            "monthly_active_users": monthly_active_users(log.select("user_id", "timestamp"), run_ts),
+            "session_report": session_report(log, run_ts=run_ts, grid_seconds=grid_seconds),
+            "enriched_interactions": enrich(log, users, strategy=join_strategy),
+        }
+        with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+            pending = [pool.submit(write_parquet, df, f"{out_dir}/{name}") for name, df in outputs.items()]
+            for job in pending:
+                job.result()
 
     counts = [
         spark.read.parquet(f"{out_dir}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("output"), "rows")

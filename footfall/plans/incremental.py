@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from footfall.functions.time import parse_wall_time
 from footfall.operators.activity import daily_active_users
 from footfall.operators.common import PARSED_LOG_SQL, START_TIME_SQL
-from footfall.plans.storage import commit_version, read_latest, read_rows
+from footfall.plans.storage import commit_version, read_rows
 from footfall.sources.schemas import INTERACTION_COLUMNS
 
 _TIME = "%Y-%m-%d %H:%M:%S"
@@ -131,26 +131,26 @@ def last_seen_batch(batch: DataFrame, user_col: str = "user_id", ts_col: str = "
     )
 
 
+def _merged_last_seen(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("user_id").agg(
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"), F.max("last_ingest_time").alias("last_ingest_time")
+    )
+
+
 def upsert_last_seen(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
-    """Merge one batch into the per-user last-seen table and commit a new version.
+    """Add one batch to the per-user last-seen table, in one commit; return the table.
 
-    The merge takes the least first start, greatest last start and greatest
-    ingest time per user, so repeating a batch or changing the batch order
-    gives the same table.
+    A batch writes one row for each of its users and reads nothing stored. Reading
+    takes the least first start, greatest last start and greatest ingest time
+    per user, so repeating a batch or changing the order gives the same table.
     """
-    update = last_seen_batch(batch)
-    current = read_latest(spark, path)
-    if current is not None:
-        update = (
-            current.unionByName(update)
-            .groupBy("user_id")
-            .agg(
-                F.min("first_seen").alias("first_seen"),
-                F.max("last_seen").alias("last_seen"),
-                F.max("last_ingest_time").alias("last_ingest_time"),
-            )
-        )
-    return commit_version(update, path)
+    commit_version(last_seen_batch(batch), path)
+    return read_last_seen(spark, path)
+
+
+def read_last_seen(spark: SparkSession, path: str) -> DataFrame:
+    """The last-seen table with all committed batches."""
+    return _merged_last_seen(spark.read.parquet(*(f"{path}/data/{c.folder}" for c in sorted(read_rows(spark, f"{path}/commits")))))
 
 
 # Reference SQL (DuckDB) for the tests.

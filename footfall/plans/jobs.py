@@ -31,7 +31,7 @@ from footfall.plans import incremental as I
 from footfall.plans.batch import run_batch
 from footfall.plans.correction import correct_outputs
 from footfall.plans.scheduled import run_by_month
-from footfall.plans.storage import output_path, read_latest
+from footfall.plans.storage import output_path, temporary_steps
 from footfall.sources.files import read_csv, read_parquet, write_csv, write_parquet
 from footfall.sources.schemas import INTERACTIONS_SCHEMA, METADATA_SCHEMA
 from footfall.sources.typed import interactions_typed, metadata_typed
@@ -205,12 +205,14 @@ def _in_user_order(report: DataFrame) -> DataFrame:
 
 def session_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session report under the default rule, published as Parquet, in user order."""
-    return _in_user_order(_publish(spark, S.session_report(_log(spark, data_dir), "previous"), data_dir, "session_report"))
+    with temporary_steps(spark):
+        return _in_user_order(_publish(spark, S.session_report(_log(spark, data_dir), "previous"), data_dir, "session_report"))
 
 
 def session_report_merged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session report with sessions split by true idle time, published as Parquet in user order."""
-    return _in_user_order(_publish(spark, S.session_report(_log(spark, data_dir), "merged"), data_dir, "session_report_merged"))
+    with temporary_steps(spark):
+        return _in_user_order(_publish(spark, S.session_report(_log(spark, data_dir), "merged"), data_dir, "session_report_merged"))
 
 
 def action_end_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -450,7 +452,7 @@ def user_last_seen_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     path = _new(spark, data_dir, "user_last_seen")
     for batch in _log_and_resend(spark, data_dir):
         I.upsert_last_seen(spark, path, batch)
-    return read_latest(spark, path)
+    return I.read_last_seen(spark, path)
 
 
 # --- batch job --------------------------------------------------------------------

@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from footfall.operators.enrich import enrich
 from footfall.operators.quality import require_columns
 from footfall.operators.sessions import CELL_KEYS, report_from_pieces, session_pieces, with_cells
 from footfall.plans.batch import OUTPUTS
-from footfall.plans.storage import read_rows
+from footfall.plans.storage import read_rows, temporary_steps
 
 _COMMITS = "number long, run string, folder string"
 
@@ -90,8 +91,8 @@ def run_scheduled(
     def enriched() -> None:
         write(enrich(new.select(arrived.columns), users), "enriched_interactions")
 
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        for job in [pool.submit(step) for step in (sessions, enriched, daily, monthly)]:
+    with temporary_steps(spark), ThreadPoolExecutor(max_workers=4) as pool:
+        for job in [pool.submit(copy_context().run, step) for step in (sessions, enriched, daily, monthly)]:
             job.result()
     commit = spark.createDataFrame([(len(commits) + 1, run, folder)], _COMMITS)
     commit.coalesce(1).write.mode("append").parquet(f"{path}/commits")

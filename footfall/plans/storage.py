@@ -8,11 +8,18 @@ executor can read them back after a node is lost.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Step tables of each open ``temporary_steps`` block, the innermost last.
+_open: ContextVar[tuple[list[str], ...]] = ContextVar("open", default=())
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -26,17 +33,40 @@ def output_path(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/footfall/{name}"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, result: bool = False) -> DataFrame:
     """Write ``df`` once to a new shared folder and read it back.
 
     Later steps then share one computation, read only the columns they use,
-    and a lost executor costs a re-read instead of a re-run.
+    and a lost executor costs a re-read instead of a re-run. The table lasts until
+    the end of the ``temporary_steps`` block around it, if there is one; the
+    block's ``result`` lasts as long as what is around the block.
     """
     path = output_path(df.sparkSession, f"steps/{name}-{uuid.uuid4().hex}")
+    blocks = _open.get()[: -1 if result else None]
+    if blocks:
+        blocks[-1].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Delete the step tables that ``stored`` writes within the block at its end.
+
+    What is computed from them must be written by then. Only folders that the
+    block itself made are removed.
+    """
+    made: list[str] = []
+    token = _open.set((*_open.get(), made))
+    try:
+        yield
+    finally:
+        _open.reset(token)
+        for name in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(name)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def read_rows(spark: SparkSession, path: str) -> list:
     """All rows of a small Parquet log of commits, none when it doesn't exist yet."""
     try:

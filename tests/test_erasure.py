@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from footfall.operators.sessions import session_report
 from footfall.plans.batch import run_batch_on
 from footfall.plans.erasure import INPUTS, erase_users
-from footfall.plans.storage import commit_version, read_latest
+from footfall.plans.storage import commit_version, output_path, read_latest
 from footfall.sources.files import read_parquet
 
 
@@ -15,8 +17,14 @@ def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
+def _step_tables(spark):
+    folder = output_path(spark, "steps")
+    return set(os.listdir(folder)) if os.path.isdir(folder) else set()
+
+
 def test_erasure_leaves_no_trace_and_repeats_without_effect(spark, odd, scratch_dir):
     store, outputs = f"{scratch_dir}/store", f"{scratch_dir}/outputs"
+    steps = _step_tables(spark)
     given = {name: read_parquet(spark, f"{odd}/{name}.parquet") for name in INPUTS}
     for name, table in given.items():
         commit_version(table, f"{store}/{name}")
@@ -34,6 +42,7 @@ def test_erasure_leaves_no_trace_and_repeats_without_effect(spark, odd, scratch_
         assert first[name] == (table.count(), left[name].count())
         every_file = spark.read.option("recursiveFileLookup", "true").parquet(f"{store}/{name}/data")
         assert every_file.where(F.col("user_id").isin(gone)).isEmpty()
+    assert _step_tables(spark) == steps  # no step table is left that could hold an erased user
     stamps = ("created_at", "updated_at")
     assert _rows(spark.read.parquet(f"{outputs}/session_report").drop(*stamps)) == _rows(session_report(left["user_interactions"]).drop(*stamps))
 

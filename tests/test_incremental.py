@@ -43,6 +43,6 @@ def test_unfinished_versions_count_for_nothing(spark, scratch_dir):
     path = f"{scratch_dir}/seen"
     I.upsert_last_seen(spark, path, _rows(spark, ("a", "2023-06-01 10:00:00"), ("b", "2023-06-01 10:00:00")))
     _rows(spark, ("a", None)).write.parquet(f"{path}/data/broken-off")
-    assert I.read_latest(spark, path).count() == 2
+    assert I.read_last_seen(spark, path).count() == 2
     I.upsert_last_seen(spark, path, _rows(spark, ("c", "2023-06-02 10:00:00")))
-    assert I.read_latest(spark, path).count() == 3
+    assert I.read_last_seen(spark, path).count() == 3

@@ -171,5 +171,5 @@ def test_last_seen_upsert_is_order_free_and_idempotent(spark, odd, scratch_dir):
     incremental.upsert_last_seen(spark, b, resend)
     incremental.upsert_last_seen(spark, b, log)
     for path in (a, b):
-        ok, msg = compare(incremental.read_latest(spark, path), odd, incremental.USER_LAST_SEEN_UPSERT_SQL)
+        ok, msg = compare(incremental.read_last_seen(spark, path), odd, incremental.USER_LAST_SEEN_UPSERT_SQL)
         assert ok, msg
