@@ -1,8 +1,8 @@
 """Removal of line blocks that an earlier document holds too, by pairwise alignment.
 
 Documents that share a telling run are aligned with patience diff, and the
-aligned common blocks go from the later document. Blocks that stand in another
-order there, or whose lines repeat, follow by their telling runs. A run tells
+aligned common blocks go from the later document. What is left is aligned again,
+as long as it shares a telling run: it moved or repeats. A run tells
 when its lines together have just enough words to be rare by chance; often it
 is a single line. It pairs a document with the first one that holds it, so
 there are never more pairs than runs, however many documents share one.
@@ -10,7 +10,7 @@ there are never more pairs than runs, however many documents share one.
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 
@@ -81,71 +81,62 @@ def _telling(min_words: int):
     return pick
 
 
-def aligned_blocks(old: list[int], new: list[int]) -> list[tuple[int, int]]:
-    """(start, end) in `new` of its blocks that patience diff aligns with `old`.
-
-    Lines that stand once on both sides are anchors, and their longest chain in
-    order holds; blocks grow from the anchors over equal neighbours, and the
-    stretches between are aligned in the same way.
-    """
-    blocks, todo = [], [(0, len(old), 0, len(new))]
-    while todo:
-        a, b, c, d = todo.pop()
-        if a >= b or c >= d:
-            continue
-        here, there = Counter(old[a:b]), Counter(new[c:d])
-        place = {x: i for i, x in enumerate(old[a:b], a) if here[x] == 1 and there.get(x) == 1}
-        tops: list[int] = []
-        chain: list[tuple[int, int, int]] = []  # place in old, place in new, link before
-        ends: list[int] = []
-        for j in range(c, d):
-            i = place.get(new[j])
-            if i is not None:
-                k = bisect_left(tops, i)
-                chain.append((i, j, ends[k - 1] if k else -1))
-                tops[k:], ends[k:] = [i] + tops[k + 1 :], [len(chain) - 1] + ends[k + 1 :]
-        held, at = [], ends[-1] if ends else -1
-        while at >= 0:
-            held.append(chain[at][:2])
-            at = chain[at][2]
-        for i, j in reversed(held):
-            if i < a or j < c:
-                continue  # the block before has grown over it
-            low = 0
-            while i - low > a and j - low > c and old[i - low - 1] == new[j - low - 1]:
-                low += 1
-            high = 1
-            while i + high < b and j + high < d and old[i + high] == new[j + high]:
-                high += 1
-            blocks.append((j - low, j + high))
-            todo.append((a, i - low, c, j - low))
-            a, c = i + high, j + high
-        if held:
-            todo.append((a, b, c, d))
-    return sorted(blocks)
+def _chain(places: list[int]) -> list[int]:
+    """Indices of the longest chain of places that never falls; repeats may share a place."""
+    tops: list[int] = []
+    ends: list[int] = []
+    back = []
+    for k, place in enumerate(places):
+        at = bisect_right(tops, place)
+        back.append(ends[at - 1] if at else -1)
+        tops[at:], ends[at:] = [place] + tops[at + 1 :], [k] + ends[at + 1 :]
+    held, k = [], ends[-1] if ends else -1
+    while k >= 0:
+        held.append(k)
+        k = back[k]
+    return held[::-1]
+
+
+def _numbered(runs: list[int]) -> list[tuple[int, int]]:
+    """Each run with how often it came before, which makes repeats unique."""
+    seen: Counter[int] = Counter()
+    out = []
+    for run in runs:
+        out.append((run, seen[run]))
+        seen[run] += 1
+    return out
 
 
 def shared_lines(old: list[int], new: list[int], sizes: list[int], min_words: int) -> list[int]:
     """Places in `new` of its blocks of at least `min_words` words that `old` has too, in any order and however often.
 
-    What patience diff leaves has moved or repeats: a block grows from each
-    telling run that is left, beside the first place where `old` has that run.
+    Patience diff over telling runs: runs that are unique on both sides anchor the
+    alignment, the longest chain of them in one order holds, and blocks grow from it
+    over equal neighbours. What is left is aligned again, since it moved or repeats,
+    until the texts share no telling run. A chain may also run backwards, so each
+    alignment settles at least the square root of what is left.
     """
-    gone = {k for a, b in aligned_blocks(old, new) if sum(sizes[a:b]) >= min_words for k in range(a, b)}
-    words, held = dict(zip(new, sizes)), set(old)
-    if not any(x in held and j not in gone for j, x in enumerate(new)):
-        return sorted(gone)
+    words = dict(zip(new, sizes))
+    if not any(x in words for x in old):
+        return []
     runs = [telling_runs(np.array(x, np.int64), np.array([words.get(y, 0) for y in x]), np.array([len(x)]), min_words) for x in (old, new)]
-    place = {run: i for i, run in zip(runs[0][0][::-1].tolist(), runs[0][2][::-1].tolist())}
-    for j, end, run in zip(*(x.tolist() for x in runs[1])):
-        if run not in place or all(k in gone for k in range(j, end)):
-            continue
-        shift, low, high = place[run] - j, j, end
-        while low > max(0, -shift) and low - 1 not in gone and old[low - 1 + shift] == new[low - 1]:
-            low -= 1
-        while high < min(len(new), len(old) - shift) and high not in gone and old[high + shift] == new[high]:
-            high += 1
-        gone.update(range(low, high))
+    starts, codes = runs[0][0].tolist(), runs[0][2].tolist()
+    place = dict(zip(_numbered(codes), starts))
+    first = dict(zip(reversed(codes), reversed(starts)))
+    left, gone = [x for x in zip(*(x.tolist() for x in runs[1])) if x[2] in first], set()
+    while left:
+        at = [place.get(run, first[run[0]]) for run in _numbered([code for *_, code in left])]
+        for k in max(_chain(at), _chain([-x for x in at]), key=len):
+            low, high, _ = left[k]
+            shift = at[k] - low
+            gone.update(range(low, high))
+            while low > max(0, -shift) and low - 1 not in gone and old[low - 1 + shift] == new[low - 1]:
+                low -= 1
+                gone.add(low)
+            while high < min(len(new), len(old) - shift) and high not in gone and old[high + shift] == new[high]:
+                gone.add(high)
+                high += 1
+        left = [x for x in left if not gone.issuperset(range(x[0], x[1]))]
     return sorted(gone)
 
 

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from footfall.llm.frames import saved
 from footfall.llm.words import Words, joined_codes, packed, unpacked, words
 
+#: Bytes of text for each bucket of minimisers.
+_BUCKET = 16 << 20
 #: Documents of one minimiser that a task compares at a time.
 _HOLDERS = 250_000
 
@@ -174,8 +176,9 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     are ignored.
     """
     spark = docs.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
+    size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + size // _BUCKET)
     marks = saved(texts.mapInArrow(_minimisers(span, seed), "id long, code long"), "minimisers")
     shared = marks.groupBy("code").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n")).where("low < high")
     shared = saved(shared.select("code", F.ceil(F.col("n") / F.lit(_HOLDERS)).alias("parts")), "minimisers")

@@ -81,9 +81,10 @@ def range_codes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a text or binary column and each row's offsets in them; a null is empty."""
+    texts = texts.cast(pa.large_binary())  # before chunks are joined, as together they may pass 2 GB
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
-    texts = texts.cast(pa.large_binary()).fill_null(b"")
+    texts = texts.fill_null(b"")
     buffers = texts.buffers()
     bounds = np.frombuffer(buffers[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(buffers[2], np.uint8) if buffers[2] is not None else np.zeros(0, np.uint8)

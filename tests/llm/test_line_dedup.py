@@ -3,27 +3,28 @@
 from __future__ import annotations
 
 import random
+import time
+from itertools import combinations
 
-from footfall.llm.line_dedup import aligned_blocks, shared_lines, without_shared_lines
+from footfall.llm.line_dedup import _chain, shared_lines, without_shared_lines
 
 
-def test_blocks_are_common_and_in_order():
+def test_the_longest_chain_aligns():
     rng = random.Random(5)
-    for _ in range(500):
-        old = [rng.randint(0, 12) for _ in range(rng.randint(0, 20))]
-        new = [rng.randint(0, 12) for _ in range(rng.randint(0, 20))]
-        if rng.random() < 0.7:
-            k = rng.randint(0, len(new))
-            new = new[:k] + old[rng.randint(0, 5) :] + new[k:]
-        at = 0
-        for (a, b), before in zip(blocks := aligned_blocks(old, new), [(0, 0), *blocks]):
-            assert before[1] <= a < b
-            found = next((i for i in range(at, len(old)) if old[i : i + b - a] == new[a:b]), None)
-            assert found is not None
-            at = found + b - a
-    assert aligned_blocks([1, 2, 3, 4], [9, 1, 2, 3, 4, 8]) == [(1, 5)]
-    assert aligned_blocks([1, 2, 3, 7, 4, 5], [1, 2, 3, 4, 5]) == [(0, 3), (3, 5)]
-    assert aligned_blocks([1, 1], [1, 1]) == []
+    for _ in range(300):
+        places = [rng.randint(0, 9) for _ in range(rng.randint(0, 9))]
+        rising = lambda x: all(a <= b for a, b in zip(x, x[1:]))
+        longest = max(n for n in range(len(places) + 1) if any(rising(x) for x in combinations(places, n)))
+        found = _chain(places)
+        assert len(found) == longest and rising(found) and rising([places[k] for k in found])
+
+
+def test_long_texts_in_any_order():
+    lines, began = list(range(5000)), time.monotonic()
+    mixed = random.Random(1).sample(lines, len(lines))
+    for new in (lines, lines[::-1], mixed, [7] * 5000):
+        assert shared_lines(lines, new, [6] * len(new), 5) == lines, new[:3]
+    assert time.monotonic() - began < 40
 
 
 def test_blocks_in_another_order_go_too(spark):
