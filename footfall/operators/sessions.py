@@ -19,14 +19,15 @@ shared account can hold a large share of the log.  Every user's actions are
 therefore cut on a fixed time grid of ``grid_seconds`` (a day by default; an
 hour suits logs in which one account acts millions of times a day).
 Windows run per cell, in parallel; a small table with one row per user and
-cell carries what crosses a cell's edge (the last action's end, the
-running maximum of ends, the number of sessions opened so far), and one
-join stitches it back.  The numbered cells are written once to the shared
-folder, as both the small table and the join read them.  The result is exactly that of a single window per
-user, whatever the width.  Identical rows are collapsed to one row with a
-count before that and expanded afterwards, so a mass of copies does not
-fill a cell; distinct rows of one user that share a start second stay in
-one cell.
+cell carries what crosses a cell's edge (the last action's end, the running
+maximum of ends, the number of sessions opened so far).  The result is exactly
+that of a single window per user, whatever the width.
+
+Reports sum sessions up within each cell and join that table to these pieces
+alone.  Only results with a row per action number the rows themselves: there,
+identical rows are collapsed to one with a count and expanded afterwards, and
+the numbered cells are written once, as both the small table and the join
+read them.
 """
 
 from __future__ import annotations
