@@ -56,9 +56,10 @@ def repaired_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     return chat.repaired_chats(_table(spark, data_dir, "conversations"))
 
 
-def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """License notices that documents quote."""
-    return licenses.license_notices(_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
+def license_notices(spark: SparkSession, data_dir: str, texts_dir: str = "/usr/share/common-licenses") -> DataFrame:
+    """License notices and parts of license texts that documents quote; texts_dir holds the full texts."""
+    texts = licenses.license_texts(texts_dir)
+    return licenses.license_notices(_table(spark, data_dir, "documents"), texts=texts).withColumnRenamed("id", "doc_id")
 
 
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
