@@ -11,6 +11,8 @@ from footfall.functions.text import lower_clean, upper_clean
 from footfall.operators.common import PARSED_LOG_SQL, SPANS_SQL, month_start, start_date, wall_time_from_epoch, with_spans
 
 _DAY = 86_400
+#: Log rows that one task sweeps for shared accounts.
+_SWEPT = 100_000
 _ATTRIBUTES = {"country": "all_countries", "device_type": "all_devices", "subscription_type": "all_subscriptions"}
 
 
@@ -62,12 +64,15 @@ def shared_account_report(log: DataFrame) -> DataFrame:
     Actions are cut at midnight, so each user's days are swept on their own: where
     a version's running count leaves or reaches zero, the number of versions in use
     changes, and between two changes it holds. Every pair of actions counts this
-    way, however many others start between them.
+    way, however many others start between them. Tasks get a fixed number of
+    rows on average: sorted times shrink so much in a shuffle that its size says
+    little of the memory they need.
     """
+    parts = log.count() // _SWEPT + 1
     rows = with_spans(log.where("user_id is not null and app_version is not null").select("user_id", "timestamp", "duration_ms", "app_version"))
     rows = rows.where("start_second < end_second")
     days = F.sequence(F.floor(F.col("start_second") / _DAY), F.floor((F.col("end_second") - 1) / _DAY))
-    rows = rows.withColumn("day", F.explode(days)).repartition("user_id", "day")
+    rows = rows.withColumn("day", F.explode(days)).repartition(parts, "user_id", "day")
     begin, end = F.greatest("start_second", F.col("day") * _DAY), F.least("end_second", (F.col("day") + 1) * _DAY)
     moves = F.explode(F.array(F.struct(begin.alias("second"), F.lit(1).alias("step")), F.struct(end.alias("second"), F.lit(-1).alias("step")))).alias("m")
     moves = rows.select("user_id", "day", "app_version", moves).groupBy("user_id", "day", "app_version", "m.second").agg(F.sum("m.step").alias("step"))
