@@ -4,9 +4,9 @@
 strategies give the same multiset of rows:
 
 ``auto``
-    No hint.  Spark broadcasts the user extract when its estimated size is
-    below ``spark.sql.autoBroadcastJoinThreshold`` and otherwise plans a
-    shuffle join, whose skewed partitions adaptive execution splits.
+    Broadcast a small user extract and otherwise shuffle both sides and hash
+    the extract.  The log is never sorted, so a task's memory depends on its
+    users alone, and adaptive execution splits skewed partitions.
 ``broadcast``
     Broadcast the extract after checking that it takes at most
     ``broadcast_max_bytes``; above that the salted join is used.
@@ -27,6 +27,8 @@ from footfall.operators.common import PARSED_LOG_SQL, unique_name
 
 STRATEGIES = ("auto", "broadcast", "salted")
 DEFAULT_BROADCAST_MAX_BYTES = 256 << 20
+#: Largest extract that ``auto`` broadcasts.
+SMALL_BYTES = 64 << 20
 
 
 def _size(table: DataFrame) -> int:
@@ -122,6 +124,8 @@ def enrich(
         if _size(users) > broadcast_max_bytes:
             return enrich_salted(log, users, buckets, key, hot_share)
         right = F.broadcast(right)
+    else:
+        right = F.broadcast(right) if _size(users) <= SMALL_BYTES else right.hint("shuffle_hash")
     joined = log.join(right, log[key] == right[right_key], "inner")
     return joined.select(*[log[c] for c in log.columns], *[right[c] for c in attrs])
 
