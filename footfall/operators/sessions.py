@@ -25,9 +25,9 @@ that of a single window per user, whatever the width.
 
 Reports sum sessions up within each cell and join that table to these pieces
 alone.  Only results with a row per action number the rows themselves: there,
-identical rows are collapsed to one with a count and expanded afterwards, and
-the numbered cells are written once, as both the small table and the join
-read them.
+identical rows are collapsed to one with a count and expanded afterwards.  The
+small table comes from starts and durations alone, so whole rows are dealt out
+to their cells once and never written in between.
 """
 
 from __future__ import annotations
@@ -54,12 +54,16 @@ _USER_KEYS = ["__un", "__uk"]
 CELL_KEYS = ["__un", "__uk", "__c1"]
 
 
-def _order(df: DataFrame, ts_col: str, dur_col: str) -> list[Column]:
+def _order_names(df: DataFrame, ts_col: str, dur_col: str) -> list[str]:
     names = ["start_second"]
     for c in (dur_col, "action_type", "page_id", "app_version", "ingest_time", ts_col):
         if c in df.columns and c not in names:
             names.append(c)
-    return [F.col(c).asc_nulls_first() for c in names]
+    return names
+
+
+def _order(df: DataFrame, ts_col: str, dur_col: str) -> list[Column]:
+    return [F.col(c).asc_nulls_first() for c in _order_names(df, ts_col, dur_col)]
 
 
 def _user_keys(df: DataFrame, user_col: str) -> DataFrame:
@@ -82,8 +86,21 @@ def _chunk_order() -> Window:
     return Window.partitionBy(*_USER_KEYS).orderBy("__c1", "__c2")
 
 
+def _cells(log: DataFrame, rule: str, gap: int, grid_seconds: int, user_col: str, ts_col: str, dur_col: str) -> DataFrame:
+    """What each grid cell of a user takes over from earlier ones, from starts and durations alone."""
+    narrow = log.select(user_col, F.col(ts_col).alias("timestamp"), F.col(dur_col).alias("duration_ms"), F.lit(None).cast("string").alias("action_type"))
+    pieces = session_pieces(narrow, rule, gap, grid_seconds, user_col)
+    return _cells_previous(pieces, gap) if rule == "previous" else _cells_merged(stored(pieces, "session-pieces"), gap)
+
+
+def _with_last_page(cells: DataFrame, rows: DataFrame, order: list[str]) -> DataFrame:
+    """Add ``__ppp``, the page of the last action in the cell before."""
+    last = rows.groupBy(*_KEYS).agg(F.max_by("page_id", F.struct(*order)).alias("__last"))
+    return cells.join(last.select(*_KEYS, F.lag("__last").over(_chunk_order()).alias("__ppp")), _KEYS)
+
+
 def _number_previous(x: DataFrame, order: list[Column], gap: int, page: Column) -> DataFrame:
-    """Number collapsed rows (multiplicity ``__m``) per chunk, stitched across chunks.
+    """Number collapsed rows (multiplicity ``__m``) that hold what ``_cells`` knows of their cell.
 
     Returns, per distinct row, what its first copy gets (``__n0``, ``__new0``,
     ``__pe0``, ``__pp0``) and ``__cn``, whether each further copy opens a
@@ -91,43 +108,15 @@ def _number_previous(x: DataFrame, order: list[Column], gap: int, page: Column)
     minus its own end.
     """
     w = Window.partitionBy(*_KEYS).orderBy(*order)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    s, e, pe = F.col("start_second"), F.col("end_second"), F.col("__pe")
-    y = x.withColumns(
-        {"__rn": F.row_number().over(w), "__pe": F.lag("end_second").over(w), "__pp": F.lag(page).over(w)}
-    )
-    local_new = F.coalesce(pe.isNull() | ((s - pe) == 0) | ((s - pe) > gap), F.lit(False))
-    copy_new = F.coalesce(e.isNull() | ((s - e) == 0) | ((s - e) > gap), F.lit(False))
-    y = y.withColumns(
-        {"__lf": F.when(F.col("__rn") == 1, 0).otherwise(local_new.cast("int")), "__cn": copy_new.cast("long")}
-    )
+    s, e, first = F.col("start_second"), F.col("end_second"), F.col("__rn") == 1
+    y = x.withColumns({"__rn": F.row_number().over(w), "__pe": F.lag("end_second").over(w), "__pp": F.lag(page).over(w)})
+    y = y.withColumns({"__lf": F.when(first, 0).otherwise(_opens(s, F.col("__pe"), gap).cast("int")), "__cn": _opens(s, e, gap).cast("long")})
     y = y.withColumn("__wt", F.col("__lf") + (F.col("__m") - 1) * F.col("__cn"))
-    y = stored(y.withColumn("__lc", F.sum("__wt").over(running)), "numbered-cells")
-    wc = _chunk_order()
-    chunks = y.groupBy(*_KEYS).agg(
-        F.max(F.when(F.col("__rn") == 1, s)).alias("__fs"),
-        F.max_by(F.struct(F.col("end_second").alias("e"), page.alias("p")), F.col("__rn")).alias("__last"),
-        F.max("__lc").alias("__cf"),
-    )
-    prev_last = F.lag("__last").over(wc)
-    prev_e = prev_last.getField("e")
-    first_new = prev_last.isNull() | prev_e.isNull() | ((F.col("__fs") - prev_e) == 0) | ((F.col("__fs") - prev_e) > gap)
-    chunks = chunks.withColumns(
-        {"__ff": F.coalesce(first_new, F.lit(False)), "__ppe": prev_e, "__ppp": prev_last.getField("p")}
-    )
-    chunks = chunks.withColumn(
-        "__off",
-        F.coalesce(
-            F.sum(F.col("__ff").cast("long") + F.col("__cf")).over(wc.rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0).cast("long"),
-        ),
-    )
-    z = y.join(chunks.select(*_KEYS, "__ff", "__ppe", "__ppp", "__off"), _KEYS)
-    first = F.col("__rn") == 1
-    return z.withColumns(
+    y = y.withColumn("__lc", F.sum("__wt").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return y.withColumns(
         {
-            "__n0": F.col("__off") + F.col("__ff").cast("long") + F.col("__lc") - F.col("__wt") + F.col("__lf"),
-            "__new0": F.when(first, F.col("__ff")).otherwise(F.col("__lf") == 1),
+            "__n0": F.col("__off") + F.col("__lc") - F.col("__wt") + F.col("__lf"),
+            "__new0": F.when(first, F.col("__ff") == 1).otherwise(F.col("__lf") == 1),
             "__pe0": F.when(first, F.col("__ppe")).otherwise(F.col("__pe")),
             "__pp0": F.when(first, F.col("__ppp")).otherwise(F.col("__pp")),
         }
@@ -156,36 +145,20 @@ def _reach(dur_col: str) -> Column:
 
 
 def _number_merged(x: DataFrame, order: list[Column], gap: int, dur_col: str) -> DataFrame:
-    """Number collapsed rows under true idle time, per chunk, stitched across chunks.
+    """Number collapsed rows under true idle time; they hold what ``_cells`` knows of their cell.
 
     A further copy of a row never opens a session unless its start is
     missing: the first copy's reach is at least its start.
     """
-    x = x.withColumn("__r", _reach(dur_col))
-    wc = _chunk_order()
-    reach = x.groupBy(*_KEYS).agg(F.max("__r").alias("__cm"))
-    reach = reach.withColumn("__pm", F.max("__cm").over(wc.rowsBetween(Window.unboundedPreceding, -1)))
     w = Window.partitionBy(*_KEYS).orderBy(*order)
     s = F.col("start_second")
-    y = x.join(reach.select(*_KEYS, "__pm"), _KEYS)
+    y = x.withColumn("__r", _reach(dur_col))
     y = y.withColumn("__latest", F.greatest(F.col("__pm"), F.max("__r").over(w.rowsBetween(Window.unboundedPreceding, -1))))
     new = s.isNull() | F.col("__latest").isNull() | ((s - F.col("__latest")) > gap)
     y = y.withColumns({"__f": new.cast("long"), "__cn": s.isNull().cast("long")})
     y = y.withColumn("__wt", F.col("__f") + (F.col("__m") - 1) * F.col("__cn"))
     y = y.withColumn("__lc", F.sum("__wt").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    y = stored(y, "numbered-cells")
-    counts = y.groupBy(*_KEYS).agg(F.max("__lc").alias("__cf"))
-    counts = counts.withColumn(
-        "__off",
-        F.coalesce(F.sum("__cf").over(wc.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).cast("long"),
-    )
-    z = y.join(counts.select(*_KEYS, "__off"), _KEYS)
-    return z.withColumns(
-        {
-            "__n0": F.col("__off") + F.col("__lc") - F.col("__wt") + F.col("__f"),
-            "__new0": F.col("__f") == 1,
-        }
-    )
+    return y.withColumns({"__n0": F.col("__before") + F.col("__lc") - F.col("__wt") + F.col("__f"), "__new0": F.col("__f") == 1})
 
 
 def _merged_copies(z: DataFrame) -> DataFrame:
@@ -220,13 +193,15 @@ def sessionized(
     user_col: str = "user_id",
     ts_col: str = "timestamp",
     dur_col: str = "duration_ms",
+    with_previous_page: bool = True,
 ) -> DataFrame:
     """Every log row with its spans, session flag and 1-based session number.
 
     Adds ``start_time``, ``start_second``, ``end_second``,
     ``is_new_session`` and ``session_number``; under ``previous`` also
     ``previous_end_second``, ``gap_seconds`` and ``previous_page`` (the
-    preceding row's page in the same user order), under ``merged``
+    preceding row's page in the same user order, unless
+    ``with_previous_page`` is off), under ``merged``
     ``latest_end_second``; and the user keys ``__un``/``__uk`` (NULL flag
     and filled text of the user) that later steps group and join on.
 
@@ -234,15 +209,19 @@ def sessionized(
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}, got {rule!r}")
-    rows = _with_chunks(with_spans(_collapse(_user_keys(log, user_col)), ts_col, dur_col), grid_seconds, dur_col)
+    rows = _with_chunks(with_spans(_user_keys(_collapse(log), user_col), ts_col, dur_col), grid_seconds, dur_col)
+    cells = _cells(log, rule, gap_seconds, grid_seconds, user_col, ts_col, dur_col)
+    names = _order_names(rows, ts_col, dur_col)
     order = _order(rows, ts_col, dur_col)
-    page = F.col("page_id") if "page_id" in log.columns else F.lit(None).cast("string")
+    page = F.col("page_id") if "page_id" in log.columns and with_previous_page else F.lit(None).cast("string")
     if rule == "previous":
-        extra = ["previous_end_second", "gap_seconds", "previous_page"]
-        copies = _previous_copies(_expand(_number_previous(rows, order, gap_seconds, page)), page)
+        extra = ["previous_end_second", "gap_seconds", *(["previous_page"] if with_previous_page else [])]
+        paged = "page_id" in log.columns and with_previous_page
+        cells = _with_last_page(cells, rows, names) if paged else cells.withColumn("__ppp", page)
+        copies = _previous_copies(_expand(_number_previous(rows.join(cells.hint("shuffle_hash"), _KEYS), order, gap_seconds, page)), page)
     else:
         extra = ["latest_end_second"]
-        copies = _merged_copies(_expand(_number_merged(rows, order, gap_seconds, dur_col)))
+        copies = _merged_copies(_expand(_number_merged(rows.join(cells.hint("shuffle_hash"), _KEYS), order, gap_seconds, dur_col)))
     spans = ["start_time", "start_second", "end_second"]
     return copies.select(*log.columns, *spans, *extra, "is_new_session", "session_number", *_USER_KEYS)
 
@@ -254,7 +233,7 @@ def action_end_time(log: DataFrame, ts_col: str = "timestamp", dur_col: str = "d
 
 def action_gaps(log: DataFrame, grid_seconds: int = GRID_SECONDS, user_col: str = "user_id") -> DataFrame:
     """Log rows with spans, the previous action's end and the idle gap (0 when there is none)."""
-    x = sessionized(log, "previous", grid_seconds=grid_seconds, user_col=user_col)
+    x = sessionized(log, "previous", grid_seconds=grid_seconds, user_col=user_col, with_previous_page=False)
     return x.select(*log.columns, "start_second", "end_second", "previous_end_second", "gap_seconds")
 
 
@@ -266,7 +245,7 @@ def sessionize(
     user_col: str = "user_id",
 ) -> DataFrame:
     """Log rows tagged with ``is_new_session`` and ``session_number`` under the given rule."""
-    x = sessionized(log, rule, gap_seconds, grid_seconds, user_col)
+    x = sessionized(log, rule, gap_seconds, grid_seconds, user_col, with_previous_page=False)
     return x.select(*log.columns, "is_new_session", "session_number")
 
 
@@ -306,20 +285,26 @@ def session_pieces(
     )
 
 
-def _numbered_previous(pieces: DataFrame, gap: int) -> DataFrame:
-    """Pieces with their session's number under the default rule."""
+def _cells_previous(pieces: DataFrame, gap: int) -> DataFrame:
+    """Per cell: the end before it (``__ppe``), whether its first action opens a session (``__ff``), and that session's number (``__off``)."""
     w = _chunk_order()
     cells = pieces.groupBy(*_KEYS).agg(
         F.max(F.when(F.col("__lc") == 0, F.col("__lo"))).alias("__fs"), F.max_by("__le", "__lc").alias("__le"), F.max("__lc").alias("__cf")
     )
-    cells = cells.withColumn("__ff", _opens(F.col("__fs"), F.lag("__le").over(w), gap).cast("long"))
+    cells = cells.withColumn("__ppe", F.lag("__le").over(w))
+    cells = cells.withColumn("__ff", _opens(F.col("__fs"), F.col("__ppe"), gap).cast("long"))
     before = F.sum(F.col("__ff") + F.col("__cf")).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    cells = cells.select(*_KEYS, (F.coalesce(before, F.lit(0)) + F.col("__ff")).alias("__off"))
+    return cells.select(*_KEYS, "__ppe", "__ff", (F.coalesce(before, F.lit(0)) + F.col("__ff")).alias("__off"))
+
+
+def _numbered_previous(pieces: DataFrame, gap: int) -> DataFrame:
+    """Pieces with their session's number under the default rule."""
+    cells = _cells_previous(pieces, gap).select(*_KEYS, "__off")
     return pieces.join(cells, _KEYS).withColumn("session_number", F.col("__off") + F.col("__lc"))
 
 
-def _numbered_merged(pieces: DataFrame, gap: int) -> DataFrame:
-    """Pieces with their session's number under true idle time.
+def _cells_merged(pieces: DataFrame, gap: int) -> DataFrame:
+    """Per cell: the latest end (``__pm``) and the sessions (``__before``) of earlier cells, and what a piece's place adds to (``__off``).
 
     A piece that starts within the gap after the latest end of earlier cells
     continues a session; those are a cell's first pieces.
@@ -328,12 +313,15 @@ def _numbered_merged(pieces: DataFrame, gap: int) -> DataFrame:
     reach = pieces.groupBy(*_KEYS).agg(F.max("__r").alias("__cm")).select(*_KEYS, F.max("__cm").over(earlier).alias("__pm"))
     lo, pm = F.col("__lo"), F.col("__pm")
     opens = (lo.isNull() | pm.isNull() | ((lo - pm) > gap)).cast("long")
-    pieces = pieces.join(reach, _KEYS).withColumn("__f", opens)
-    counts = pieces.groupBy(*_KEYS).agg(F.sum("__f").alias("__cf"), F.count(F.lit(1)).alias("__all"))
+    counts = pieces.join(reach, _KEYS).groupBy(*_KEYS).agg(F.max("__pm").alias("__pm"), F.sum(opens).alias("__cf"), F.count(F.lit(1)).alias("__all"))
     before = F.coalesce(F.sum("__cf").over(earlier), F.lit(0))
-    counts = counts.select(*_KEYS, (before + F.col("__cf") - F.col("__all")).alias("__off"), before.alias("__before"))
+    return counts.select(*_KEYS, "__pm", (before + F.col("__cf") - F.col("__all")).alias("__off"), before.alias("__before"))
+
+
+def _numbered_merged(pieces: DataFrame, gap: int) -> DataFrame:
+    """Pieces with their session's number under true idle time."""
     number = F.greatest(F.col("__off") + F.col("__lc") + 1, F.col("__before"))
-    return pieces.join(counts, _KEYS).withColumn("session_number", number)
+    return pieces.join(_cells_merged(pieces, gap).drop("__pm"), _KEYS).withColumn("session_number", number)
 
 
 def _summary_with_keys(log: DataFrame, rule: str, gap_seconds: int, grid_seconds: int, user_col: str) -> DataFrame:
