@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from footfall.operators import activity as A
+from footfall.operators import audience as U
 from footfall.operators import enrich as E
 from footfall.operators import sessions as S
 
@@ -45,6 +46,32 @@ def test_join_strategies(spark, tiny, capsys):
     assert "ShuffledHashJoin" in _plan(E.enrich(log, users, strategy="salted", hot_share=0.01), capsys)
 
 
+def test_a_large_extract_is_hashed_and_the_log_never_sorted(spark, tiny, capsys, monkeypatch):
+    log = spark.read.parquet(f"{tiny}/user_interactions.parquet")
+    users = spark.read.parquet(f"{tiny}/user_metadata.parquet")
+    rows = E.enrich(log, users).count()
+    monkeypatch.setattr(E, "SMALL_BYTES", 0)
+    large = E.enrich(log, users)
+    plan = _plan(large, capsys)
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan.replace("SortAggregate", "")
+    assert large.count() == rows
+
+
+def test_rows_with_session_numbers_are_dealt_to_cells_once(spark, tiny, capsys):
+    """Whole rows meet twice, by content and by cell; what crosses cells comes from starts and durations."""
+    log = spark.read.parquet(f"{tiny}/user_interactions.parquet")
+    for rule in S.RULES:
+        exchanges = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: \[(.*?)\]$", _plan(S.sessionize(log, rule), capsys), re.M)
+        assert len([x for x in exchanges if "ingest_time" in x]) == 2
+
+
+def test_shared_accounts_are_swept_in_tasks_of_bounded_size(spark, capsys, monkeypatch):
+    log = spark.range(1000).selectExpr("cast(id % 50 as string) user_id", "'2024-01-01 10:00:00' timestamp", "60000 duration_ms", "cast(id as string) app_version")
+    monkeypatch.setattr(U, "_SWEPT", 10)
+    plan = _plan(U.shared_account_report(log), capsys)
+    assert re.search(r"hashpartitioning\(user_id#\d+, day#\d+L?, 101\), REPARTITION_BY_NUM", plan)
+
+
 def test_attribute_metrics_join_pre_aggregated_pairs(spark, tiny, capsys):
     log = spark.read.parquet(f"{tiny}/user_interactions.parquet")
     users = spark.read.parquet(f"{tiny}/user_metadata.parquet")
