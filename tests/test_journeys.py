@@ -90,3 +90,18 @@ def test_an_account_is_shared_across_midnight(spark):
     rows = [row("u1", 1439, "a", duration=120_000), row("u1", 1439, "b", version="2.0.0", duration=90_000), row("u2", 5, "a"), row("u2", 5, "a")]
     (found,) = audience.shared_account_report(spark.createDataFrame(rows, INTERACTIONS_SCHEMA)).collect()
     assert tuple(found) == ("u1", 90, 2, 2, dt.datetime(2023, 3, 1, 23, 59))
+
+
+def test_ranking_sends_no_table_to_every_task(spark, capsys, monkeypatch):
+    write = journeys.stored
+
+    def shown(table, name, **options):
+        if name == "visits":
+            table.explain()
+        return write(table, name, **options)
+
+    monkeypatch.setattr(journeys, "stored", shown)
+    links = spark.createDataFrame([("a", "b", 1), ("b", "a", 2), ("b", "c", 1)], "src string, dst string, weight long")
+    assert journeys.rank_nodes(links).count() == 3
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "Broadcast" not in plan
