@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.frames import saved
-from footfall.llm.memory import frugal
+from footfall.llm.memory import frugal, give_back
 from footfall.llm.words import Words, range_codes, words
 
 #: Label columns in chain order, with the value that counts as positive: low quality, then toxic.
@@ -170,5 +170,6 @@ def without_toxic(docs: DataFrame, chain: Chain, text_col: str = "text", thresho
         for part in texts:
             rows = pa.RecordBatch.from_arrays([pa.array(np.arange(len(part))), part], ["id", "text"])
             yield pa.concat_arrays([said[last] for said in judge(iter([rows]))] or [pa.array([], pa.float64())])
+        give_back()
 
     return docs.where(probability(text_col) < threshold)
