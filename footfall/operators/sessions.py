@@ -38,6 +38,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.audit import with_audit_columns
+from footfall.functions.time import action_end_second, parse_wall_time
 from footfall.operators.common import MIN_LONG, SPANS_SQL, USER_ORDER_SQL, wall_time_from_epoch, with_spans
 from footfall.plans.storage import stored
 
@@ -173,9 +174,17 @@ def _merged_copies(z: DataFrame) -> DataFrame:
     )
 
 
-def _collapse(rows: DataFrame) -> DataFrame:
-    """Identical rows as one row with their number of copies ``__m`` (map-side combined)."""
-    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("__m"))
+def _in_cells(log: DataFrame, grid_seconds: int, user_col: str, ts_col: str, dur_col: str) -> DataFrame:
+    """Log rows dealt out to their cells, identical ones as one row with their number of copies ``__m``.
+
+    This is the only shuffle of whole rows: copies meet in their cell, and the
+    join and the windows that follow need no other order. Times that follow from
+    the row itself are added afterwards, so they don't travel.
+    """
+    rows = _with_chunks(with_spans(_user_keys(log, user_col), ts_col, dur_col), grid_seconds, dur_col)
+    rows = rows.select(*log.columns, "start_second", *_KEYS).repartition(*_KEYS)
+    rows = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("__m"))
+    return rows.withColumns({"start_time": parse_wall_time(ts_col), "end_second": action_end_second("start_second", dur_col)})
 
 
 def _expand(z: DataFrame) -> DataFrame:
@@ -209,7 +218,7 @@ def sessionized(
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}, got {rule!r}")
-    rows = _with_chunks(with_spans(_user_keys(_collapse(log), user_col), ts_col, dur_col), grid_seconds, dur_col)
+    rows = _in_cells(log, grid_seconds, user_col, ts_col, dur_col)
     cells = _cells(log, rule, gap_seconds, grid_seconds, user_col, ts_col, dur_col)
     names = _order_names(rows, ts_col, dur_col)
     order = _order(rows, ts_col, dur_col)
@@ -266,8 +275,9 @@ def session_pieces(
     ones come first, as in the full order), so no other column is read. A cell's
     first row opens nothing here; that depends on the cells before it.
     """
-    rows = with_cells(log.select(user_col, "timestamp", "duration_ms", "action_type"), grid_seconds, user_col).withColumns({"__a": F.col("action_type").isNotNull().cast("int"), "__r": _reach("duration_ms")})
-    rows = rows.select(*_KEYS, user_col, "start_second", "end_second", "duration_ms", "__a", "__r")
+    rows = with_cells(log.select(user_col, "timestamp", "duration_ms", "action_type"), grid_seconds, user_col).withColumn("__a", F.col("action_type").isNotNull().cast("int"))
+    rows = rows.select(*_KEYS, user_col, "start_second", "duration_ms", "__a").repartition(*_KEYS)
+    rows = rows.withColumns({"end_second": action_end_second("start_second", "duration_ms"), "__r": _reach("duration_ms")})
     w = Window.partitionBy(*_KEYS).orderBy(*(F.col(c).asc_nulls_first() for c in ("start_second", "duration_ms", "__a")))
     s = F.col("start_second")
     earlier = F.lag("end_second").over(w) if rule == "previous" else F.max("__r").over(w.rowsBetween(Window.unboundedPreceding, -1))

@@ -58,11 +58,11 @@ def test_a_large_extract_is_hashed_and_the_log_never_sorted(spark, tiny, capsys,
 
 
 def test_rows_with_session_numbers_are_dealt_to_cells_once(spark, tiny, capsys):
-    """Whole rows meet twice, by content and by cell; what crosses cells comes from starts and durations."""
+    """Whole rows meet once, in their cell; what crosses cells comes from starts and durations."""
     log = spark.read.parquet(f"{tiny}/user_interactions.parquet")
     for rule in S.RULES:
         exchanges = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: \[(.*?)\]$", _plan(S.sessionize(log, rule), capsys), re.M)
-        assert len([x for x in exchanges if "ingest_time" in x]) == 2
+        assert len([x for x in exchanges if "ingest_time" in x]) == 1
 
 
 def test_shared_accounts_are_swept_in_tasks_of_bounded_size(spark, capsys, monkeypatch):
