@@ -15,6 +15,18 @@ def rows(table):
     return Counter(tuple(r) for r in table.select(kept).collect())
 
 
+def test_only_days_that_differ_are_compared_row_by_row(spark):
+    made = "timestamp string, page_id string, action_type string"
+    same = [("2024-01-01 10:00:00", "a", None)] * 3 + [("no time", "b", "view")]
+    before = spark.createDataFrame([*same, ("2024-01-02 10:00:00", "a", None), ("2024-01-03 10:00:00", "a", "view")], made)
+    after = spark.createDataFrame([*same, ("2024-01-02 10:00:00", None, "a"), *[("2024-01-03 10:00:00", "a", "view")] * 2], made)
+    changes = correction.changed_rows(before, after)
+    assert tuple(changes.first()) == (7, 1, 2)
+    both = after.selectExpr("*", "1 __step").union(before.selectExpr("*", "-1"))
+    kept = correction._on_changed_days(both, before.columns)
+    assert {r.timestamp[:10] for r in kept.collect()} == {"2024-01-02", "2024-01-03"}
+
+
 def test_outputs_follow_the_log(spark, tiny, scratch_dir, monkeypatch):
     log, users = (spark.read.parquet(f"{tiny}/{t}.parquet") for t in ("user_interactions", "user_metadata"))
     path = f"{scratch_dir}/outputs"
