@@ -105,3 +105,13 @@ def test_ranking_sends_no_table_to_every_task(spark, capsys, monkeypatch):
     assert journeys.rank_nodes(links).count() == 3
     plan = capsys.readouterr().out
     assert "ShuffledHashJoin" in plan and "Broadcast" not in plan
+
+
+def test_trails_read_what_orders_pages_and_know_where_a_page_came_before(spark, capsys):
+    rows = [("u", f"2024-01-01 10:0{k}:00", 30_000, "view", page, "1.0", "x") for k, page in enumerate("abba")]
+    log = spark.createDataFrame(rows, "user_id string, timestamp string, duration_ms int, action_type string, page_id string, app_version string, note string")
+    trails = journeys._trails(log, 86_400)
+    assert sorted((r.place, r.page, r.since) for r in trails.collect()) == [(1, "a", None), (2, "b", None), (4, "a", 1)]
+    trails.explain("formatted")
+    exchanges = [x for x in capsys.readouterr().out.split("\n\n") if ") Exchange" in x]
+    assert exchanges and not any("app_version" in x or "note" in x for x in exchanges)
