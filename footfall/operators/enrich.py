@@ -37,6 +37,11 @@ def _size(table: DataFrame) -> int:
     return table.agg(F.sum(row)).first()[0] or 0
 
 
+def small_or_hashed(table: DataFrame) -> DataFrame:
+    """The smaller side of a join: broadcast when small, else hashed, so that the larger side is never sorted."""
+    return F.broadcast(table) if _size(table) <= SMALL_BYTES else table.hint("shuffle_hash")
+
+
 def _attributes(log: DataFrame, users: DataFrame, key: str) -> list[str]:
     return [c for c in users.columns if c != key]
 
@@ -125,7 +130,7 @@ def enrich(
             return enrich_salted(log, users, buckets, key, hot_share)
         right = F.broadcast(right)
     else:
-        right = F.broadcast(right) if _size(users) <= SMALL_BYTES else right.hint("shuffle_hash")
+        right = small_or_hashed(right)
     joined = log.join(right, log[key] == right[right_key], "inner")
     return joined.select(*[log[c] for c in log.columns], *[right[c] for c in attrs])
 

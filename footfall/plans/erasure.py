@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.operators.enrich import small_or_hashed
 from footfall.plans.batch import OUTPUTS, run_batch_on
 from footfall.plans.storage import commit_version, empty_old_versions, read_latest
 
@@ -18,7 +19,7 @@ INPUTS = ("user_interactions", "user_metadata", "interaction_redelivery", "user_
 
 def without_users(table: DataFrame, requests: DataFrame, key: str = "user_id") -> DataFrame:
     """Rows whose user is not among the requests, repeats kept; a NULL user matches no request."""
-    asked = requests.select(requests[key].alias("__asked"))
+    asked = small_or_hashed(requests.select(requests[key].alias("__asked")))
     return table.join(asked, table[key] == asked["__asked"], "left_anti")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.sessions import session_report
 from footfall.plans.batch import run_batch_on
-from footfall.plans.erasure import INPUTS, erase_users
+from footfall.plans.erasure import INPUTS, erase_users, without_users
 from footfall.plans.storage import commit_version, output_path, read_latest
 from footfall.sources.files import read_parquet
 
@@ -48,3 +48,17 @@ def test_erasure_leaves_no_trace_and_repeats_without_effect(spark, odd, scratch_
 
     again = erase_users(spark, asked, store, outputs).collect()
     assert all(r.rows_before == r.rows_after == first[r.table_name][1] for r in again)
+
+
+def test_tables_are_neither_shuffled_nor_sorted_for_few_requests(spark, capsys):
+    table = spark.range(100).selectExpr("cast(id as string) user_id")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left = without_users(table, table.where("user_id like '%7'"))
+        left.explain()
+        assert left.count() == 90
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "Sort" not in plan
