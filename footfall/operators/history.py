@@ -37,18 +37,21 @@ def enrich_as_of(log: DataFrame, versions: DataFrame) -> DataFrame:
     """The log with the attributes each user had when the action began, each action once.
 
     An action before the first version takes the first, one without a start
-    the last; actions of unknown users are dropped.  All versions of a user
-    travel in one sorted array, so the join never multiplies rows; the arrays
-    are stored first, which lets adaptive execution split a hot user's actions.
+    the last; actions of unknown users are dropped.  Each version holds until
+    the next one's time, so of a user's versions an action matches exactly one and the
+    join never multiplies rows.  Repeated versions and all but the last of one moment hold for no time.
+    The periods are stored first, which lets adaptive execution split a hot user's actions.
     """
-    version = F.struct("updated_at", "version", *ATTRIBUTES)
-    users = stored(versions.groupBy("user_id").agg(F.sort_array(F.collect_set(version)).alias("__versions")), "user-versions")
-    start, every = parse_wall_time("timestamp"), F.col("__versions")
-    joined = enrich(log, users).withColumn("__start", start)
-    known = F.size(F.filter(every, lambda v: v["updated_at"].isNull() | (v["updated_at"] <= F.col("__start"))))
-    place = F.when(F.col("__start").isNull(), F.size(every)).otherwise(F.greatest(known, F.lit(1))) - 1
-    chosen = joined.withColumn("__v", F.get(every, place))
-    return chosen.select(*log.columns, *[F.col(f"__v.{c}") for c in ["version", *ATTRIBUTES]])
+    in_order = Window.partitionBy("user_id").orderBy(*[F.col(c).asc_nulls_first() for c in ("updated_at", "version", *ATTRIBUTES)])
+    periods = versions.withColumns({
+        "__from": F.when(F.row_number().over(in_order) > 1, F.col("updated_at")),
+        "__to": F.lead("updated_at").over(in_order),
+        "__last": F.lead(F.lit(False), 1, True).over(in_order),
+    })
+    periods = stored(periods.select("user_id", "version", *ATTRIBUTES, "__from", "__to", "__last"), "user-versions")
+    joined = enrich(log.withColumn("__start", parse_wall_time("timestamp")), periods)
+    held = "if(__start is null, __last, (__from is null or __from <= __start) and (__last or __start < __to))"
+    return joined.where(held).select(*log.columns, "version", *ATTRIBUTES)
 
 
 # Reference SQL (DuckDB) for the tests.

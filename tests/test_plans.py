@@ -7,6 +7,7 @@ import re
 from footfall.operators import activity as A
 from footfall.operators import audience as U
 from footfall.operators import enrich as E
+from footfall.operators import history as H
 from footfall.operators import sessions as S
 
 
@@ -57,6 +58,16 @@ def test_a_large_extract_is_hashed_and_the_log_never_sorted(spark, tiny, capsys,
     assert large.count() == rows
 
 
+def test_versions_of_users_are_never_gathered_as_objects(spark, tiny, capsys, monkeypatch):
+    """A task's memory must not depend on how many versions it reads, so they are only dealt out and sorted."""
+    log, versions = (spark.read.parquet(f"{tiny}/{t}.parquet") for t in ("user_interactions", "user_metadata_versions"))
+    steps = []
+    monkeypatch.setattr(H, "stored", lambda df, name: steps.append(_plan(df, capsys)) or df)
+    found = _plan(H.enrich_as_of(log, versions), capsys)
+    assert steps and "Aggregate" not in steps[0] + found
+    assert len(_exchanges(steps[0])) == 1
+
+
 def test_rows_with_session_numbers_are_dealt_to_cells_once(spark, tiny, capsys):
     """Whole rows meet once, in their cell; what crosses cells comes from starts and durations."""
     log = spark.read.parquet(f"{tiny}/user_interactions.parquet")
