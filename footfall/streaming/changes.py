@@ -5,11 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.time import parse_wall_time, wall_micros
+from footfall.functions.time import parse_wall_time
 from footfall.operators.common import PARSED_LOG_SQL
+from footfall.plans.storage import stored, temporary_steps
 from footfall.sources.schemas import VERSIONS_SCHEMA
 from footfall.streaming.jobs import _finish, read_log_stream
 
+_ACTION = ["user_id", "start_time", "action_type", "page_id"]
+_CHANGE = [f.name for f in VERSIONS_SCHEMA.fields]
+_PAIR = [*_ACTION, "version", "updated_at", "device_type", "subscription_type"]
+
+
+def _pairs(actions: DataFrame, changes: DataFrame, days: int) -> DataFrame:
+    """Actions within ``days`` of a change of their user, unless both are marked ``old``.
+
+    Both sides meet by user and span of days, so a user with very many actions is dealt over many tasks.
+    """
+    width = max(days, 1)
+    span = lambda date: F.floor(F.unix_date(F.to_date(date)) / width)
+    until = F.expr(f"updated_at + interval {days} days")
+    changes = changes.withColumn("span", F.explode(F.sequence(span("updated_at"), span(until)))).withColumnRenamed("old", "old_change")
+    both = actions.withColumn("span", span("start_time")).join(changes.drop("join_date", "country"), ["user_id", "span"])
+    return both.where((F.col("start_time") >= F.col("updated_at")) & (F.col("start_time") <= until) & ~(F.col("old") & F.col("old_change"))).select(_PAIR)
+
 
 def stream_activity_after_change(
     spark: SparkSession,
@@ -21,36 +39,52 @@ def stream_activity_after_change(
     late_days: int = 2,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Append every action that starts within ``days`` of a change of its user's attributes, once for each change.
+    """Add every action that starts within ``days`` of a change of its user's attributes, once for each change.
 
-    The log lands in order of arrival and the versions in order of ``updated_at``; either
-    may run ahead. Actions that arrive more than ``late_days`` after their start take
-    no part, so a change waits for ``days + late_days`` of arrivals, and an action
-    until changes from after its start arrive. Older state is dropped. An action may be
-    logged up to a day before its start, should clocks disagree.
+    The log lands in order of arrival and the versions in order of ``updated_at``, give or
+    take an hour; either may run ahead. Actions that arrive more than ``late_days`` after
+    their start take no part, so a change waits for ``days + late_days`` of arrivals, and
+    an action until changes from after its start arrive. First versions are no changes,
+    and exact repeats of a version count once.
 
-    First versions are no changes, and exact repeats of a version count once.
-    Output goes to a file sink whose commit log survives restarts without loss or repeats.
+    Each batch joins what is new to what still waits, and stores its pairs and what
+    waits after it. Only the rows that wait are written again, and those of the batch before
+    the last are replaced. A batch that runs again replaces what it had stored.
     """
-    start = parse_wall_time("timestamp")
-    log = read_log_stream(spark, landing_dir, max_files_per_trigger).where("user_id is not null")
-    log = log.select("user_id", start.alias("start_time"), "action_type", "page_id", "ingest_time", F.timestamp_micros(wall_micros("ingest_time")).alias("arrived"))
-    log = log.where(F.col("start_time").isNotNull() & F.expr(f"ingest_time <= start_time + interval {late_days} days"))
-    log = log.withWatermark("arrived", "1 hour").drop("ingest_time")
 
+    def add(batch: DataFrame, epoch: int) -> None:
+        session = batch.sparkSession
+        waiting = f"{out_dir}/waiting"
+        with temporary_steps(session):
+            rows = stored(batch, "arrived").withColumn("old", F.lit(False))
+            if epoch:
+                before = session.read.schema(batch.schema).parquet(f"{waiting}/{(epoch - 1) % 2}")
+                rows = rows.unionByName(before.withColumn("old", F.lit(True)))
+            actions, changes = rows.where("version is null"), rows.where("version is not null")
+            changes = changes.groupBy(_CHANGE).agg(F.bool_or("old").alias("old"))
+            seen = rows.agg(F.max("ingest_time").alias("arrived"), F.min("updated_at").alias("first"), F.max("updated_at").alias("changed")).first()
+            arrived, first, changed = (F.lit(t and str(t)).cast("timestamp_ntz") for t in seen)  # as text, free of time zones
+            near = F.col("start_time").between(first, changed + F.expr(f"interval {days} days"))
+            _pairs(actions.where(near).select(*_ACTION, "old"), changes, days).write.mode("overwrite").parquet(f"{out_dir}/pairs/batch={epoch}")
+
+            # The latest row of each stream always stays, as it tells how far the stream is.
+            hour = F.expr("interval 1 hour")
+            after = lambda column, latest: F.coalesce(column >= latest - hour, F.lit(True))
+            action_waits = after(F.col("start_time"), changed) | (F.col("ingest_time") == arrived)
+            change_waits = after(F.expr(f"updated_at + interval {days + late_days} days"), arrived) | after(F.col("updated_at"), changed)
+            kept = actions.where(action_waits).drop("old").unionByName(changes.where(change_waits).drop("old"), allowMissingColumns=True)
+            kept.write.mode("overwrite").parquet(f"{waiting}/{epoch % 2}")
+
+    log = read_log_stream(spark, landing_dir, max_files_per_trigger)
+    log = log.select("user_id", parse_wall_time("timestamp").alias("start_time"), "action_type", "page_id", "ingest_time")
+    log = log.where(f"user_id is not null and start_time is not null and ingest_time <= start_time + interval {late_days} days")
     reader = spark.readStream.schema(VERSIONS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    changes = reader.parquet(changes_dir).where("version > 1").withColumn("changed", F.timestamp_micros(wall_micros("updated_at")))
-    changes = changes.withWatermark("changed", "1 hour").dropDuplicates().withColumnRenamed("user_id", "changed_user")
-
-    inside = F.expr(f"start_time between updated_at and updated_at + interval {days} days")
-    kept = F.expr(f"arrived <= changed + interval {days + late_days} days and changed <= arrived + interval 1 day")
-    pairs = log.join(changes, (F.col("user_id") == F.col("changed_user")) & inside & kept)
-    pairs = pairs.select("user_id", "start_time", "action_type", "page_id", "version", "updated_at", "device_type", "subscription_type")
-    writer = pairs.writeStream.outputMode("append").format("parquet").option("path", out_dir)
-    _finish(writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
-    return spark.read.schema(pairs.schema).parquet(out_dir)
+    arriving = log.unionByName(reader.parquet(changes_dir).where("version > 1"), allowMissingColumns=True)
+    _finish(arriving.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(add).trigger(availableNow=True).start())
+    schema = arriving.select(_PAIR).schema
+    return spark.read.schema(schema).parquet(f"{out_dir}/pairs").drop("batch")
 
 
 # Reference SQL (DuckDB) for the tests: all pairs after both streams.

@@ -44,3 +44,19 @@ def test_restart_with_more_of_both(spark, odd, scratch_dir):
         found = streaming.stream_activity_after_change(spark, *folders)
     ok, message = compare(found, odd, ACTIVITY_AFTER_CHANGE_SQL)
     assert ok, message
+
+
+def test_rows_wait_only_while_a_match_can_arrive(spark, scratch_dir):
+    """A made-up user acts once a day and changes plan every ten days; the third day's action was logged three days early."""
+    folders = [f"{scratch_dir}/{x}" for x in ("log", "changes", "out", "checkpoint")]
+    day = "timestamp_ntz'2023-01-01 12:00:00' + make_dt_interval(cast(id as int))"
+    log = spark.range(60).selectExpr("'u' user_id", f"date_format({day}, 'yyyy-MM-dd HH:mm:ss') timestamp", "'edit' action_type", "'p' page_id", "1 duration_ms", "'1' app_version",
+                                     f"{day} - make_dt_interval(if(id = 3, 3, 0)) ingest_time")
+    changes = spark.range(2, 60, 10).selectExpr("'u' user_id", f"{day} updated_at", "id version", "'x' join_date", "'x' country", "'x' device_type", "'x' subscription_type")
+    land(log, "ingest_time", folders[0], ["2023-01-20", "2023-02-10"])
+    land(changes, "updated_at", folders[1], ["2023-01-20", "2023-02-10"])
+    found = streaming.stream_activity_after_change(spark, *folders, max_files_per_trigger=1)
+    starts = sorted((r.version, r.start_time.isoformat()) for r in found.where("version < 60").collect())
+    assert len(starts) == len(set(starts)) == 6 * 8 and (3 in {r.start_time.day for r in found.where("version = 2").collect()})
+    waiting = spark.read.parquet(f"{folders[2]}/waiting/0")
+    assert waiting.count() < 15
