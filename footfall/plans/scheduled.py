@@ -2,8 +2,9 @@
 
 Rows are kept by run and start day, and sessions as pieces, one set per user and
 day. A run reads again only what its rows touch: the users of their days and
-months, and the actions of a user's day that gets new ones. Late rows and re-sends
-may thus change any earlier day, month or session.
+months, and the actions of their days. The pieces of other days stay where earlier
+runs wrote them. Late rows and re-sends may thus change any earlier day, month or
+session.
 
 All that a run writes goes to places of its own. One row in ``commits`` then makes
 its four outputs the current ones, together. A run that breaks off has changed
@@ -21,14 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.activity import daily_active_users, monthly_active_users
-from footfall.operators.common import PARSED_LOG_SQL, USER_ORDER_SQL, start_date
+from footfall.operators.common import MIN_LONG, PARSED_LOG_SQL, USER_ORDER_SQL, start_date
 from footfall.operators.enrich import enrich
 from footfall.operators.quality import require_columns
-from footfall.operators.sessions import CELL_KEYS, report_from_pieces, session_pieces, with_cells
+from footfall.operators.sessions import report_from_pieces, session_pieces
 from footfall.plans.batch import OUTPUTS
-from footfall.plans.storage import read_rows, temporary_steps
+from footfall.plans.storage import read_rows, stored, temporary_steps
 
-_COMMITS = "number long, run string, folder string"
+_COMMITS = "number long, run string, folder string, days array<date>"
 
 
 def _with_untouched(spark: SparkSession, new: DataFrame, old: str | None, touched: str) -> DataFrame:
@@ -36,6 +37,14 @@ def _with_untouched(spark: SparkSession, new: DataFrame, old: str | None, touche
     return new if old is None else new.unionByName(spark.read.parquet(old).where(f"not ({touched})"))
 
 
+def _current_pieces(spark: SparkSession, path: str, written: list[tuple[str, list[_dt.date]]]) -> DataFrame:
+    """The session pieces of each day from the latest of the runs (folder, days), given in order, that wrote it."""
+    latest = {(day - _dt.date(1970, 1, 1)).days: folder for folder, days in written for day in days}
+    latest[MIN_LONG] = written[-1][0]  # actions without a start are in every run's pieces
+    cells = spark.createDataFrame([(folder, cell) for cell, folder in latest.items()], "run string, __c1 long")
+    return spark.read.parquet(f"{path}/session_pieces").join(F.broadcast(cells), ["run", "__c1"]).drop("run")
+
+
 def run_scheduled(
     spark: SparkSession, arrived: DataFrame, users: DataFrame, path: str, run: str, run_ts: _dt.datetime | None = None
 ) -> None:
@@ -80,13 +89,10 @@ def run_scheduled(
         write(_with_untouched(spark, counts, last and f"{last}/monthly_active_users", touched), "monthly_active_users")
 
     def sessions() -> None:
-        cells = with_cells(new.select(arrived.columns)).select(CELL_KEYS).distinct()
-        rows = with_cells(log.where(among("day", days)).select(arrived.columns))
-        pieces = session_pieces(rows.join(cells, CELL_KEYS, "left_semi").select(arrived.columns))
-        if last:
-            pieces = pieces.unionByName(spark.read.parquet(f"{last}/session_pieces").join(cells, CELL_KEYS, "left_anti"))
-        write(pieces, "session_pieces")
-        write(report_from_pieces(spark.read.parquet(f"{path}/{folder}/session_pieces"), run_ts), "session_report")
+        pieces = session_pieces(log.where(among("day", days)).select(arrived.columns))
+        pieces.write.parquet(f"{path}/session_pieces/run={folder}")
+        written = [*((c.folder, c.days) for c in commits), (folder, days)]
+        write(report_from_pieces(_current_pieces(spark, path, written), run_ts), "session_report")
 
     def enriched() -> None:
         write(enrich(new.select(arrived.columns), users), "enriched_interactions")
@@ -94,7 +100,7 @@ def run_scheduled(
     with temporary_steps(spark), ThreadPoolExecutor(max_workers=4) as pool:
         for job in [pool.submit(copy_context().run, step) for step in (sessions, enriched, daily, monthly)]:
             job.result()
-    commit = spark.createDataFrame([(len(commits) + 1, run, folder)], _COMMITS)
+    commit = spark.createDataFrame([(len(commits) + 1, run, folder, days)], _COMMITS)
     commit.coalesce(1).write.mode("append").parquet(f"{path}/commits")
 
 
@@ -108,12 +114,16 @@ def read_scheduled(spark: SparkSession, path: str) -> dict[str, DataFrame]:
 
 
 def run_by_month(spark: SparkSession, log: DataFrame, users: DataFrame, path: str) -> DataFrame:
-    """One run per calendar month of arrival, in time order: (run_month, output, rows) stored after each."""
-    month = F.to_date(F.trunc("ingest_time", "month"))
+    """One run per calendar month of arrival, in time order: (run_month, output, rows) stored after each.
+
+    The log is dealt out to its months once, so no run reads the rows of others.
+    """
     rows = []
-    for (start,) in sorted(log.select(month).distinct().collect()):
-        run_scheduled(spark, log.where(month == F.lit(start)), users, path, str(start))
-        rows += [(start, name, table.count()) for name, table in read_scheduled(spark, path).items()]
+    with temporary_steps(spark):
+        arrivals = stored(log.withColumn("run_month", F.to_date(F.trunc("ingest_time", "month"))), "arrivals", by="run_month")
+        for (start,) in sorted(arrivals.select("run_month").distinct().collect()):
+            run_scheduled(spark, arrivals.where(F.col("run_month") == F.lit(start)).drop("run_month"), users, path, str(start))
+            rows += [(start, name, table.count()) for name, table in read_scheduled(spark, path).items()]
     return spark.createDataFrame(rows, "run_month date, output string, rows long")
 
 

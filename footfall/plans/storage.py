@@ -33,19 +33,20 @@ def output_path(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/footfall/{name}"
 
 
-def stored(df: DataFrame, name: str, result: bool = False) -> DataFrame:
+def stored(df: DataFrame, name: str, result: bool = False, by: str | None = None) -> DataFrame:
     """Write ``df`` once to a new shared folder and read it back.
 
     Later steps then share one computation, read only the columns they use,
     and a lost executor costs a re-read instead of a re-run. The table lasts until
     the end of the ``temporary_steps`` block around it, if there is one; the
-    block's ``result`` lasts as long as what is around the block.
+    block's ``result`` lasts as long as what is around the block. With ``by``, the
+    last column, each of its values has files of its own.
     """
     path = output_path(df.sparkSession, f"steps/{name}-{uuid.uuid4().hex}")
     blocks = _open.get()[: -1 if result else None]
     if blocks:
         blocks[-1].append(path)
-    df.write.parquet(path)
+    (df.write.partitionBy(by) if by else df.write).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

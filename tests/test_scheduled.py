@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from footfall.operators import sessions as S
 from footfall.plans import scheduled
 from footfall.plans.batch import OUTPUTS, run_batch_on
 from footfall.sources.schemas import INTERACTIONS_SCHEMA
@@ -78,3 +79,20 @@ def test_runs_by_month_match_sql(spark, tiny, scratch_dir):
     found = scheduled.run_by_month(spark, log, users, f"{scratch_dir}/stored")
     ok, message = compare(found, tiny, scheduled.SCHEDULED_RUN_SQL)
     assert ok, message
+
+
+def test_a_run_writes_session_pieces_of_its_own_days_alone(spark, inputs, scratch_dir):
+    log, users = inputs
+    for day in ("2023-01-30", "2023-02-01"):
+        scheduled.run_scheduled(spark, log.where(f"timestamp like '{day}%'"), users, f"{scratch_dir}/stored", day)
+    cells = spark.read.parquet(f"{scratch_dir}/stored/session_pieces").select("run", "__c1").distinct().collect()
+    assert len({r.run for r in cells}) == len(cells) == 2
+
+
+@pytest.mark.parametrize("rule", S.RULES)
+def test_a_report_from_pieces_takes_one_shuffle(spark, inputs, scratch_dir, capsys, rule):
+    S.session_pieces(inputs[0], rule).write.parquet(f"{scratch_dir}/pieces")
+    report = S.report_from_pieces(spark.read.parquet(f"{scratch_dir}/pieces"), rule=rule)
+    report.explain("formatted")
+    assert capsys.readouterr().out.count(") Exchange\n") == 1
+    assert contents(report) == contents(S.session_report(inputs[0], rule))
